@@ -97,11 +97,13 @@ def priced_movements(
         F.lit(True).alias("__has_ledger"),
     )
     joined = moves.join(prices, ["matnr", "werks", "mjahr", "__period"], "left")
-    unit = F.col("__unit").cast("decimal(10,0)")
+    # A price per unit is a quotient with no exact decimal form, so price and
+    # value are doubles (rounding error ~1e-16 relative); quantities stay exact.
+    unit = F.nullif(F.col("__unit").cast("double"), F.lit(0.0))
     unit_price = (
-        F.when(F.col("__map") > 0, F.try_divide(F.col("__map"), F.nullif(unit, F.lit(0))))
-        .when(F.col("__std") > 0, F.try_divide(F.col("__std"), F.nullif(unit, F.lit(0))))
-        .otherwise(F.lit(0).cast("decimal(38,13)"))
+        F.when(F.col("__map") > 0, F.try_divide(F.col("__map").cast("double"), unit))
+        .when(F.col("__std") > 0, F.try_divide(F.col("__std").cast("double"), unit))
+        .otherwise(F.lit(0.0))
     )
     return joined.select(
         "matnr",
@@ -109,7 +111,7 @@ def priced_movements(
         "budat",
         "signed_qty",
         unit_price.alias("unit_price"),
-        (F.col("signed_qty") * unit_price).alias("consumption_value"),
+        (F.col("signed_qty").cast("double") * unit_price).alias("consumption_value"),
     )
 
 
@@ -129,7 +131,7 @@ def weekly_consumption(
     The dense grid is not a join: each moved material explodes its own 53-week
     sequence, the grid rows carry zeros, and one aggregation over movements and
     grid together fills the gaps (map-side partial sums keep a busy material
-    cheap). Sums stay exact decimals.
+    cheap). Quantity sums stay exact decimals.
     """
     as_of_d = to_date_value(as_of)
     first_week = sunday_week_start_value(weeks_back_start(as_of_d, weeks))

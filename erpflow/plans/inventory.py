@@ -32,7 +32,7 @@ def build_weekly_consumption(
     matdoc: DataFrame | None = None,
     table: str = WEEKLY_TABLE,
 ) -> DataFrame:
-    """Write the weekly consumption table (exact decimals) and return it as stored."""
+    """Write the weekly consumption table (exact decimal quantities) and return it as stored."""
     movements = matdoc if matdoc is not None else tables.matdoc
     priced = inv.priced_movements(movements, tables.material_ledger, as_of)
     weekly = inv.weekly_consumption(priced, tables.material_texts, as_of)
