@@ -6,7 +6,8 @@ win AS (
     SELECT * FROM cand
     QUALIFY row_number() OVER (
         PARTITION BY mandt, key1, key2, key3, key4, key5, key6
-        ORDER BY recordstamp DESC, CASE WHEN operation_flag = 'D' THEN 'ZZ' ELSE operation_flag END DESC NULLS LAST) = 1
+        ORDER BY recordstamp DESC, CASE WHEN operation_flag = 'D' THEN 'ZZ' ELSE operation_flag END DESC NULLS LAST,
+                 matnr ASC NULLS FIRST, werks ASC NULLS FIRST, lgort ASC NULLS FIRST, charg ASC NULLS FIRST, mjahr ASC NULLS FIRST, budat ASC NULLS FIRST, bwart ASC NULLS FIRST, shkzg ASC NULLS FIRST, erfmg ASC NULLS FIRST, meins ASC NULLS FIRST, dmbtr ASC NULLS FIRST, waers ASC NULLS FIRST, bukrs ASC NULLS FIRST, sobkz ASC NULLS FIRST, insmk ASC NULLS FIRST, bstaus_sg ASC NULLS FIRST) = 1
 ),
 expected AS (
     SELECT w.* FROM win w

@@ -9,7 +9,8 @@ win AS (
     SELECT * FROM cand
     QUALIFY row_number() OVER (
         PARTITION BY mandt, key1, key2, key3, key4, key5, key6
-        ORDER BY recordstamp DESC, CASE WHEN operation_flag = 'D' THEN 'ZZ' ELSE operation_flag END DESC NULLS LAST) = 1
+        ORDER BY recordstamp DESC, CASE WHEN operation_flag = 'D' THEN 'ZZ' ELSE operation_flag END DESC NULLS LAST,
+                 matnr ASC NULLS FIRST, werks ASC NULLS FIRST, lgort ASC NULLS FIRST, charg ASC NULLS FIRST, mjahr ASC NULLS FIRST, budat ASC NULLS FIRST, bwart ASC NULLS FIRST, shkzg ASC NULLS FIRST, erfmg ASC NULLS FIRST, meins ASC NULLS FIRST, dmbtr ASC NULLS FIRST, waers ASC NULLS FIRST, bukrs ASC NULLS FIRST, sobkz ASC NULLS FIRST, insmk ASC NULLS FIRST, bstaus_sg ASC NULLS FIRST) = 1
 ),
 kept AS (
     SELECT t.mandt, t.key1, t.key2, t.key3, t.key4, t.key5, t.key6, t.matnr, t.werks, t.lgort, t.charg, t.mjahr, t.budat, t.bwart, t.shkzg, t.erfmg, t.meins, t.dmbtr, t.waers, t.bukrs, t.sobkz, t.insmk, t.bstaus_sg, t.recordstamp FROM matdoc t LEFT JOIN win w ON t.mandt = w.mandt AND t.key1 = w.key1 AND t.key2 = w.key2 AND t.key3 = w.key3 AND t.key4 = w.key4 AND t.key5 = w.key5 AND t.key6 = w.key6

@@ -40,7 +40,21 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(got: list[tuple], expected: list[tuple], digits: int = 9) -> None:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got: list[tuple], expected: list[tuple], digits: int = 5, rel: float = 1e-9) -> None:
+    """Same multiset of rows; numbers match to ``rel`` relative tolerance.
+
+    Rows are first bucketed on numbers rounded to ``digits`` significant
+    digits, then paired inside each bucket in sorted order and compared with
+    the tolerance, so the order of floating-point summation does not matter.
+    """
     g, e = normalized(got, digits), normalized(expected, digits)
     if g != e:
         extra = list((g - e).items())[:5]
@@ -49,3 +63,14 @@ def assert_same_rows(got: list[tuple], expected: list[tuple], digits: int = 9) -
             f"rows differ: {sum(g.values())} got vs {sum(e.values())} expected;\n"
             f"only in got: {extra}\nonly in expected: {missing}"
         )
+    fine_g = sorted((tuple(_norm(v, 17) for v in r) for r in got), key=repr)
+    fine_e = sorted((tuple(_norm(v, 17) for v in r) for r in expected), key=repr)
+    groups_g: dict = {}
+    groups_e: dict = {}
+    for row in fine_g:
+        groups_g.setdefault(tuple(_norm(v, digits) for v in row), []).append(row)
+    for row in fine_e:
+        groups_e.setdefault(tuple(_norm(v, digits) for v in row), []).append(row)
+    for key, rows in groups_g.items():
+        for a, b in zip(rows, groups_e[key]):
+            assert _close(a, b, rel), f"values differ beyond tolerance: {a} vs {b}"
