@@ -246,7 +246,8 @@ def invoice_daily_status(invoices: DataFrame, start: dt.date | str, end: dt.date
     """
     s, e = to_date_value(start), to_date_value(end)
     first = F.greatest(F.col("posting_date"), F.lit(s))
-    expanded = invoices.filter(F.col("posting_date") <= F.lit(e)).select(
+    # An empty range (start after end) expands to nothing, never to a countdown.
+    expanded = invoices.filter((F.col("posting_date") <= F.lit(e)) & F.lit(s <= e)).select(
         F.explode(F.sequence(first, F.lit(e))).alias("calendar_date"),
         "invoice_id",
         "posting_date",
@@ -323,7 +324,11 @@ def aging_trend(
         s, e = to_date_value(start), to_date_value(end)
         n_days = (e - s).days + 1
         spark = invoices.sparkSession
-        calendar = spark.range(1).select(F.explode(F.sequence(F.lit(s), F.lit(e))).alias("calendar_date"))
+        calendar = (
+            spark.range(1)
+            .filter(F.lit(s <= e))
+            .select(F.explode(F.sequence(F.lit(s), F.lit(e))).alias("calendar_date"))
+        )
         daily = bounded_broadcast(daily, max_rows=n_days)
         daily = calendar.join(daily, "calendar_date", "left").select(
             "calendar_date",
