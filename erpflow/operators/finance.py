@@ -166,24 +166,15 @@ def anomaly_flag(scores: Sequence[Column]) -> tuple[Column, Column]:
     return flag, needs_action
 
 
-def expense_anomalies(
-    monthly: DataFrame,
-    monthly_baseline: str = "month",
-    include_revenue: bool = True,
-) -> DataFrame:
-    """Score each monthly amount against its monthly and quarterly baselines and flag anomalies.
-
-    Baselines are mean and sample stddev of the amount: per company, year,
-    quarter, type and subtype for the quarter (NULL-month rows included), and
-    per company, year, month, type and subtype for the month. That monthly
-    grain equals the input grain, so the monthly test never fires; with
-    ``monthly_baseline="year"`` a month is compared with all months of its
-    year instead. Percent deviation is (x - mean) / mean and z is
-    (x - mean) / stddev, NULL on a zero or NULL divisor. Rows without a month
-    are dropped after the baselines are taken.
-
-    Baselines are window aggregates over the already aggregated monthly rows:
-    no join back to separate aggregate tables.
+def period_baselines(monthly: DataFrame, monthly_baseline: str = "month") -> DataFrame:
+    """Monthly rows with the mean and sample stddev of their monthly and quarterly baselines.
+
+    The quarterly baseline is per company, year, quarter, type and subtype
+    (NULL-month rows included). The monthly baseline is per company, year,
+    month, type and subtype, the same grain as the rows, so it equals the
+    amount and has no stddev; ``monthly_baseline="year"`` compares a month with
+    all months of its year instead. Baselines are window aggregates over the
+    already aggregated rows: no join back to separate aggregate tables.
     """
     x = F.col("AmountInTargetCurrency").cast("double")
     if monthly_baseline == "month":
@@ -194,7 +185,7 @@ def expense_anomalies(
         raise ValueError(f"monthly_baseline must be 'month' or 'year', not {monthly_baseline!r}")
     quarter_keys = ["CompanyCode", "FiscalYear", "FiscalQuarter", "ExpenseType", "ExpSubType"]
     wm, wq = Window.partitionBy(*month_keys), Window.partitionBy(*quarter_keys)
-    scored = monthly.select(
+    return monthly.select(
         *GROUP_KEYS,
         F.col("AmountInTargetCurrency").alias("ExpenseAmount"),
         "Revenue",
@@ -202,15 +193,36 @@ def expense_anomalies(
         F.stddev_samp(x).over(wm).alias("StdDevMonthlyExpense"),
         F.avg(x).over(wq).alias("AvgQuarterlyExpense"),
         F.stddev_samp(x).over(wq).alias("StdDevQuarterlyExpense"),
-    ).filter(F.col("FiscalMonth").isNotNull())
+    )
+
+
+def deviation_scores(baselined: DataFrame) -> DataFrame:
+    """Percent deviation (x - mean) / mean and z score (x - mean) / stddev against both baselines.
+
+    NULL on a zero or NULL divisor. Rows without a month are dropped here,
+    after they have fed the quarterly baseline.
+    """
     amt = F.col("ExpenseAmount").cast("double")
-    scored = scored.select(
+    return baselined.filter(F.col("FiscalMonth").isNotNull()).select(
         "*",
         _deviation(amt, F.col("AvgMonthlyExpense")).alias("MonthlyPercentDeviation"),
         _zscore(amt, F.col("AvgMonthlyExpense"), F.col("StdDevMonthlyExpense")).alias("MonthlyZScore"),
         _deviation(amt, F.col("AvgQuarterlyExpense")).alias("QuarterlyPercentDeviation"),
         _zscore(amt, F.col("AvgQuarterlyExpense"), F.col("StdDevQuarterlyExpense")).alias("QuarterlyZScore"),
     )
+
+
+def expense_anomalies(
+    monthly: DataFrame,
+    monthly_baseline: str = "month",
+    include_revenue: bool = True,
+) -> DataFrame:
+    """Score each monthly amount against its baselines and flag anomalies.
+
+    See :func:`period_baselines` and :func:`deviation_scores`; the flag is
+    :func:`anomaly_flag` over the four scores.
+    """
+    scored = deviation_scores(period_baselines(monthly, monthly_baseline))
     flag, needs_action = anomaly_flag(
         [
             F.col("MonthlyPercentDeviation"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.dates import (
@@ -172,32 +172,29 @@ def weekly_consumption(
     return weekly.join(names, "materialnumber", "left").select(*WEEKLY_COLUMNS)
 
 
-def abc_xyz(weekly: DataFrame, a_share: str = ABC_A_SHARE, b_share: str = ABC_B_SHARE) -> DataFrame:
-    """One row per material: value class (ABC) and demand-steadiness class (XYZ).
+def material_metrics(weekly: DataFrame, absolute: bool = False) -> DataFrame:
+    """Per material: total value, exact quantity sum, week count, mean and sample stddev of weekly quantity.
 
-    ABC: materials ordered by total consumption value, descending; the share of
-    a material is the value of all materials at least as valuable (ties
-    included) over the grand total. Share <= ``a_share`` is A, <= ``b_share``
-    is B, else C; a zero grand total gives C. The comparison is made on exact
-    decimal sums (``cum <= share * total``, flipped for a negative total).
-
-    XYZ: coefficient of variation = sample stddev / mean of the weekly
-    quantities. A mean of exactly 0 is Z; CoV < 0.5 is X; <= 1.0 is Y; else Z
-    (an undefined CoV is Z). A negative mean gives a negative CoV, hence X.
-
-    The running share uses :func:`running_share_desc`, which never gathers the
-    materials into one partition.
+    One aggregation shared by the ABC and XYZ classifications. With
+    ``absolute`` the weekly quantities enter the statistics as magnitudes, so
+    receipts and issues both count as demand.
     """
+    q = F.col("final_net_consumption_quantity")
+    if absolute:
+        q = F.abs(q)
     per_material = weekly.groupBy("materialnumber").agg(
         F.sum("final_consumption_value").alias("total_value"),
-        F.sum("final_net_consumption_quantity").alias("sum_qty"),
-        F.count(F.col("final_net_consumption_quantity")).alias("n_weeks"),
-        F.stddev_samp(F.col("final_net_consumption_quantity").cast("double")).alias("std_qty"),
+        F.sum(q).alias("sum_qty"),
+        F.count(q).alias("n_weeks"),
+        F.stddev_samp(q.cast("double")).alias("std_qty"),
     )
-    per_material = per_material.withColumn(
+    return per_material.withColumn(
         "avg_qty", F.try_divide(F.col("sum_qty").cast("double"), F.col("n_weeks").cast("double"))
     )
-    ranked = running_share_desc(per_material, "total_value", "cum_value", "grand_total")
+
+
+def _with_abc(metrics: DataFrame, a_share: str, b_share: str) -> DataFrame:
+    ranked = running_share_desc(metrics, "total_value", "cum_value", "grand_total")
     cum, total = F.col("cum_value"), F.col("grand_total")
     a, b = F.lit(a_share).cast("decimal(4,2)"), F.lit(b_share).cast("decimal(4,2)")
 
@@ -210,21 +207,80 @@ def abc_xyz(weekly: DataFrame, a_share: str = ABC_A_SHARE, b_share: str = ABC_B_
         .when(within(b), F.lit("B"))
         .otherwise(F.lit("C"))
     )
+    return ranked.withColumn("abc_class", abc)
+
+
+def _with_xyz(metrics: DataFrame, x_cov: float, y_cov: float) -> DataFrame:
     cov = F.when(F.col("sum_qty") != 0, F.try_divide(F.col("std_qty"), F.col("avg_qty")))
     xyz = (
         F.when(F.col("sum_qty") == 0, F.lit("Z"))
-        .when(cov < XYZ_X_COV, F.lit("X"))
-        .when(cov <= XYZ_Y_COV, F.lit("Y"))
+        .when(cov < x_cov, F.lit("X"))
+        .when(cov <= y_cov, F.lit("Y"))
         .otherwise(F.lit("Z"))
     )
+    return metrics.withColumn("coefficient_of_variation", cov).withColumn("xyz_class", xyz)
+
+
+def abc_classify(weekly: DataFrame, a_share: str = ABC_A_SHARE, b_share: str = ABC_B_SHARE) -> DataFrame:
+    """ABC class per material by total consumption value.
+
+    Materials are ordered by total value, descending; the share of a material
+    is the value of all materials at least as valuable (ties included) over the
+    grand total. Share <= ``a_share`` is A, <= ``b_share`` is B, else C; a zero
+    grand total gives C. The comparison is ``cum <= share * total`` (flipped
+    for a negative total), with no division. The running share uses
+    :func:`running_share_desc`, which never gathers the materials into one
+    partition.
+    """
+    ranked = _with_abc(material_metrics(weekly), a_share, b_share)
     return ranked.select(
         "materialnumber",
         F.col("total_value").cast("double").alias("total_consumption_value"),
-        abc.alias("abc_class"),
+        F.try_divide(F.col("cum_value"), F.col("grand_total")).alias("cumulative_share"),
+        "abc_class",
+    )
+
+
+def xyz_classify(
+    weekly: DataFrame, x_cov: float = XYZ_X_COV, y_cov: float = XYZ_Y_COV, absolute: bool = False
+) -> DataFrame:
+    """XYZ class per material by the coefficient of variation of weekly quantity.
+
+    CoV = sample stddev / mean. A mean of exactly 0 (exact decimal sum) is Z;
+    CoV < ``x_cov`` is X; <= ``y_cov`` is Y; else Z (an undefined CoV is Z). A
+    negative mean gives a negative CoV, hence X, unless ``absolute``.
+    """
+    scored = _with_xyz(material_metrics(weekly, absolute), x_cov, y_cov)
+    return scored.select(
+        "materialnumber",
+        F.col("avg_qty").alias("avg_weekly_consumption"),
+        F.col("std_qty").alias("stdev_weekly_consumption"),
+        "coefficient_of_variation",
+        "xyz_class",
+    )
+
+
+def abc_xyz(
+    weekly: DataFrame,
+    a_share: str = ABC_A_SHARE,
+    b_share: str = ABC_B_SHARE,
+    x_cov: float = XYZ_X_COV,
+    y_cov: float = XYZ_Y_COV,
+    absolute: bool = False,
+) -> DataFrame:
+    """One row per material: value class (ABC, :func:`abc_classify`) and
+    demand-steadiness class (XYZ, :func:`xyz_classify`), from one shared
+    per-material aggregate."""
+    metrics = material_metrics(weekly, absolute)
+    both = _with_xyz(_with_abc(metrics, a_share, b_share), x_cov, y_cov)
+    return both.select(
+        "materialnumber",
+        F.col("total_value").cast("double").alias("total_consumption_value"),
+        "abc_class",
         F.col("avg_qty").alias("avg_weekly_consumption"),
         F.col("std_qty").alias("stdev_weekly_consumption"),
-        cov.alias("coefficient_of_variation"),
-        xyz.alias("xyz_class"),
+        "coefficient_of_variation",
+        "xyz_class",
     )
 
 
@@ -304,17 +360,20 @@ def obsolete_stock(monthly: DataFrame, as_of: dt.date | str, months: int = 6) ->
     )
 
 
-def safety_obsolete_stock(position: DataFrame, obsolete: DataFrame) -> DataFrame:
+def safety_obsolete_stock(position: DataFrame, obsolete: DataFrame, dedupe: bool = False) -> DataFrame:
     """Stock position with a critical-shortage flag and an obsolete-stock marker.
 
     Each position row meets every obsolete month of its material, so it repeats
     once per such month; ``ObsoleteStock`` is the material number then, else
-    NULL. ``CriticalShortageIndicator`` is 'X' when stock in hand is below the
+    NULL. With ``dedupe`` a material is marked once, however many months were
+    idle. ``CriticalShortageIndicator`` is 'X' when stock in hand is below the
     safety stock (a NULL safety stock is never short), else ''.
     """
     marks = obsolete.select(
         F.col("materialnumber_matnr").alias("__obs_matnr"),
     )
+    if dedupe:
+        marks = marks.distinct()
     joined = position.join(marks, position["materialnumber_matnr"] == marks["__obs_matnr"], "left")
     short = F.coalesce(F.col("StockInHand") < F.col("safetystock_eisbe"), F.lit(False))
     return joined.select(
@@ -419,26 +478,40 @@ def overdue_purchase_orders(
     )
 
 
-def reset_delivery_flag(items: DataFrame, overdue: DataFrame, limit: int = 100) -> DataFrame:
-    """Blank ``elikz`` on every item of the ``limit`` smallest overdue document numbers.
-
-    The selection is a top-k (ordered, so reruns pick the same documents) and
-    has at most ``limit`` rows, so it joins by broadcast.
+def update_where_in(
+    df: DataFrame,
+    key: str,
+    chosen_keys: DataFrame,
+    assignments: dict,
+    limit: int | None = None,
+) -> DataFrame:
+    """Set columns on every row whose ``key`` is among ``chosen_keys`` (``UPDATE ... WHERE key IN (...)``).
+
+    ``chosen_keys`` has one column of key values; with ``limit`` only the
+    ``limit`` smallest distinct keys are used (ordered, so reruns choose the
+    same keys), which bounds that side and lets it join by broadcast. Without a
+    limit the keys join by shuffle, or by broadcast when adaptive execution
+    finds them small. ``assignments`` maps column names to new values (Python
+    literals or Columns).
     """
-    chosen = (
-        overdue.select(F.col("DocumentNumber").alias("__doc"))
-        .distinct()
-        .orderBy("__doc")
-        .limit(limit)
-        .withColumn("__hit", F.lit(True))
-    )
-    flagged = items.join(F.broadcast(chosen), items["ebeln"] == chosen["__doc"], "left")
-    return flagged.select(
-        *[
-            (F.when(F.col("__hit"), F.lit("")).otherwise(F.col("elikz")).alias("elikz") if c == "elikz" else F.col(c))
-            for c in items.columns
-        ]
-    )
+    keys = chosen_keys.select(F.col(chosen_keys.columns[0]).alias("__key")).distinct()
+    if limit is not None:
+        keys = F.broadcast(keys.orderBy("__key").limit(limit))
+    hit = df.join(keys.withColumn("__hit", F.lit(True)), df[key] == F.col("__key"), "left")
+    cols = []
+    for c in df.columns:
+        if c in assignments:
+            value = assignments[c]
+            value = value if isinstance(value, Column) else F.lit(value)
+            cols.append(F.when(F.col("__hit"), value).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return hit.select(*cols)
+
+
+def reset_delivery_flag(items: DataFrame, overdue: DataFrame, limit: int = 100) -> DataFrame:
+    """Blank ``elikz`` on every item of the ``limit`` smallest overdue document numbers."""
+    return update_where_in(items, "ebeln", overdue.select("DocumentNumber"), {"elikz": ""}, limit=limit)
 
 
 def late_shipments(

@@ -97,11 +97,14 @@ def table_diff(
     expected: DataFrame,
     exclude: Sequence[str] = (),
     normalize: bool = True,
+    both_ways: bool = False,
 ) -> DataFrame:
-    """Distinct rows of ``got`` equal to no row of ``expected`` (one-way, NULL equal to NULL).
+    """Distinct rows of ``got`` equal to no row of ``expected`` (NULL equal to NULL).
 
     Both sides drop ``exclude`` and, with ``normalize``, turn the empty
     sentinels ('' , 0, 1970-01-01) into NULL first. Columns pair by name.
+    One-way by default; ``both_ways`` also returns the expected rows missing
+    from ``got``, with a ``side`` column ('got' or 'expected').
     """
     drop = {c.lower() for c in exclude}
     cols = [c for c in got.columns if c.lower() not in drop]
@@ -109,4 +112,8 @@ def table_diff(
     e = expected.select(*cols)
     if normalize:
         g, e = nullify_sentinels(g), nullify_sentinels(e)
-    return g.subtract(e)
+    if not both_ways:
+        return g.subtract(e)
+    return g.subtract(e).withColumn("side", F.lit("got")).unionByName(
+        e.subtract(g).withColumn("side", F.lit("expected"))
+    )

@@ -208,3 +208,27 @@ def test_high_volume_movements_keep_all_rows_of_qualifying_materials(spark):
     ])
     got = sorted((r.matnr, float(r.erfmg)) for r in inv.high_volume_movements(md).collect())
     assert got == [("", 2000.0), ("M1", 1.0), ("M1", 1500.0)]
+
+
+def test_separate_classifiers_and_absolute_option(spark):
+    weekly = weekly_frame(spark, {"M": [(-5, 1), (-5, 1), (-5, 1)], "N": [(1, 9), (-1, 9), (1, 9)]})
+    xyz = {r.materialnumber: r.xyz_class for r in inv.xyz_classify(weekly).collect()}
+    assert xyz == {"M": "X", "N": "Z"}
+    absolute = {r.materialnumber: r.xyz_class for r in inv.xyz_classify(weekly, absolute=True).collect()}
+    assert absolute == {"M": "X", "N": "X"}
+    abc = {r.materialnumber: (r.abc_class, round(r.cumulative_share, 6)) for r in inv.abc_classify(weekly).collect()}
+    assert abc == {"N": ("B", 0.9), "M": ("C", 1.0)}
+
+
+def test_obsolete_marker_dedupe_option(spark):
+    sw = stock_weekly(spark, [("M1", "1000", D(2025, 6, 7), None, "Unrestricted", 5, 5)])
+    sm = stock_monthly(spark, [("M1", "1000", D(2025, 1, 31), 5, 0), ("M1", "1000", D(2025, 2, 28), 5, 0)])
+    out = inv.safety_obsolete_stock(inv.stock_position(sw), inv.obsolete_stock(sm, D(2025, 6, 30)), dedupe=True)
+    assert out.count() == 1
+
+
+def test_update_where_in_without_limit(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y"), (None, "z")], "k string, v string")
+    keys = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
+    got = sorted((r.k or "", r.v) for r in inv.update_where_in(df, "k", keys, {"v": "SET"}).collect())
+    assert got == [("", "z"), ("a", "SET"), ("a", "SET"), ("b", "x")]

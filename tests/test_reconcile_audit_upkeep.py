@@ -108,3 +108,11 @@ def test_migrate_table_sets_properties(spark, warehouse_dir):
     assert out.count() == 1
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES migrate_ns.texts").collect()}
     assert props.get("format-version") == "2"
+
+
+def test_table_diff_both_ways(spark):
+    schema = "k string, t string"
+    got = spark.createDataFrame([("1", "a"), ("2", "")], schema)
+    expected = spark.createDataFrame([("1", "a"), ("3", "b")], schema)
+    rows = {tuple(r) for r in reconcile.table_diff(got, expected, both_ways=True).collect()}
+    assert rows == {("2", None, "got"), ("3", "b", "expected")}
