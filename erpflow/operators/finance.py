@@ -360,3 +360,34 @@ def aging_trend(
         prev.alias("Previous_Day_Average_Age"),
         (F.col("Average_Outstanding_Age") - prev).alias("Change_In_Average_Age"),
     )
+
+
+# Age buckets of overdue receivables: (label, first day, last day or None for open-ended).
+AGING_BUCKETS = [("001-030", 1, 30), ("031-060", 31, 60), ("061-090", 61, 90), ("091+", 91, None)]
+
+
+def aging_buckets(invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Overdue receivables per company and age bucket on one day.
+
+    An invoice row is overdue on ``as_of`` by the rule of
+    :func:`invoice_daily_status` (posted by then, due before, not cleared
+    before); its age is the days past due. Per company and bucket: distinct
+    invoices and the summed amount (repeated rows count twice). One filter and
+    one aggregation: no expansion over days.
+    """
+    day = F.lit(to_date_value(as_of))
+    posted = invoices.filter(F.col("posting_date") <= day)
+    outstanding, age = _status_columns(day)
+    label = None
+    for name, lo, hi in AGING_BUCKETS:
+        cond = age >= lo if hi is None else age.between(lo, hi)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    return (
+        posted.filter(outstanding)
+        .select("companycode", label.alias("age_bucket"), "invoice_id", "amount")
+        .groupBy("companycode", "age_bucket")
+        .agg(
+            F.count_distinct("invoice_id").alias("overdue_invoices"),
+            F.sum("amount").alias("overdue_amount"),
+        )
+    )

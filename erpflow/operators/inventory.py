@@ -284,6 +284,14 @@ def abc_xyz(
     )
 
 
+def abc_xyz_matrix(classes: DataFrame) -> DataFrame:
+    """Number of materials and their consumption value per ABC/XYZ cell (the classification's summary)."""
+    return classes.groupBy("abc_class", "xyz_class").agg(
+        F.count(F.lit(1)).alias("materials"),
+        F.sum("total_consumption_value").alias("consumption_value"),
+    )
+
+
 def high_volume_movements(matdoc: DataFrame, min_qty: float = 1500) -> DataFrame:
     """All movements of every material with at least one movement of ``min_qty`` or more.
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from erpflow.operators import finance as fin
+from erpflow.plans.common import REPORT_DAY
 from erpflow.sources.tables import Tables
 
 # Fiscal years the anomaly reports cover.
@@ -76,3 +77,8 @@ def invoice_aging_trend_dense(
 ) -> DataFrame:
     """The daily trend with every day of the range, so changes compare consecutive days."""
     return fin.aging_trend(Tables(spark, tables_dir).ar_invoices, start, end, dense=True)
+
+
+def invoice_aging_buckets(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Overdue receivables per company in 1-30, 31-60, 61-90 and 91+ day buckets on one day."""
+    return fin.aging_buckets(Tables(spark, tables_dir).ar_invoices, as_of)

@@ -68,6 +68,13 @@ def abc_xyz_build(
     return build_abc_xyz(weekly, wh)
 
 
+def abc_xyz_matrix(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY, warehouse: str | None = None
+) -> DataFrame:
+    """Materials and consumption value per ABC/XYZ cell, from a fresh ABC/XYZ build."""
+    return inv.abc_xyz_matrix(abc_xyz_build(spark, tables_dir, as_of, warehouse))
+
+
 def build_safety_obsolete_stock(
     tables: Tables, warehouse: Warehouse, as_of: dt.date | str = REPORT_DAY
 ) -> DataFrame:
