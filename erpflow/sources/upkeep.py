@@ -17,13 +17,18 @@ from pyspark.sql import types as T
 from erpflow.sources.warehouse import Warehouse
 
 
-def purge_counts(tables: Mapping[str, tuple[DataFrame, str]], value: str) -> DataFrame:
-    """Rows per table whose key column equals ``value`` exactly (0 when none).
+def _values(value: str | Sequence[str]) -> list[str]:
+    return [value] if isinstance(value, str) else list(value)
+
+
+def purge_counts(tables: Mapping[str, tuple[DataFrame, str]], value: str | Sequence[str]) -> DataFrame:
+    """Rows per table whose key column equals ``value`` (or one of several values) exactly; 0 when none.
 
     One filtered count per table; the per-table rows are unioned.
     """
+    values = _values(value)
     parts = [
-        df.agg(F.count(F.when(F.col(col) == value, F.lit(1))).alias("row_count")).select(
+        df.agg(F.count(F.when(F.col(col).isin(values), F.lit(1))).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, (df, col) in tables.items()
@@ -34,13 +39,13 @@ def purge_counts(tables: Mapping[str, tuple[DataFrame, str]], value: str) -> Dat
     return out
 
 
-def without_value(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` is not ``value``; rows with NULL there stay."""
-    return df.filter(F.col(column).isNull() | (F.col(column) != value))
+def without_value(df: DataFrame, column: str, value: str | Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` is none of the values; rows with NULL there stay."""
+    return df.filter(F.col(column).isNull() | ~F.col(column).isin(_values(value)))
 
 
 def purge_value(
-    warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, str]], value: str
+    warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, str]], value: str | Sequence[str]
 ) -> DataFrame:
     """Rewrite each table without the rows holding ``value``; report removed and remaining rows.
 
@@ -50,7 +55,7 @@ def purge_value(
     parts = []
     for name, (df, col) in tables.items():
         counts = df.agg(
-            F.count(F.when(F.col(col) == value, F.lit(1))).alias("rows_removed"),
+            F.count(F.when(F.col(col).isin(_values(value)), F.lit(1))).alias("rows_removed"),
         ).first()
         kept = warehouse.write(without_value(df, col, value), name)
         remaining = kept.count()

@@ -116,3 +116,20 @@ def test_table_diff_both_ways(spark):
     expected = spark.createDataFrame([("1", "a"), ("3", "b")], schema)
     rows = {tuple(r) for r in reconcile.table_diff(got, expected, both_ways=True).collect()}
     assert rows == {("2", None, "got"), ("3", "b", "expected")}
+
+
+def test_approximate_layer_counts_within_five_percent(spark):
+    from erpflow.plans import reconcile as layers
+    from tests.conftest import tables_dir
+
+    for scale in ["sf0.01", "odd"]:
+        exact = {r.table_name: r.distinct_keys for r in layers.layer_key_counts(spark, tables_dir(scale)).collect()}
+        approx = {r.table_name: r for r in layers.approx_layer_key_counts(spark, tables_dir(scale)).collect()}
+        for name, n in exact.items():
+            assert abs(approx[name].approx_distinct_keys - n) <= 0.05 * n
+
+
+def test_purge_several_values(spark):
+    df = spark.createDataFrame([("M1",), ("M2",), ("M3",), (None,)], "m string")
+    assert upkeep.purge_counts({"t": (df, "m")}, ["M1", "M2"]).collect()[0].row_count == 2
+    assert upkeep.without_value(df, "m", ["M1", "M2"]).count() == 2
