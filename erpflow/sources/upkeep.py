@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from erpflow.functions.exprs import first_key_part_null
 from erpflow.sources.warehouse import Warehouse
 
 
@@ -104,8 +105,7 @@ def create_checked_table(
     is written and :class:`ValueError` is raised. The check is one filtered
     ``limit(1)`` job, so it stops at the first offending row.
     """
-    bad = df.filter(F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 else F.col(required[0]).isNull())
-    if bad.limit(1).count() > 0:
+    if df.filter(first_key_part_null(required)).limit(1).count() > 0:
         raise ValueError(f"refusing to write {table}: NULL in a required column ({', '.join(required)})")
     cols = []
     for f in df.schema.fields:
