@@ -128,10 +128,11 @@ def weekly_consumption(
     of ``as_of``, per material text row (none: a NULL text; two: two copies).
     Weeks without movements hold 0; NULL values are skipped in the sums.
 
-    The dense grid is not a join: each moved material explodes its own 53-week
-    sequence, the grid rows carry zeros, and one aggregation over movements and
-    grid together fills the gaps (map-side partial sums keep a busy material
-    cheap). Quantity sums stay exact decimals.
+    The dense grid is not a join and reads the movements once: movements are
+    summed per material and week (map-side partial sums keep a busy material
+    cheap), each material's weekly sums (at most 53) are gathered into a map,
+    and its 53-week calendar is expanded from that map with zeros for idle
+    weeks. Quantity sums stay exact decimals.
     """
     as_of_d = to_date_value(as_of)
     first_week = sunday_week_start_value(weeks_back_start(as_of_d, weeks))
@@ -143,28 +144,30 @@ def weekly_consumption(
         F.col("signed_qty").alias("qty"),
         F.col("consumption_value").alias("value"),
     )
-    qty_type = moves.schema["qty"].dataType
-    value_type = moves.schema["value"].dataType
-    grid = (
-        moves.select("materialnumber")
-        .distinct()
-        .select(
-            "materialnumber",
-            F.explode(
-                F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
-            ).alias("consumption_week"),
-            F.lit(0).cast(qty_type).alias("qty"),
-            F.lit(0).cast(value_type).alias("value"),
-        )
-    )
-    weekly = (
-        moves.unionByName(grid)
-        .groupBy("materialnumber", "consumption_week")
-        .agg(
-            F.sum("qty").alias("final_net_consumption_quantity"),
-            F.coalesce(F.sum("value"), F.lit(0).cast(value_type)).alias("final_consumption_value"),
+    active = moves.groupBy("materialnumber", "consumption_week").agg(
+        F.sum("qty").alias("qty"), F.sum("value").alias("value")
+    )
+    qty_type = active.schema["qty"].dataType
+    value_type = active.schema["value"].dataType
+    # At most weeks + 1 entries per material: bounded by the calendar, not the data.
+    per_material = active.groupBy("materialnumber").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("consumption_week", F.struct("qty", "value")))
+        ).alias("__by_week")
+    )
+    calendar = F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
+
+    def dense_week(week):
+        hit = F.try_element_at(F.col("__by_week"), week)
+        return F.struct(
+            week.alias("consumption_week"),
+            F.coalesce(hit["qty"], F.lit(0).cast(qty_type)).alias("final_net_consumption_quantity"),
+            F.coalesce(hit["value"], F.lit(0).cast(value_type)).alias("final_consumption_value"),
         )
-    )
+
+    weekly = per_material.select(
+        "materialnumber", F.explode(F.transform(calendar, dense_week)).alias("__w")
+    ).select("materialnumber", "__w.*")
     names = texts.select(
         F.col("materialnumber_matnr").alias("materialnumber"),
         F.col("materialtext_maktx").alias("materialtext"),
