@@ -20,6 +20,7 @@ from erpflow.functions.dates import (
     weeks_back_start,
 )
 from erpflow.operators.ranking import first_per_key, running_share_desc
+from erpflow.operators.sizing import broadcast_if_small
 
 # Movement types that count as consumption: goods receipts, issues to cost
 # centres, projects and orders, scrapping and deliveries, with their reversals.
@@ -298,12 +299,14 @@ def abc_xyz_matrix(classes: DataFrame) -> DataFrame:
 def high_volume_movements(matdoc: DataFrame, min_qty: float = 1500) -> DataFrame:
     """All movements of every material with at least one movement of ``min_qty`` or more.
 
-    A semi join against the (small, distinct) set of qualifying materials;
-    adaptive execution broadcasts that set when it is small and splits the
-    busiest material's partition when it is not.
+    A semi join against the distinct qualifying materials. That set is counted
+    first and broadcast when it is within the broadcast row limit, so
+    the movements are filtered where they are read and never shuffled by
+    material, however many rows the busiest material holds. A larger set
+    joins by shuffle, where adaptive execution splits skewed partitions.
     """
     qualifying = matdoc.filter(F.col("erfmg") >= F.lit(min_qty)).select("matnr").distinct()
-    return matdoc.join(qualifying, "matnr", "left_semi").select(
+    return matdoc.join(broadcast_if_small(qualifying), "matnr", "left_semi").select(
         "matnr", "erfmg", "shkzg", "budat", "werks", "mjahr", "bwart"
     )
 
