@@ -21,6 +21,7 @@ from erpflow.functions.dates import (
 )
 from erpflow.operators.ranking import first_per_key, running_share_desc
 from erpflow.operators.sizing import broadcast_if_small
+from erpflow.sources.warehouse import checkpoint_dir
 
 # Movement types that count as consumption: goods receipts, issues to cost
 # centres, projects and orders, scrapping and deliveries, with their reversals.
@@ -192,9 +193,14 @@ def material_metrics(weekly: DataFrame, absolute: bool = False) -> DataFrame:
         F.count(q).alias("n_weeks"),
         F.stddev_samp(q.cast("double")).alias("std_qty"),
     )
-    return per_material.withColumn(
+    per_material = per_material.withColumn(
         "avg_qty", F.try_divide(F.col("sum_qty").cast("double"), F.col("n_weeks").cast("double"))
     )
+    # Read by the quantile job, both branches of the running share and the
+    # final join: kept once in the checkpoint folder instead of re-aggregating
+    # the weekly rows for each.
+    checkpoint_dir(weekly.sparkSession)
+    return per_material.checkpoint(eager=True)
 
 
 def _with_abc(metrics: DataFrame, a_share: str, b_share: str) -> DataFrame:
