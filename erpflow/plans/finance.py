@@ -17,6 +17,9 @@ REPORT_YEARS = ("2022", "2023")
 # The company of the single-company expense report.
 REPORT_COMPANY = "C006"
 
+# Row order of the anomaly reports.
+REPORT_ORDER = ("FiscalYear", "FiscalMonth", "ExpenseType", "ExpSubType")
+
 # The receivables trend range: three weeks ending on the month-end close.
 AGING_START = "2025-04-13"
 AGING_END = "2025-05-03"
@@ -36,7 +39,7 @@ def monthly_pnl(spark: SparkSession, tables_dir: str, years: Sequence[str] = REP
 def expense_anomaly_report(spark: SparkSession, tables_dir: str, years: Sequence[str] = REPORT_YEARS) -> DataFrame:
     """Monthly amounts per company and subtype flagged against monthly and quarterly baselines."""
     lines = fin.report_lines(Tables(spark, tables_dir).pnl_lines, years)
-    return fin.expense_anomalies(fin.monthly_pnl(lines))
+    return fin.expense_anomalies(fin.monthly_pnl(lines)).orderBy(*REPORT_ORDER)
 
 
 def company_expense_anomalies(
@@ -47,7 +50,7 @@ def company_expense_anomalies(
 ) -> DataFrame:
     """The anomaly flags for one company, Other Operating Expense limited to eight accounts."""
     lines = fin.company_report_lines(Tables(spark, tables_dir).pnl_lines, company, years)
-    return fin.expense_anomalies(fin.monthly_pnl(lines), include_revenue=False)
+    return fin.expense_anomalies(fin.monthly_pnl(lines), include_revenue=False).orderBy(*REPORT_ORDER)
 
 
 def expense_anomalies_year_baseline(
@@ -55,7 +58,7 @@ def expense_anomalies_year_baseline(
 ) -> DataFrame:
     """Anomaly flags where each month is compared with all months of its year."""
     lines = fin.report_lines(Tables(spark, tables_dir).pnl_lines, years)
-    return fin.expense_anomalies(fin.monthly_pnl(lines), monthly_baseline="year")
+    return fin.expense_anomalies(fin.monthly_pnl(lines), monthly_baseline="year").orderBy(*REPORT_ORDER)
 
 
 def invoice_daily_status(

@@ -232,3 +232,15 @@ def test_update_where_in_without_limit(spark):
     keys = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
     got = sorted((r.k or "", r.v) for r in inv.update_where_in(df, "k", keys, {"v": "SET"}).collect())
     assert got == [("", "z"), ("a", "SET"), ("a", "SET"), ("b", "x")]
+
+
+def test_weekly_rows_are_53_per_material_with_unique_texts(spark):
+    from tests.conftest import tables_dir
+
+    from erpflow.sources.tables import Tables
+
+    t = Tables(spark, tables_dir("sf0.01"))
+    texts_once = t.material_texts.dropDuplicates(["materialnumber_matnr"])
+    weekly = inv.weekly_consumption(inv.priced_movements(t.matdoc, t.material_ledger, D(2025, 6, 30)), texts_once, D(2025, 6, 30))
+    materials = weekly.select("materialnumber").distinct().count()
+    assert weekly.count() == 53 * materials and materials > 0
