@@ -343,6 +343,43 @@ def zero_consumption_months(monthly: DataFrame, as_of: dt.date | str, months: in
     )
 
 
+def stock_turnover(monthly: DataFrame, as_of: dt.date | str, months: int = 12) -> DataFrame:
+    """Stock turnover and days of supply per material over the month ends of the last ``months`` months.
+
+    Month ends in ``(as_of - months, as_of]`` are summed across plants first
+    (NULLs skipped). Per material: consumption is the sum of monthly
+    consumption, average stock the mean of the monthly stock sums; turnover is
+    consumption / average stock and days of supply 365 * average stock /
+    consumption, NULL on a zero or NULL divisor. Two aggregations, the first
+    one map-side combined.
+    """
+    as_of_d = to_date_value(as_of)
+    since = months_before(as_of_d, months)
+    per_month = (
+        monthly.filter((F.col("monthenddate") > F.lit(since)) & (F.col("monthenddate") <= F.lit(as_of_d)))
+        .groupBy("materialnumber_matnr", "monthenddate")
+        .agg(
+            F.sum("quantitymonthlycumulative").alias("stock"),
+            F.sum("totalconsumptionquantity").alias("consumption"),
+        )
+    )
+    per_material = per_month.groupBy("materialnumber_matnr").agg(
+        F.count(F.lit(1)).alias("month_ends"),
+        F.sum("consumption").alias("consumption_quantity"),
+        F.avg(F.col("stock").cast("double")).alias("average_stock_quantity"),
+    )
+    consumption = F.col("consumption_quantity").cast("double")
+    avg_stock = F.col("average_stock_quantity")
+    return per_material.select(
+        "materialnumber_matnr",
+        "month_ends",
+        "consumption_quantity",
+        "average_stock_quantity",
+        F.try_divide(consumption, F.nullif(avg_stock, F.lit(0.0))).alias("turnover"),
+        F.try_divide(F.lit(365.0) * avg_stock, F.nullif(consumption, F.lit(0.0))).alias("days_of_supply"),
+    )
+
+
 def stock_position(weekly_stock: DataFrame) -> DataFrame:
     """Unrestricted and blocked quantity and amount per material, text, unit, week end and safety stock.
 

@@ -137,6 +137,11 @@ def zero_consumption_months(spark: SparkSession, tables_dir: str, as_of: dt.date
     return inv.zero_consumption_months(Tables(spark, tables_dir).stock_monthly, as_of)
 
 
+def stock_turnover(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Turnover and days of supply per material over the last twelve month ends."""
+    return inv.stock_turnover(Tables(spark, tables_dir).stock_monthly, as_of)
+
+
 def build_overdue_purchase_orders(
     tables: Tables, warehouse: Warehouse, as_of: dt.date | str, null_deletion_is_live: bool
 ) -> DataFrame:

@@ -18,7 +18,7 @@ def _norm(value, digits: int):
             return "nan"
         return float(f"{value:.{digits}g}")
     if isinstance(value, decimal.Decimal):
-        return float(f"{float(value):.{digits}g}")
+        return value.normalize()
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
@@ -48,29 +48,40 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(got: list[tuple], expected: list[tuple], digits: int = 5, rel: float = 1e-9) -> None:
-    """Same multiset of rows; numbers match to ``rel`` relative tolerance.
+def _exact_part(row: tuple) -> tuple:
+    """The row with floating-point values blanked: the part that must match exactly."""
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
 
-    Rows are first bucketed on numbers rounded to ``digits`` significant
-    digits, then paired inside each bucket in sorted order and compared with
-    the tolerance, so the order of floating-point summation does not matter.
+
+def _float_part(row: tuple) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
+
+
+def assert_same_rows(got: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Same multiset of rows; floating-point values match to ``rel`` relative tolerance.
+
+    Decimals are compared as numbers (engines differ in decimal scale), other
+    values exactly. Rows are grouped on their exact part and paired inside each
+    group in order of their floats, so summation order does not matter.
     """
-    g, e = normalized(got, digits), normalized(expected, digits)
-    if g != e:
-        extra = list((g - e).items())[:5]
-        missing = list((e - g).items())[:5]
+    g = [tuple(_norm(v, 17) for v in r) for r in got]
+    e = [tuple(_norm(v, 17) for v in r) for r in expected]
+    gk, ek = Counter(_exact_part(r) for r in g), Counter(_exact_part(r) for r in e)
+    if gk != ek:
+        extra = list((gk - ek).items())[:5]
+        missing = list((ek - gk).items())[:5]
         raise AssertionError(
-            f"rows differ: {sum(g.values())} got vs {sum(e.values())} expected;\n"
+            f"rows differ: {len(g)} got vs {len(e)} expected;\n"
             f"only in got: {extra}\nonly in expected: {missing}"
         )
-    fine_g = sorted((tuple(_norm(v, 17) for v in r) for r in got), key=repr)
-    fine_e = sorted((tuple(_norm(v, 17) for v in r) for r in expected), key=repr)
     groups_g: dict = {}
     groups_e: dict = {}
-    for row in fine_g:
-        groups_g.setdefault(tuple(_norm(v, digits) for v in row), []).append(row)
-    for row in fine_e:
-        groups_e.setdefault(tuple(_norm(v, digits) for v in row), []).append(row)
+    for row in g:
+        groups_g.setdefault(_exact_part(row), []).append(row)
+    for row in e:
+        groups_e.setdefault(_exact_part(row), []).append(row)
     for key, rows in groups_g.items():
-        for a, b in zip(rows, groups_e[key]):
+        ordered_g = sorted(rows, key=lambda r: [(x is None, x or 0.0) for x in _float_part(r)])
+        ordered_e = sorted(groups_e[key], key=lambda r: [(x is None, x or 0.0) for x in _float_part(r)])
+        for a, b in zip(ordered_g, ordered_e):
             assert _close(a, b, rel), f"values differ beyond tolerance: {a} vs {b}"
