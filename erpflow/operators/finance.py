@@ -178,7 +178,9 @@ def period_baselines(monthly: DataFrame, monthly_baseline: str = "month") -> Dat
     """
     x = F.col("AmountInTargetCurrency").cast("double")
     if monthly_baseline == "month":
-        month_keys = ["CompanyCode", "FiscalYear", "FiscalMonth", "ExpenseType", "ExpSubType"]
+        # The quarter follows from the month, so adding it changes no group but
+        # matches the aggregation's partitioning and saves a shuffle.
+        month_keys = ["CompanyCode", "FiscalYear", "FiscalMonth", "FiscalQuarter", "ExpenseType", "ExpSubType"]
     elif monthly_baseline == "year":
         month_keys = ["CompanyCode", "FiscalYear", "ExpenseType", "ExpSubType"]
     else:
