@@ -19,7 +19,7 @@ FOCUS_MATERIAL = "000000000000100001"
 _SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The plain-SQL statement of what job ``name`` returns, over tables named as in the extracts.
 
     Used to cross-check the Spark jobs against an independent SQL engine.
@@ -27,7 +27,7 @@ def reference_sql(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
 
 
