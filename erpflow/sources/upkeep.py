@@ -50,17 +50,19 @@ def purge_value(
 ) -> DataFrame:
     """Rewrite each table without the rows holding ``value``; report removed and remaining rows.
 
-    Each table is filtered and written as its new version in the warehouse (a
-    map-only job, no shuffle); the counts are read from the written tables.
+    Each table is counted once (all rows and matching rows in one
+    aggregation) and filtered into its new version in the warehouse (a
+    map-only job, no shuffle).
     """
     parts = []
     for name, (df, col) in tables.items():
         counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col(col).isin(_values(value)), F.lit(1))).alias("rows_removed"),
         ).first()
-        kept = warehouse.write(without_value(df, col, value), name)
-        remaining = kept.count()
-        parts.append((name, int(counts["rows_removed"]), int(remaining)))
+        warehouse.write(without_value(df, col, value), name)
+        removed = int(counts["rows_removed"])
+        parts.append((name, removed, int(counts["rows"]) - removed))
     return warehouse.spark.createDataFrame(parts, "table_name string, rows_removed bigint, rows_remaining bigint")
 
 
