@@ -135,6 +135,41 @@ def resolve_transformation(transformations: DataFrame, pattern: str) -> tuple[st
     return infosource, _single_value(tran, "tranid", "transformation")
 
 
+def resolve_transformations(transformations: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """:func:`resolve_transformation` for many source patterns in one job.
+
+    One row per pattern: ``pattern, infosource, transformation`` (NULL when
+    nothing matches). Raises :class:`AmbiguousLookup` naming the patterns for
+    which either lookup finds several rows; only those pattern names (a list
+    as long as ``patterns`` at most) reach the driver. The infosource is used
+    as a LIKE pattern on target names, with ``\\`` as LIKE's escape character.
+    """
+    spark = transformations.sparkSession
+    act = active(transformations).select("tranid", "sourcename", "targetname")
+    matched = None
+    for p in patterns:
+        part = act.filter(like_pattern("sourcename", p)).withColumn("pattern", F.lit(p))
+        matched = part if matched is None else matched.unionByName(part)
+    asked = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    if matched is None:
+        return asked.select("pattern", F.lit(None).cast("string").alias("infosource"),
+                            F.lit(None).cast("string").alias("transformation"))
+    info = matched.groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("__n_info"), F.min("targetname").alias("infosource")
+    )
+    tran = (
+        matched.join(info.select("pattern", "infosource"), "pattern")
+        .filter(F.expr("targetname LIKE infosource"))
+        .groupBy("pattern")
+        .agg(F.count(F.lit(1)).alias("__n_tran"), F.min("tranid").alias("transformation"))
+    )
+    resolved = asked.join(info, "pattern", "left").join(tran, "pattern", "left")
+    bad = [r.pattern for r in resolved.filter((F.col("__n_info") > 1) | (F.col("__n_tran") > 1)).select("pattern").collect()]
+    if bad:
+        raise AmbiguousLookup(f"more than one infosource or transformation for {sorted(bad)}")
+    return resolved.select("pattern", "infosource", "transformation")
+
+
 def transformation_rules(fields: DataFrame, tranids: DataFrame) -> DataFrame:
     """Distinct active (rule, field, info object) per transformation.
 

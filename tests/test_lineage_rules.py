@@ -137,3 +137,14 @@ def test_chain_run_picks_last_run_of_earliest_day(spark):
          ("C", "L3", dt.date(2025, 1, 2), "090000")], "chain_id string, log_id string, datum date, zeit string")
     assert lin.chain_run(runs).collect()[0].log_id == "L2"
     assert lin.chain_run(runs, pick="latest").collect()[0].log_id == "L3"
+
+
+def test_resolve_many_patterns_in_one_job(spark):
+    e = edges(spark, [
+        ("T1", "A", "SRC_1", "IN_O"), ("T2", "A", "SRC_2", "INFO2"), ("T3", "M", "SRC_2", "OLD"),
+        ("T4", "A", "SRC_3", "X"), ("T5", "A", "SRC_3", "Y"),
+    ])
+    got = {tuple(r) for r in lin.resolve_transformations(e, ["SRC_1", "SRC_2", "NONE"]).collect()}
+    assert got == {("SRC_1", "IN_O", "T1"), ("SRC_2", "INFO2", "T2"), ("NONE", None, None)}
+    with pytest.raises(lin.AmbiguousLookup):
+        lin.resolve_transformations(e, ["SRC_1", "SRC_3"])
