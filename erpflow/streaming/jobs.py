@@ -5,25 +5,45 @@ progress in a checkpoint folder on the warehouse's shared storage, so a
 restarted run resumes where the last one stopped: files already processed are
 not read again and none is skipped.
 
-* :func:`changes_per_object_stream` keeps a running count of real value
-  changes per object in Spark's state store and writes the complete counts
-  after every micro-batch.
-* :func:`cdc_stream_matdoc` applies each micro-batch of the change log to the
-  material-document state. The state lives in the result table itself: batch
-  ``n`` reads the version written by batch ``n - 1`` and writes version ``n``,
-  so a retried batch recomputes the same version from the same input.
+Their result lives in a Parquet table partitioned into key buckets
+(``__bucket = pmod(xxhash64(key), buckets)``). A micro-batch rewrites only the
+buckets its rows touch, with dynamic partition overwrite, so the cost of a
+batch follows the batch, not the size of the state. Every batch is
+idempotent, so a retried or repeated batch leaves the same table:
+
+* :func:`changes_per_object_stream` keeps running counts in Spark's state
+  store and, per batch, overwrites the touched buckets with the updated
+  counts merged into the stored ones;
+* :func:`cdc_stream_matdoc` merges each batch of the change log into the
+  material-document state. The batch's mark (newest stored stamp) is taken
+  from per-bucket marks and recorded under the batch id before anything is
+  written, and re-applying the same winning changes is a no-op, so a batch
+  that failed half-way gives the same state when it runs again.
+
+A bucket emptied by deletes keeps one placeholder row (``__placeholder``),
+because dynamic overwrite only replaces buckets that receive rows; readers
+drop placeholders.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erpflow.operators import audit, cdc
 from erpflow.sources.tables import MATDOC_KEYS, Tables, stream_table
-from erpflow.sources.warehouse import Warehouse, path_exists
+from erpflow.sources.warehouse import Warehouse, checkpoint_dir, path_exists
+
+# Key buckets of a streaming state table: the unit a micro-batch rewrites.
+STATE_BUCKETS = 256
+
+BUCKET = "__bucket"
+PLACEHOLDER = "__placeholder"
 
 
 def _stream_home(warehouse: Warehouse, job: str, tables_dir: str) -> str:
@@ -32,33 +52,102 @@ def _stream_home(warehouse: Warehouse, job: str, tables_dir: str) -> str:
     return warehouse.path(f"streams/{job}/{source_id}")
 
 
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _overwrite_buckets(rows: DataFrame, touched: list[int], path: str, columns: Sequence[str]) -> None:
+    """Replace the touched buckets of the table at ``path`` with ``rows`` (which carry ``__bucket``).
+
+    Touched buckets left without rows get one placeholder row, so that the
+    overwrite still replaces them.
+    """
+    spark = rows.sparkSession
+    present = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+    empty = [b for b in touched if b not in present]
+    out = rows.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
+    if empty:
+        fill = spark.createDataFrame([(b,) for b in empty], f"{BUCKET} int").select(
+            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
+            BUCKET,
+            F.lit(True).alias(PLACEHOLDER),
+        )
+        out = out.unionByName(fill)
+    # Rebalance by bucket: a bucket is written by few tasks (adaptive execution
+    # splits a large one), not by every task that holds some of its rows.
+    (
+        out.select(*columns, PLACEHOLDER, BUCKET)
+        .hint("rebalance", BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def _state_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        list(schema.fields)
+        + [T.StructField(PLACEHOLDER, T.BooleanType(), True), T.StructField(BUCKET, T.IntegerType(), True)]
+    )
+
+
+def _read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The live rows of a bucketed state table (placeholders dropped), with their bucket."""
+    return (
+        spark.read.schema(_state_schema(schema))
+        .parquet(path)
+        .filter(F.col(PLACEHOLDER).isNull())
+        .select(*schema.fieldNames(), BUCKET)
+    )
+
+
 def changes_per_object_stream(
     spark: SparkSession,
     tables_dir: str,
     warehouse: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Running count of real value changes per object over change-document items read as a stream.
 
     Runs until all available files are consumed (``availableNow``), then
     returns the result table: one row per object with at least one change.
+    The aggregation runs in update mode: each batch hands over only the
+    objects whose count changed, and only their buckets are rewritten.
     """
     wh = Warehouse(spark, warehouse)
     home = _stream_home(wh, "changes_per_object", tables_dir)
     result_path = f"{home}/result"
-    items = stream_table(spark, tables_dir, "change_doc_items", max_files_per_trigger)
-    counts = (
-        items.filter(audit.value_changed())
-        .groupBy("object_value")
-        .agg(F.count(F.lit(1)).alias("changes"))
+    columns = ["object_value", "changes"]
+    schema = T.StructType(
+        [T.StructField("object_value", T.StringType(), True), T.StructField("changes", T.LongType(), True)]
     )
+    items = stream_table(spark, tables_dir, "change_doc_items", max_files_per_trigger)
+    counts = items.filter(audit.value_changed()).groupBy("object_value").agg(F.count(F.lit(1)).alias("changes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over every count; overwriting makes a retry harmless.
-        batch.write.mode("overwrite").parquet(result_path)
+        updated = _cut(batch.withColumn(BUCKET, key_bucket(["object_value"], buckets)))
+        touched = [r[0] for r in updated.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        if path_exists(spark, result_path):
+            stored = _read_state(spark, result_path, schema).filter(F.col(BUCKET).isin(touched))
+            kept = stored.join(updated.select("object_value"), "object_value", "left_anti")
+            merged = _cut(kept.unionByName(updated.select(*columns, BUCKET)))
+        else:
+            merged = updated
+        # Update mode hands over the new totals of changed objects, so the same
+        # batch applied twice writes the same buckets.
+        _overwrite_buckets(merged, touched, result_path, columns)
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{home}/_checkpoint")
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -66,28 +155,22 @@ def changes_per_object_stream(
     )
     query.awaitTermination()
     if not path_exists(spark, result_path):
-        return spark.createDataFrame([], "object_value string, changes bigint")
-    return spark.read.parquet(result_path)
-
+        return spark.createDataFrame([], schema)
+    return _read_state(spark, result_path, schema).select(*columns)
 
-def _state_version(home: str, batch_id: int) -> str:
-    return f"{home}/state/batch={batch_id}"
 
-
-def _committed_versions(spark: SparkSession, home: str) -> list[int]:
-    """Batch ids whose state version was written completely (has a success marker)."""
-    root = f"{home}/state"
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+def _batch_mark(spark: SparkSession, home: str, batch_id: int, state_marks: DataFrame) -> dt.datetime:
+    """The mark of a batch: recorded the first time the batch runs, reused when it runs again."""
+    path = f"{home}/marks/batch={batch_id}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        micros = spark.read.parquet(path).first()[0]
+    else:
+        micros = state_marks.agg(F.max("mark_micros")).first()[0]
+        spark.createDataFrame([(micros,)], "mark_micros long").coalesce(1).write.mode("overwrite").parquet(path)
+    if micros is None:
+        return cdc.EMPTY_TARGET_MARK
+    seconds, rest = divmod(int(micros), 1_000_000)
+    return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc).replace(microsecond=rest)
 
 
 def cdc_stream_matdoc(
@@ -95,26 +178,52 @@ def cdc_stream_matdoc(
     tables_dir: str,
     warehouse: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Merge the material-document change log into the current state continuously.
 
-    Each micro-batch runs the refresh (mark, winner per key, apply) against
-    the latest state version. Runs until the available files are consumed and
-    returns the newest state.
+    The state starts as a bucketed copy of the material documents. Each
+    micro-batch runs the refresh (mark, winner per key, apply) and rewrites
+    only the buckets of the keys it changes; per-bucket newest stamps are kept
+    beside the state, so the mark never needs a scan of the whole state. Runs
+    until the available files are consumed and returns the newest state.
     """
     wh = Warehouse(spark, warehouse)
     home = _stream_home(wh, "matdoc", tables_dir)
+    state_path, marks_path = f"{home}/state", f"{home}/bucket_marks"
     initial = Tables(spark, tables_dir).matdoc
     columns = initial.columns
+    state_schema = initial.schema
+    marks_schema = T.StructType([T.StructField("mark_micros", T.LongType(), True)])
+    bucket = key_bucket(MATDOC_KEYS, buckets)
+
+    def bucket_marks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(BUCKET).agg(F.unix_micros(F.max("recordstamp")).alias("mark_micros"))
 
-    def latest_before(batch_id: int) -> DataFrame:
-        done = [b for b in _committed_versions(spark, home) if b < batch_id]
-        return spark.read.parquet(_state_version(home, max(done))) if done else initial
+    if not path_exists(spark, f"{state_path}/_SUCCESS"):
+        seeded = initial.withColumn(BUCKET, bucket)
+        seeded.hint("rebalance", BUCKET).withColumn(PLACEHOLDER, F.lit(None).cast("boolean")).select(
+            *columns, PLACEHOLDER, BUCKET
+        ).write.mode("overwrite").partitionBy(BUCKET).parquet(state_path)
+        stored = _read_state(spark, state_path, state_schema)
+        _overwrite_buckets(bucket_marks(stored), [], marks_path, ["mark_micros"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        state = latest_before(batch_id)
-        merged = cdc.merge_changes(state, batch, MATDOC_KEYS)
-        merged.select(*columns).write.mode("overwrite").parquet(_state_version(home, batch_id))
+        if path_exists(spark, marks_path):
+            marks = _read_state(spark, marks_path, marks_schema)
+        else:
+            marks = spark.createDataFrame([], marks_schema)
+        mark = _batch_mark(spark, home, batch_id, marks)
+        changes = cdc.new_changes(batch.drop(BUCKET), mark, MATDOC_KEYS)
+        winners = _cut(cdc.latest_changes(changes, MATDOC_KEYS).withColumn(BUCKET, bucket))
+        touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        state = _read_state(spark, state_path, state_schema).filter(F.col(BUCKET).isin(touched))
+        merged = cdc.apply_changes(state.drop(BUCKET), winners.drop(BUCKET), MATDOC_KEYS)
+        merged = _cut(merged.withColumn(BUCKET, bucket))
+        _overwrite_buckets(merged, touched, state_path, columns)
+        _overwrite_buckets(bucket_marks(merged), touched, marks_path, ["mark_micros"])
 
     query = (
         stream_table(spark, tables_dir, "matdoc_raw", max_files_per_trigger)
@@ -124,5 +233,4 @@ def cdc_stream_matdoc(
         .start()
     )
     query.awaitTermination()
-    done = _committed_versions(spark, home)
-    return spark.read.parquet(_state_version(home, max(done))) if done else initial
+    return _read_state(spark, state_path, state_schema).select(*columns)

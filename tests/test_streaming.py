@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 
@@ -46,3 +47,40 @@ def test_matdoc_stream_equals_batch_merge(spark, warehouse_dir):
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
     rerun = cdc_stream_matdoc(spark, src, warehouse=wh)
     assert_same_rows(spark_rows(rerun), spark_rows(batch))
+
+
+def test_matdoc_stream_over_batches_equals_merging_file_by_file(spark, warehouse_dir):
+    # Hand-built rows, made up for the test: deletes that empty whole buckets, then inserts.
+    import datetime as dt
+    from decimal import Decimal
+
+    from erpflow.operators import cdc
+    from erpflow.sources.tables import MATDOC_KEYS, SCHEMAS
+
+    def row(key1, hour, flag=None, with_flag=True, erfmg=1):
+        base = ("100", key1, "2025", "0001", "0", "00", "000", "M1", "1000", "", "", "2025", dt.date(2025, 1, 1),
+                "101", "S", Decimal(erfmg), "EA", Decimal("1.00"), "USD", "1000", "", "", "",
+                dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc))
+        return base + ((flag,) if with_flag else ())
+
+    folder = tempfile.mkdtemp(prefix="stream-cdc-src-", dir=warehouse_dir)
+    spark.createDataFrame([row(k, 10, with_flag=False) for k in ["K1", "K2", "K3", "K4"]], SCHEMAS["matdoc"]) \
+        .coalesce(1).write.parquet(os.path.join(folder, "matdoc.parquet"))
+    files = [
+        [row(k, 11, "D") for k in ["K1", "K2", "K3", "K4"]],
+        [row("K5", 12, "I"), row("K1", 12, "I", erfmg=7)],
+        [row("K5", 13, "U", erfmg=9), row("K6", 9, "I")],  # K6 is below the mark: skipped
+    ]
+    raw_dir = os.path.join(folder, "matdoc_raw.parquet")
+    for rows in files:
+        # one new file per batch, arriving in order (the stream takes the oldest first)
+        spark.createDataFrame(rows, SCHEMAS["matdoc_raw"]).coalesce(1).write.mode("append").parquet(raw_dir)
+        time.sleep(1.1)
+    state = Tables(spark, folder).matdoc
+    for rows in files:
+        state = cdc.merge_changes(state, spark.createDataFrame(rows, SCHEMAS["matdoc_raw"]), MATDOC_KEYS).checkpoint()
+    # one file per micro-batch; four buckets so that deletes empty buckets
+    streamed = cdc_stream_matdoc(spark, folder, warehouse=os.path.join(warehouse_dir, "stream-cdc-batches"),
+                                 max_files_per_trigger=1, buckets=4)
+    assert_same_rows(spark_rows(streamed), spark_rows(state))
+    assert sorted((r.key1, int(r.erfmg)) for r in streamed.collect()) == [("K1", 7), ("K5", 9)]
