@@ -582,7 +582,7 @@ def late_shipments(
     Inputs: delivery items (``vbeln, vgbel, vgpos, matnr, lfimg``), delivery
     headers (``vbeln, wadat_ist``), order items (``vbeln, posnr, matnr``) and
     order headers (``vbeln, vdatu``). Joins are inner equi-joins on document
-    keys; the date comparison runs after them.
+    keys; the date comparison runs as soon as both dates are joined.
     """
     lips = delivery_items.select(
         F.col("vbeln").alias("delivery_number"),
@@ -604,12 +604,14 @@ def late_shipments(
         F.col("vbeln").alias("sales_order_number"),
         F.to_date("vdatu").alias("planned_delivery_date"),
     )
-    joined = (
+    # Headers first: the lateness test needs only the two dates, so the item
+    # join afterwards sees late delivery items only.
+    late = (
         lips.join(likp, "delivery_number")
-        .join(vbap, ["sales_order_number", "sales_order_item"])
         .join(vbak, "sales_order_number")
         .filter(F.col("actual_goods_issue_date") > F.col("planned_delivery_date"))
     )
+    joined = late.join(vbap, ["sales_order_number", "sales_order_item"])
     return joined.select(
         "material_number",
         "late_shipment_quantity",
