@@ -31,6 +31,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a few bytes of job bookkeeping) through the cluster file system."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by :func:`write_text`."""
+    p, fs = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
 def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
     """The session's reliable checkpoint folder.
 

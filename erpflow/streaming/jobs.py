@@ -5,11 +5,13 @@ progress in a checkpoint folder on the warehouse's shared storage, so a
 restarted run resumes where the last one stopped: files already processed are
 not read again and none is skipped.
 
-Their result lives in a Parquet table partitioned into key buckets
-(``__bucket = pmod(xxhash64(key), buckets)``). A micro-batch rewrites only the
-buckets its rows touch, with dynamic partition overwrite, so the cost of a
-batch follows the batch, not the size of the state. Every batch is
-idempotent, so a retried or repeated batch leaves the same table:
+Their result lives in a partitioned Parquet table (column ``__bucket``). A
+micro-batch rewrites only the partitions its rows touch, with dynamic
+partition overwrite. The material-document state is partitioned by document
+year (key part ``key2``): changes concentrate on recent documents, so a batch
+rewrites a year or two, not the whole state. The change counts are split into
+hash buckets of the object. Every batch is idempotent, so a retried or
+repeated batch leaves the same table:
 
 * :func:`changes_per_object_stream` keeps running counts in Spark's state
   store and, per batch, overwrites the touched buckets with the updated
@@ -20,9 +22,9 @@ idempotent, so a retried or repeated batch leaves the same table:
   written, and re-applying the same winning changes is a no-op, so a batch
   that failed half-way gives the same state when it runs again.
 
-A bucket emptied by deletes keeps one placeholder row (``__placeholder``),
-because dynamic overwrite only replaces buckets that receive rows; readers
-drop placeholders.
+Each rewritten bucket carries one placeholder row (``__placeholder``), so a
+bucket emptied by deletes is still replaced (dynamic overwrite only replaces
+buckets that receive rows); readers drop placeholders.
 """
 
 from __future__ import annotations
@@ -37,10 +39,13 @@ from pyspark.sql import types as T
 
 from erpflow.operators import audit, cdc
 from erpflow.sources.tables import MATDOC_KEYS, Tables, stream_table
-from erpflow.sources.warehouse import Warehouse, checkpoint_dir, path_exists
+from erpflow.sources.warehouse import Warehouse, checkpoint_dir, path_exists, read_text, write_text
 
-# Key buckets of a streaming state table: the unit a micro-batch rewrites.
-STATE_BUCKETS = 256
+# Hash buckets of the change-count table: the unit a micro-batch rewrites.
+COUNT_BUCKETS = 16
+
+# Key part of the material documents that holds the document year.
+MATDOC_YEAR_KEY = "key2"
 
 BUCKET = "__bucket"
 PLACEHOLDER = "__placeholder"
@@ -53,7 +58,7 @@ def _stream_home(warehouse: Warehouse, job: str, tables_dir: str) -> str:
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string")
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -61,18 +66,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _overwrite_buckets(rows: DataFrame, touched: list[int], path: str, columns: Sequence[str]) -> None:
+def _overwrite_buckets(rows: DataFrame, touched: list[str], path: str, columns: Sequence[str]) -> None:
     """Replace the touched buckets of the table at ``path`` with ``rows`` (which carry ``__bucket``).
 
-    Touched buckets left without rows get one placeholder row, so that the
-    overwrite still replaces them.
+    Every touched bucket also gets one placeholder row, so that a bucket left
+    without rows is still replaced (dynamic overwrite only replaces buckets
+    that receive rows); readers drop placeholders. Buckets are replaced when
+    the write job commits, so a failed write leaves the old buckets in place.
     """
     spark = rows.sparkSession
-    present = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-    empty = [b for b in touched if b not in present]
     out = rows.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
-    if empty:
-        fill = spark.createDataFrame([(b,) for b in empty], f"{BUCKET} int").select(
+    if touched:
+        fill = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} string").select(
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
             BUCKET,
             F.lit(True).alias(PLACEHOLDER),
@@ -93,7 +98,7 @@ def _overwrite_buckets(rows: DataFrame, touched: list[int], path: str, columns:
 def _state_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(
         list(schema.fields)
-        + [T.StructField(PLACEHOLDER, T.BooleanType(), True), T.StructField(BUCKET, T.IntegerType(), True)]
+        + [T.StructField(PLACEHOLDER, T.BooleanType(), True), T.StructField(BUCKET, T.StringType(), True)]
     )
 
 
@@ -112,7 +117,7 @@ def changes_per_object_stream(
     tables_dir: str,
     warehouse: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = STATE_BUCKETS,
+    buckets: int = COUNT_BUCKETS,
 ) -> DataFrame:
     """Running count of real value changes per object over change-document items read as a stream.
 
@@ -161,15 +166,16 @@ def changes_per_object_stream(
 
 def _batch_mark(spark: SparkSession, home: str, batch_id: int, state_marks: DataFrame) -> dt.datetime:
     """The mark of a batch: recorded the first time the batch runs, reused when it runs again."""
-    path = f"{home}/marks/batch={batch_id}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        micros = spark.read.parquet(path).first()[0]
+    path = f"{home}/marks/batch-{batch_id}.txt"
+    if path_exists(spark, path):
+        text = read_text(spark, path)
     else:
         micros = state_marks.agg(F.max("mark_micros")).first()[0]
-        spark.createDataFrame([(micros,)], "mark_micros long").coalesce(1).write.mode("overwrite").parquet(path)
-    if micros is None:
+        text = "" if micros is None else str(int(micros))
+        write_text(spark, path, text)
+    if not text:
         return cdc.EMPTY_TARGET_MARK
-    seconds, rest = divmod(int(micros), 1_000_000)
+    seconds, rest = divmod(int(text), 1_000_000)
     return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc).replace(microsecond=rest)
 
 
@@ -178,15 +184,17 @@ def cdc_stream_matdoc(
     tables_dir: str,
     warehouse: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = STATE_BUCKETS,
+    partition_key: str = MATDOC_YEAR_KEY,
 ) -> DataFrame:
     """Merge the material-document change log into the current state continuously.
 
-    The state starts as a bucketed copy of the material documents. Each
+    The state starts as a copy of the material documents partitioned by
+    ``partition_key`` (a key part, the document year by default). Each
     micro-batch runs the refresh (mark, winner per key, apply) and rewrites
-    only the buckets of the keys it changes; per-bucket newest stamps are kept
-    beside the state, so the mark never needs a scan of the whole state. Runs
-    until the available files are consumed and returns the newest state.
+    only the partitions of the keys it changes; per-partition newest stamps
+    are kept beside the state, so the mark never needs a scan of the whole
+    state. Runs until the available files are consumed and returns the newest
+    state.
     """
     wh = Warehouse(spark, warehouse)
     home = _stream_home(wh, "matdoc", tables_dir)
@@ -195,7 +203,7 @@ def cdc_stream_matdoc(
     columns = initial.columns
     state_schema = initial.schema
     marks_schema = T.StructType([T.StructField("mark_micros", T.LongType(), True)])
-    bucket = key_bucket(MATDOC_KEYS, buckets)
+    bucket = F.col(partition_key).cast("string")
 
     def bucket_marks(rows: DataFrame) -> DataFrame:
         return rows.groupBy(BUCKET).agg(F.unix_micros(F.max("recordstamp")).alias("mark_micros"))
@@ -220,10 +228,11 @@ def cdc_stream_matdoc(
         if not touched:
             return
         state = _read_state(spark, state_path, state_schema).filter(F.col(BUCKET).isin(touched))
-        merged = cdc.apply_changes(state.drop(BUCKET), winners.drop(BUCKET), MATDOC_KEYS)
-        merged = _cut(merged.withColumn(BUCKET, bucket))
+        merged = cdc.apply_changes(state.drop(BUCKET), winners.drop(BUCKET), MATDOC_KEYS).withColumn(BUCKET, bucket)
         _overwrite_buckets(merged, touched, state_path, columns)
-        _overwrite_buckets(bucket_marks(merged), touched, marks_path, ["mark_micros"])
+        # Marks come from the buckets just written, not from re-running the merge.
+        written = _read_state(spark, state_path, state_schema).filter(F.col(BUCKET).isin(touched))
+        _overwrite_buckets(bucket_marks(written), touched, marks_path, ["mark_micros"])
 
     query = (
         stream_table(spark, tables_dir, "matdoc_raw", max_files_per_trigger)

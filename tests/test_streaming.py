@@ -79,8 +79,8 @@ def test_matdoc_stream_over_batches_equals_merging_file_by_file(spark, warehouse
     state = Tables(spark, folder).matdoc
     for rows in files:
         state = cdc.merge_changes(state, spark.createDataFrame(rows, SCHEMAS["matdoc_raw"]), MATDOC_KEYS).checkpoint()
-    # one file per micro-batch; four buckets so that deletes empty buckets
+    # one file per micro-batch; partitions by document number, so that deletes empty partitions
     streamed = cdc_stream_matdoc(spark, folder, warehouse=os.path.join(warehouse_dir, "stream-cdc-batches"),
-                                 max_files_per_trigger=1, buckets=4)
+                                 max_files_per_trigger=1, partition_key="key1")
     assert_same_rows(spark_rows(streamed), spark_rows(state))
     assert sorted((r.key1, int(r.erfmg)) for r in streamed.collect()) == [("K1", 7), ("K5", 9)]
