@@ -7,7 +7,6 @@ from erpflow.functions.exprs import (
     like_pattern,
     null_safe_changed,
     nullify_sentinels,
-    ratio,
 )
 from erpflow.functions.taxonomy import expense_subtype, expense_type
 
@@ -20,7 +19,6 @@ __all__ = [
     "months_before",
     "null_safe_changed",
     "nullify_sentinels",
-    "ratio",
     "sunday_week_start",
     "weeks_back_start",
 ]

@@ -73,11 +73,6 @@ def first_key_part_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double, NULL on a zero or NULL divisor."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def distinct_values(columns: Sequence[str]) -> Column:
     """A single value standing for a tuple of columns, NULL parts included.
 

@@ -13,8 +13,6 @@ lineage of the DataFrame that produced it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SUBDIR = "erpflow"
@@ -101,7 +99,3 @@ class Warehouse:
         """Add the rows of ``df`` to table ``name`` without touching its existing files."""
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
-
-    def scratch(self, prefix: str) -> str:
-        """A fresh folder name under the warehouse for one run's intermediate data."""
-        return self.path(f"_scratch/{prefix}-{uuid.uuid4().hex}")
