@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erpflow.operators.sizing import bounded_broadcast
 
@@ -39,9 +41,10 @@ def running_share_desc(
     2. distinct values are cut into ``buckets`` value ranges at approximate
        quantiles (a handful of numbers fetched to the driver), and the running
        sum runs inside each range in parallel;
-    3. the per-range totals (one row per range) give the offset of every range
-       and the grand total, and join back by broadcast: their size is the
-       bucket count, not the data;
+    3. the per-range totals (one row per range, so at most ``buckets`` rows)
+       are added up on the driver into the offset of every range and the
+       grand total, which join back by broadcast: their size is the bucket
+       count, not the data;
     4. the per-value result joins back to the rows on the value.
 
     The bucket bounds only balance the work; they never change the result.
@@ -74,14 +77,33 @@ def running_share_desc(
     )
     per_value = per_value.withColumn("__cum_in_bucket", F.sum("__tie_total").over(in_bucket))
 
-    bucket_totals = per_value.groupBy("__bucket").agg(F.sum("__tie_total").alias("__bucket_total"))
-    # Higher buckets hold higher values; their totals come before this bucket.
-    higher = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(1))
-    offsets = bucket_totals.select(
-        "__bucket",
-        F.coalesce(F.sum("__bucket_total").over(higher), F.lit(0)).alias("__offset"),
-        F.sum("__bucket_total").over(everything).alias(total),
+    # One row per bucket (at most ``buckets``): small enough to total on the
+    # driver, where each bucket's offset is the sum of all higher buckets.
+    total_type = per_value.schema["__tie_total"].dataType
+    rows = per_value.groupBy("__bucket").agg(F.sum("__tie_total").alias("__t")).collect()
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        ordered = sorted(((r["__bucket"], r["__t"]) for r in rows), key=lambda bt: -bt[0])
+        if isinstance(total_type, T.DecimalType):
+            zero = decimal.Decimal(0)
+        elif isinstance(total_type, T.IntegralType):
+            zero = 0
+        else:
+            zero = 0.0
+        grand = sum((t for _, t in ordered if t is not None), zero)
+        offsets_rows, running = [], zero
+        for b, t in ordered:
+            offsets_rows.append((b, running, grand))
+            running = running + (t if t is not None else zero)
+    offsets = spark.createDataFrame(
+        offsets_rows,
+        T.StructType(
+            [
+                T.StructField("__bucket", T.IntegerType()),
+                T.StructField("__offset", total_type),
+                T.StructField(total, total_type),
+            ]
+        ),
     )
     offsets = bounded_broadcast(offsets, max_rows=len(bounds) + 1)
     per_value = per_value.join(offsets, "__bucket").select(

@@ -133,3 +133,11 @@ def test_purge_several_values(spark):
     df = spark.createDataFrame([("M1",), ("M2",), ("M3",), (None,)], "m string")
     assert upkeep.purge_counts({"t": (df, "m")}, ["M1", "M2"]).collect()[0].row_count == 2
     assert upkeep.without_value(df, "m", ["M1", "M2"]).count() == 2
+
+
+@pytest.mark.parametrize("kind", ["bigint", "decimal(20,2)"])
+def test_running_share_keeps_integer_and_decimal_types(spark, kind):
+    df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 1), ("d", 0)], "m string, v int").select(
+        "m", F.col("v").cast(kind).alias("v"))
+    got = {r.m: (float(r.cum), float(r.total)) for r in running_share_desc(df, "v", "cum", "total", buckets=3).collect()}
+    assert got == {"a": (10.0, 11.0), "b": (10.0, 11.0), "c": (11.0, 11.0), "d": (11.0, 11.0)}
