@@ -380,6 +380,49 @@ def stock_turnover(monthly: DataFrame, as_of: dt.date | str, months: int = 12) -
     )
 
 
+def dead_stock_value(
+    monthly: DataFrame, weekly_stock: DataFrame, as_of: dt.date | str, months: int = 12
+) -> DataFrame:
+    """Material/plant pairs holding stock without any consumption over the last ``months`` month ends.
+
+    Over month ends in ``(as_of - months, as_of]``: a pair is dead when its
+    consumption sums to exactly 0 (a month with NULL consumption does not
+    count as idle) and its stock at the latest of those month ends is positive.
+    The value is the unrestricted stock amount of the pair's latest week end
+    on or before ``as_of`` (NULL when it has none). Aggregations and a
+    top-1-per-key, joined on the material/plant key.
+    """
+    as_of_d = to_date_value(as_of)
+    since = months_before(as_of_d, months)
+    keys = ["materialnumber_matnr", "plant_werks"]
+    recent = monthly.filter((F.col("monthenddate") > F.lit(since)) & (F.col("monthenddate") <= F.lit(as_of_d)))
+    per_month = recent.groupBy(*keys, "monthenddate").agg(
+        F.sum("quantitymonthlycumulative").alias("stock"),
+        F.sum("totalconsumptionquantity").alias("consumption"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("totalconsumptionquantity").alias("known"),
+    )
+    per_pair = per_month.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("month_ends"),
+        F.sum("consumption").alias("consumption"),
+        F.sum(F.col("rows") - F.col("known")).alias("unknown"),
+        F.max_by("stock", "monthenddate").alias("stock_quantity"),
+        F.max("monthenddate").alias("last_month_end"),
+    )
+    dead = per_pair.filter(
+        (F.col("consumption") == 0) & (F.col("unknown") == 0) & (F.col("stock_quantity") > 0)
+    )
+    weekly = weekly_stock.filter(F.col("weekenddate") <= F.lit(as_of_d)).groupBy(*keys, "weekenddate").agg(
+        F.sum(F.when(F.col("stockcharacteristic") == UNRESTRICTED, F.col("amountweeklycumulative"))).alias("amount")
+    )
+    latest = first_per_key(weekly, keys, [F.col("weekenddate").desc()]).select(
+        *keys, F.col("amount").alias("stock_value")
+    )
+    return dead.join(latest, keys, "left").select(
+        *keys, "last_month_end", "month_ends", "stock_quantity", "stock_value"
+    )
+
+
 def stock_position(weekly_stock: DataFrame) -> DataFrame:
     """Unrestricted and blocked quantity and amount per material, text, unit, week end and safety stock.
 

@@ -142,6 +142,12 @@ def stock_turnover(spark: SparkSession, tables_dir: str, as_of: dt.date | str =
     return inv.stock_turnover(Tables(spark, tables_dir).stock_monthly, as_of)
 
 
+def dead_stock_value(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Material/plant pairs with stock but no consumption over the last twelve month ends, with their value."""
+    t = Tables(spark, tables_dir)
+    return inv.dead_stock_value(t.stock_monthly, t.stock_weekly, as_of)
+
+
 def build_overdue_purchase_orders(
     tables: Tables, warehouse: Warehouse, as_of: dt.date | str, null_deletion_is_live: bool
 ) -> DataFrame:
