@@ -59,6 +59,7 @@ def priced_movements(
     as_of: dt.date | str,
     weeks: int = 52,
     types: Sequence[str] = CONSUMPTION_MOVEMENT_TYPES,
+    keep_ledger_flag: bool = False,
 ) -> DataFrame:
     """Consumption movements of the trailing window with signed quantity and unit price.
 
@@ -107,6 +108,7 @@ def priced_movements(
         .when(F.col("__std") > 0, F.try_divide(F.col("__std").cast("double"), unit))
         .otherwise(F.lit(0.0))
     )
+    extra = ["mjahr", "__has_ledger"] if keep_ledger_flag else []
     return joined.select(
         "matnr",
         "werks",
@@ -114,6 +116,42 @@ def priced_movements(
         "signed_qty",
         unit_price.alias("unit_price"),
         (F.col("signed_qty").cast("double") * unit_price).alias("consumption_value"),
+        *extra,
+    )
+
+
+def unpriced_movements(
+    matdoc: DataFrame,
+    ledger: DataFrame,
+    as_of: dt.date | str,
+    weeks: int = 52,
+    types: Sequence[str] = CONSUMPTION_MOVEMENT_TYPES,
+) -> DataFrame:
+    """Consumption movements of the trailing window that the valuation cannot price.
+
+    Per material, plant, fiscal year, period and reason: the number of
+    movements and their net quantity. Reason 'no ledger row' means no ledger
+    row has the movement's material, plant, year and period (valued 0);
+    'no price unit' means a matching ledger row has a positive price but a
+    zero or missing price unit (valued NULL). Same movement filter as
+    :func:`priced_movements`; one left join and one aggregation.
+    """
+    priced = priced_movements(matdoc, ledger, as_of, weeks, types, keep_ledger_flag=True)
+    reason = F.when(F.col("__has_ledger").isNull(), F.lit("no ledger row")).when(
+        F.col("unit_price").isNull(), F.lit("no price unit")
+    )
+    return (
+        priced.select(
+            "matnr",
+            "werks",
+            F.col("mjahr").alias("fiscalyear"),
+            F.month("budat").alias("period"),
+            reason.alias("reason"),
+            "signed_qty",
+        )
+        .filter(F.col("reason").isNotNull())
+        .groupBy("matnr", "werks", "fiscalyear", "period", "reason")
+        .agg(F.count(F.lit(1)).alias("movements"), F.sum("signed_qty").alias("net_quantity"))
     )
 
 

@@ -75,6 +75,12 @@ def abc_xyz_matrix(
     return inv.abc_xyz_matrix(abc_xyz_build(spark, tables_dir, as_of, warehouse))
 
 
+def unpriced_movements(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Consumption movements of the trailing 52 weeks that the valuation cannot price, by reason."""
+    t = Tables(spark, tables_dir)
+    return inv.unpriced_movements(t.matdoc, t.material_ledger, as_of)
+
+
 def build_safety_obsolete_stock(
     tables: Tables, warehouse: Warehouse, as_of: dt.date | str = REPORT_DAY
 ) -> DataFrame:
