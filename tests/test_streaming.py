@@ -84,3 +84,39 @@ def test_matdoc_stream_over_batches_equals_merging_file_by_file(spark, warehouse
                                  max_files_per_trigger=1, partition_key="key1")
     assert_same_rows(spark_rows(streamed), spark_rows(state))
     assert sorted((r.key1, int(r.erfmg)) for r in streamed.collect()) == [("K1", 7), ("K5", 9)]
+
+
+def test_matdoc_stream_rewrites_only_touched_years(spark, warehouse_dir):
+    # Hand-built rows, made up for the test: documents of two years, then a change to one year only.
+    import datetime as dt
+    from decimal import Decimal
+
+    from erpflow.sources.tables import SCHEMAS
+
+    def row(key1, year, hour, flag=None, with_flag=True, erfmg=1):
+        base = ("100", key1, year, "0001", "0", "00", "000", "M1", "1000", "", "", year, dt.date(int(year), 1, 1),
+                "101", "S", Decimal(erfmg), "EA", Decimal("1.00"), "USD", "1000", "", "", "",
+                dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc))
+        return base + ((flag,) if with_flag else ())
+
+    folder = tempfile.mkdtemp(prefix="stream-years-", dir=warehouse_dir)
+    spark.createDataFrame([row("D1", "2024", 10, with_flag=False), row("D2", "2025", 10, with_flag=False)],
+                          SCHEMAS["matdoc"]).coalesce(1).write.parquet(os.path.join(folder, "matdoc.parquet"))
+    raw_dir = os.path.join(folder, "matdoc_raw.parquet")
+    spark.createDataFrame([row("D2", "2025", 11, "U", erfmg=5)], SCHEMAS["matdoc_raw"]).coalesce(1) \
+        .write.parquet(raw_dir)
+    wh = os.path.join(warehouse_dir, "stream-years")
+    before = {}
+    first = cdc_stream_matdoc(spark, folder, warehouse=wh)
+    assert sorted((r.key1, int(r.erfmg)) for r in first.collect()) == [("D1", 1), ("D2", 5)]
+    state_dirs = [d for d in os.walk(wh) if d[0].endswith("__bucket=2024")]
+    assert state_dirs, "state is partitioned by document year"
+    for path, _, files in state_dirs:
+        before[path] = {f: os.path.getmtime(os.path.join(path, f)) for f in files}
+    time.sleep(1.1)
+    spark.createDataFrame([row("D3", "2025", 12, "I", erfmg=7)], SCHEMAS["matdoc_raw"]).coalesce(1) \
+        .write.mode("append").parquet(raw_dir)
+    second = cdc_stream_matdoc(spark, folder, warehouse=wh)
+    assert sorted((r.key1, int(r.erfmg)) for r in second.collect()) == [("D1", 1), ("D2", 5), ("D3", 7)]
+    for path, files in before.items():
+        assert {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path)} == files
