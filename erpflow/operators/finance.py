@@ -325,8 +325,9 @@ def aging_trend(
     appears (count 0, NULL mean and amount when nothing is overdue) and the
     change compares consecutive calendar days.
 
-    The per-day aggregate has one row per day of the range, so the final
-    ``lag`` runs on a bounded, tiny input.
+    The dense trend finds the previous day by an equi-join on the date; the
+    sparse trend needs a ``lag`` over the ordered days, which runs on the
+    per-day aggregate: one row per day of the range, a bounded, tiny input.
     """
     days = overdue_invoice_days(invoices, start, end)
     daily = days.groupBy("calendar_date").agg(
@@ -352,15 +353,25 @@ def aging_trend(
             "Average_Outstanding_Age",
             "Total_Outstanding_Amount",
         )
-    w = Window.orderBy("calendar_date")
-    prev = F.lag("Average_Outstanding_Age", 1).over(w)
+        # Every day is present, so the previous day is the calendar day before:
+        # an equi-join on the date, no ordering of the whole series.
+        previous = daily.select(
+            F.date_add("calendar_date", 1).alias("calendar_date"),
+            F.col("Average_Outstanding_Age").alias("Previous_Day_Average_Age"),
+        )
+        prev_col = F.col("Previous_Day_Average_Age")
+        daily = daily.join(bounded_broadcast(previous, max_rows=n_days), "calendar_date", "left")
+    else:
+        # Only days with overdue invoices are present: the previous present day
+        # needs the order of the days (one row per day of the range).
+        prev_col = F.lag("Average_Outstanding_Age", 1).over(Window.orderBy("calendar_date"))
     return daily.select(
         "calendar_date",
         "Number_of_Outstanding_Invoices",
         "Average_Outstanding_Age",
         "Total_Outstanding_Amount",
-        prev.alias("Previous_Day_Average_Age"),
-        (F.col("Average_Outstanding_Age") - prev).alias("Change_In_Average_Age"),
+        prev_col.alias("Previous_Day_Average_Age"),
+        (F.col("Average_Outstanding_Age") - prev_col).alias("Change_In_Average_Age"),
     )
 
 
