@@ -15,6 +15,8 @@ Layout:
 * ``erpflow.plans``     - runnable jobs: read tables from a folder, run the
   operators, write the result tables, return the result.
 * ``erpflow.streaming`` - the incremental jobs as Structured Streaming queries.
+
+``python -m erpflow <module>.<function> <tables_dir>`` runs one job.
 """
 
 __version__ = "0.1.0"
