@@ -168,7 +168,7 @@ class Template:
     controls: tuple[str, ...] = (
         "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "<unk>", "<pad>",
         "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-    )
+    )
 
     def _pattern(self, backslashes: str) -> str:
         ends = "|".join(re.escape(c[0]) + backslashes + "(?=" + re.escape(c[1:]) + ")" for c in self.controls)

@@ -185,7 +185,7 @@ def find_leaks(
                 [dict(zip(("doc_start", "item_start", "length"), t, strict=True)) for t in greedy_tiles(list(d), list(i), seed_words)]
                 for d, i in pairs_of_words
             ]
-        )
+        )
 
     compared = (
         texts.join(broadcast_if_small(pairs), "id")

@@ -172,7 +172,7 @@ def repeated_spans(
     anchor_schema = schema(("at", long), ("first", long), ("last", long), ("anchor", long))
     context_schema = schema(
         ("first", long), ("anchor", long), ("occurrences", long), ("place", long), ("context_id", binary), ("context", binary)
-    )
+    )
     span_schema = "context_id binary, start long, end long"
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,7 +233,7 @@ def repeated_spans(
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     wanted = (
         found.join(repeated, "anchor").groupBy(key).agg(F.collect_set(F.struct("at", "first", "last", "anchor", "n")).alias("anchors"))
-    )
+    )
     cuts = texts.join(wanted, key).select(*key, "content", "anchors").mapInPandas(cut_contexts, context_schema)
     contexts = cuts.groupBy("anchor", "context_id").agg(
         F.first("place").alias("place"),
@@ -257,7 +257,7 @@ def repeated_spans(
         .select(*key, "first", F.explode("found").alias("span"))
         .groupBy(key)
         .agg(F.collect_set(F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("found"))
-    )
+    )
 
     @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", long), T.StructField("end", long)])))
     def merge(column: pd.Series) -> pd.Series:
