@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.llm.common import read_table
 from erpflow.llm.decontaminate import find_leaks
 from erpflow.llm.html_text import extract_main_text
+from erpflow.llm.licenses import find_licenses
 from erpflow.llm.near_duplicates import near_duplicates
 from erpflow.llm.packing import pack_documents
+from erpflow.llm.personal_data import STRICT_KINDS, find_personal_data, train_judge
 from erpflow.llm.quality import BASE_POLICY, DEFAULT_POLICY, passes, quality_ledger
+from erpflow.llm.repeats import remaining_bytes, repeated_spans
+from erpflow.llm.toxicity import score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -54,3 +58,47 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of every document."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def _places(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_personal_data(docs.select("doc_id", "text"), train_judge(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind.name) for kind in STRICT_KINDS],
+        F.sha2(_places("strict_spans"), 256).alias("base_sha256"),
+        _places("personal_spans").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing repeated passages takes from every document and a digest of what it leaves."""
+    found = repeated_spans(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.length("content").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes("content", "spans"), 256).alias("kept_sha256"),
+    )

@@ -109,20 +109,22 @@ def measure(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "t
         lambda w, i: F.coalesce(w["window"] == F.get("__windows", i - 1)["window"], F.lit(False))
         | F.coalesce(w["window"] == F.get("__windows", i + 1)["window"], F.lit(False)),
     )
+    measured = F.struct(
+        F.size("__words").cast("long").alias("n_words"),
+        (F.length("__text") - _count_of(WHITE_SPACE, "__text")).cast("long").alias("word_chars"),
+        _count_of(SYMBOLS, "__text").alias("n_symbols"),
+        _count_of(CAPITALS, "__text").alias("n_capitals"),
+        F.size("__lines").cast("long").alias("n_lines"),
+        (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
+        _covered_words(F.sort_array(F.transform(repeated, lambda w: w["at"]))).alias("n_repeat_words"),
+    )
+    # Spark moves a later filter before a plain projection and would then measure once for
+    # every mention of a column. It cannot move one before a generator.
     return (
         docs.select(id_column, text_or_empty(text_column).alias("__text"))
         .withColumns({"__words": words, "__lines": lines})
         .withColumn("__windows", whole_windows)
-        .select(
-            id_column,
-            F.size("__words").cast("long").alias("n_words"),
-            (F.length("__text") - _count_of(WHITE_SPACE, "__text")).cast("long").alias("word_chars"),
-            _count_of(SYMBOLS, "__text").alias("n_symbols"),
-            _count_of(CAPITALS, "__text").alias("n_capitals"),
-            F.size("__lines").cast("long").alias("n_lines"),
-            (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-            _covered_words(F.sort_array(F.transform(repeated, lambda w: w["at"]))).alias("n_repeat_words"),
-        )
+        .select(id_column, F.inline_outer(F.array(measured)))
     )
 
 
@@ -141,6 +143,13 @@ def passes(policy: Policy, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(policy.mask).cast("long")) == 0
 
 
+def keep_passing(docs: DataFrame, policy: Policy = DEFAULT_POLICY, *, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the policy, with their columns as they are."""
+    rows = docs.select(F.struct("*").alias("__row"), F.col(text_column).alias("__text_in"))
+    ledger = quality_ledger(rows, id_column="__row", text_column="__text_in")
+    return ledger.filter(passes(policy)).select("__row.*")
+
+
 def ablations(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each rule of a policy does: ``version, rule, n_failing, n_only_this``.
 
