@@ -5,50 +5,68 @@ progress in a checkpoint folder on the warehouse's shared storage, so a
 restarted run resumes where the last one stopped: files already processed are
 not read again and none is skipped.
 
-Their result lives in a partitioned Parquet table (column ``__bucket``). A
-micro-batch rewrites only the partitions its rows touch, with dynamic
-partition overwrite. The material-document state is partitioned by document
-year (key part ``key2``): changes concentrate on recent documents, so a batch
-rewrites a year or two, not the whole state. The change counts are split into
-hash buckets of the object. Every batch is idempotent, so a retried or
-repeated batch leaves the same table:
-
-* :func:`changes_per_object_stream` keeps running counts in Spark's state
-  store and, per batch, overwrites the touched buckets with the updated
-  counts merged into the stored ones;
-* :func:`cdc_stream_matdoc` merges each batch of the change log into the
-  material-document state. The batch's mark (newest stored stamp) is taken
-  from per-bucket marks and recorded under the batch id before anything is
-  written, and re-applying the same winning changes is a no-op, so a batch
-  that failed half-way gives the same state when it runs again.
-
-Each rewritten bucket carries one placeholder row (``__placeholder``), so a
-bucket emptied by deletes is still replaced (dynamic overwrite only replaces
-buckets that receive rows); readers drop placeholders.
+Their result is a :class:`BatchLog`: every micro-batch writes the rows of the keys that it
+changed, and nothing else, to a folder of its own. Publishing one small file then
+makes the batch count. A run that stops anywhere before that leaves the old result, and
+Spark runs the batch again; one that stops after it finds the batch published.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erpflow.operators import audit, cdc
 from erpflow.sources.tables import MATDOC_KEYS, Tables, stream_table
-from erpflow.sources.warehouse import Warehouse, checkpoint_dir, path_exists, read_text, write_text
-
-# Hash buckets of the change-count table: the unit a micro-batch rewrites.
-COUNT_BUCKETS = 16
-
-# Key part of the material documents that holds the document year.
-MATDOC_YEAR_KEY = "key2"
-
-BUCKET = "__bucket"
-PLACEHOLDER = "__placeholder"
+from erpflow.sources.warehouse import Warehouse, list_names, publish_text, read_text
+
+BATCH = "__batch"
+GONE = "__gone"
+
+# Batches after which the changed rows of all batches so far are written together.
+MERGE_EVERY = 50
+
+
+class BatchLog:
+    """The rows of the keys that each micro-batch changed; the last batch of a key holds its current rows."""
+
+    def __init__(self, spark: SparkSession, home: str, keys: Sequence[str], schema: T.StructType):
+        self.spark, self.home, self.keys = spark, home, list(keys)
+        extra = [T.StructField(GONE, T.BooleanType()), T.StructField(BATCH, T.LongType())]
+        self.schema = T.StructType([*schema.fields, *extra])
+
+    def has(self, batch_id: int) -> bool:
+        return f"{batch_id:012d}" in list_names(self.spark, f"{self.home}/published")
+
+    def current(self) -> DataFrame:
+        """The current rows of all changed keys; one row marked as gone stands for a key without rows."""
+        folders: list[str] = []
+        for name in reversed(list_names(self.spark, f"{self.home}/published")):
+            kind, folder = read_text(self.spark, f"{self.home}/published/{name}").split(" ")
+            folders.append(f"{self.home}/rows/{folder}")
+            if kind == "all":
+                break
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        last = rows.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(last, [*self.keys, BATCH], "left_semi")
+
+    def publish(self, batch_id: int, rows: DataFrame) -> None:
+        """Write a batch's rows (with the mark for gone keys) and make them count."""
+        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        kind = "some"
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            kind, earlier = "all", self.current().join(rows.select(*self.keys).distinct(), self.keys, "left_anti")
+            rows = rows.unionByName(earlier)
+        folder = uuid.uuid4().hex
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.home}/rows/{folder}")
+        publish_text(self.spark, f"{self.home}/published/{batch_id:012d}", f"{kind} {folder}")
 
 
 def _stream_home(warehouse: Warehouse, job: str, tables_dir: str) -> str:
@@ -57,99 +75,28 @@ def _stream_home(warehouse: Warehouse, job: str, tables_dir: str) -> str:
     return warehouse.path(f"streams/{job}/{source_id}")
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string")
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _overwrite_buckets(rows: DataFrame, touched: list[str], path: str, columns: Sequence[str]) -> None:
-    """Replace the touched buckets of the table at ``path`` with ``rows`` (which carry ``__bucket``).
-
-    Every touched bucket also gets one placeholder row, so that a bucket left
-    without rows is still replaced (dynamic overwrite only replaces buckets
-    that receive rows); readers drop placeholders. Buckets are replaced when
-    the write job commits, so a failed write leaves the old buckets in place.
-    """
-    spark = rows.sparkSession
-    out = rows.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
-    if touched:
-        fill = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} string").select(
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
-            BUCKET,
-            F.lit(True).alias(PLACEHOLDER),
-        )
-        out = out.unionByName(fill)
-    # Rebalance by bucket: a bucket is written by few tasks (adaptive execution
-    # splits a large one), not by every task that holds some of its rows.
-    (
-        out.select(*columns, PLACEHOLDER, BUCKET)
-        .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def _state_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        list(schema.fields)
-        + [T.StructField(PLACEHOLDER, T.BooleanType(), True), T.StructField(BUCKET, T.StringType(), True)]
-    )
-
-
-def _read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The live rows of a bucketed state table (placeholders dropped), with their bucket."""
-    return (
-        spark.read.schema(_state_schema(schema))
-        .parquet(path)
-        .filter(F.col(PLACEHOLDER).isNull())
-        .select(*schema.fieldNames(), BUCKET)
-    )
-
-
 def changes_per_object_stream(
     spark: SparkSession,
     tables_dir: str,
     warehouse: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = COUNT_BUCKETS,
 ) -> DataFrame:
     """Running count of real value changes per object over change-document items read as a stream.
 
     Runs until all available files are consumed (``availableNow``), then
     returns the result table: one row per object with at least one change.
-    The aggregation runs in update mode: each batch hands over only the
-    objects whose count changed, and only their buckets are rewritten.
+    The aggregation runs in update mode: each batch hands over the new totals of
+    the objects whose count changed.
     """
-    wh = Warehouse(spark, warehouse)
-    home = _stream_home(wh, "changes_per_object", tables_dir)
-    result_path = f"{home}/result"
-    columns = ["object_value", "changes"]
-    schema = T.StructType(
-        [T.StructField("object_value", T.StringType(), True), T.StructField("changes", T.LongType(), True)]
-    )
+    home = _stream_home(Warehouse(spark, warehouse), "changes_per_object", tables_dir)
+    schema = T.StructType([T.StructField("object_value", T.StringType()), T.StructField("changes", T.LongType())])
+    log = BatchLog(spark, home, ["object_value"], schema)
     items = stream_table(spark, tables_dir, "change_doc_items", max_files_per_trigger)
     counts = items.filter(audit.value_changed()).groupBy("object_value").agg(F.count(F.lit(1)).alias("changes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        updated = _cut(batch.withColumn(BUCKET, key_bucket(["object_value"], buckets)))
-        touched = [r[0] for r in updated.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, result_path):
-            stored = _read_state(spark, result_path, schema).filter(F.col(BUCKET).isin(touched))
-            kept = stored.join(updated.select("object_value"), "object_value", "left_anti")
-            merged = _cut(kept.unionByName(updated.select(*columns, BUCKET)))
-        else:
-            merged = updated
-        # Update mode hands over the new totals of changed objects, so the same
-        # batch applied twice writes the same buckets.
-        _overwrite_buckets(merged, touched, result_path, columns)
+        # Totals are the same when a batch runs again, and Spark wants every batch to be read.
+        log.publish(batch_id, batch.withColumn(GONE, F.lit(False)))
 
     query = (
         counts.writeStream.outputMode("update")
@@ -159,80 +106,38 @@ def changes_per_object_stream(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, result_path):
-        return spark.createDataFrame([], schema)
-    return _read_state(spark, result_path, schema).select(*columns)
-
-
-def _batch_mark(spark: SparkSession, home: str, batch_id: int, state_marks: DataFrame) -> dt.datetime:
-    """The mark of a batch: recorded the first time the batch runs, reused when it runs again."""
-    path = f"{home}/marks/batch-{batch_id}.txt"
-    if path_exists(spark, path):
-        text = read_text(spark, path)
-    else:
-        micros = state_marks.agg(F.max("mark_micros")).first()[0]
-        text = "" if micros is None else str(int(micros))
-        write_text(spark, path, text)
-    if not text:
-        return cdc.EMPTY_TARGET_MARK
-    seconds, rest = divmod(int(text), 1_000_000)
-    return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc).replace(microsecond=rest)
+    return log.current().select(*schema.fieldNames())
 
 
 def cdc_stream_matdoc(
-    spark: SparkSession,
-    tables_dir: str,
-    warehouse: str | None = None,
-    max_files_per_trigger: int | None = None,
-    partition_key: str = MATDOC_YEAR_KEY,
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge the material-document change log into the current state continuously.
 
-    The state starts as a copy of the material documents partitioned by
-    ``partition_key`` (a key part, the document year by default). Each
-    micro-batch runs the refresh (mark, winner per key, apply) and rewrites
-    only the partitions of the keys it changes; per-partition newest stamps
-    are kept beside the state, so the mark never needs a scan of the whole
-    state. Runs until the available files are consumed and returns the newest
-    state.
+    The state is the material documents as extracted, except for the keys that the log of
+    batches holds. Each micro-batch runs the refresh (mark, winner per key, apply) on the
+    current rows of the keys in it and writes those keys only. Runs until the available
+    files are consumed and returns the newest state.
     """
-    wh = Warehouse(spark, warehouse)
-    home = _stream_home(wh, "matdoc", tables_dir)
-    state_path, marks_path = f"{home}/state", f"{home}/bucket_marks"
+    home = _stream_home(Warehouse(spark, warehouse), "matdoc", tables_dir)
     initial = Tables(spark, tables_dir).matdoc
-    columns = initial.columns
-    state_schema = initial.schema
-    marks_schema = T.StructType([T.StructField("mark_micros", T.LongType(), True)])
-    bucket = F.col(partition_key).cast("string")
-
-    def bucket_marks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(BUCKET).agg(F.unix_micros(F.max("recordstamp")).alias("mark_micros"))
-
-    if not path_exists(spark, f"{state_path}/_SUCCESS"):
-        seeded = initial.withColumn(BUCKET, bucket)
-        seeded.hint("rebalance", BUCKET).withColumn(PLACEHOLDER, F.lit(None).cast("boolean")).select(
-            *columns, PLACEHOLDER, BUCKET
-        ).write.mode("overwrite").partitionBy(BUCKET).parquet(state_path)
-        stored = _read_state(spark, state_path, state_schema)
-        _overwrite_buckets(bucket_marks(stored), [], marks_path, ["mark_micros"])
+    log = BatchLog(spark, home, MATDOC_KEYS, initial.schema)
+
+    def state() -> DataFrame:
+        changed = log.current()
+        untouched = initial.join(changed.select(*MATDOC_KEYS).distinct(), MATDOC_KEYS, "left_anti")
+        return untouched.unionByName(changed.filter(~F.col(GONE)).select(*initial.columns))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, marks_path):
-            marks = _read_state(spark, marks_path, marks_schema)
-        else:
-            marks = spark.createDataFrame([], marks_schema)
-        mark = _batch_mark(spark, home, batch_id, marks)
-        changes = cdc.new_changes(batch.drop(BUCKET), mark, MATDOC_KEYS)
-        winners = _cut(cdc.latest_changes(changes, MATDOC_KEYS).withColumn(BUCKET, bucket))
-        touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
-        if not touched:
+        if log.has(batch_id):
             return
-        state = _read_state(spark, state_path, state_schema).filter(F.col(BUCKET).isin(touched))
-        merged = cdc.apply_changes(state.drop(BUCKET), winners.drop(BUCKET), MATDOC_KEYS).withColumn(BUCKET, bucket)
-        _overwrite_buckets(merged, touched, state_path, columns)
-        # Marks come from the buckets just written, not from re-running the merge.
-        written = _read_state(spark, state_path, state_schema).filter(F.col(BUCKET).isin(touched))
-        _overwrite_buckets(bucket_marks(written), touched, marks_path, ["mark_micros"])
+        current = state()
+        changes = cdc.new_changes(batch, cdc.change_mark(current), MATDOC_KEYS)
+        touched = changes.select(*MATDOC_KEYS).distinct()
+        rows = cdc.merge_changes(current.join(touched, MATDOC_KEYS, "left_semi"), changes, MATDOC_KEYS, mark=cdc.EMPTY_TARGET_MARK)
+        rows = rows.withColumn(GONE, F.lit(False))
+        gone = touched.join(rows, MATDOC_KEYS, "left_anti").withColumn(GONE, F.lit(True))
+        log.publish(batch_id, rows.unionByName(gone, allowMissingColumns=True))
 
     query = (
         stream_table(spark, tables_dir, "matdoc_raw", max_files_per_trigger)
@@ -242,4 +147,4 @@ def cdc_stream_matdoc(
         .start()
     )
     query.awaitTermination()
-    return _read_state(spark, state_path, state_schema).select(*columns)
+    return state()

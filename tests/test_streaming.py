@@ -7,11 +7,14 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import types as T
 
 from erpflow.operators import audit
 from erpflow.plans import changes
+from erpflow.sources import warehouse
 from erpflow.sources.tables import Tables
-from erpflow.streaming import cdc_stream_matdoc, changes_per_object_stream
+from erpflow.streaming import cdc_stream_matdoc, changes_per_object_stream, jobs
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -79,44 +82,40 @@ def test_matdoc_stream_over_batches_equals_merging_file_by_file(spark, warehouse
     state = Tables(spark, folder).matdoc
     for rows in files:
         state = cdc.merge_changes(state, spark.createDataFrame(rows, SCHEMAS["matdoc_raw"]), MATDOC_KEYS).checkpoint()
-    # one file per micro-batch; partitions by document number, so that deletes empty partitions
+    # one file per micro-batch
     streamed = cdc_stream_matdoc(spark, folder, warehouse=os.path.join(warehouse_dir, "stream-cdc-batches"),
-                                 max_files_per_trigger=1, partition_key="key1")
+                                 max_files_per_trigger=1)
     assert_same_rows(spark_rows(streamed), spark_rows(state))
     assert sorted((r.key1, int(r.erfmg)) for r in streamed.collect()) == [("K1", 7), ("K5", 9)]
 
 
-def test_matdoc_stream_rewrites_only_touched_years(spark, warehouse_dir):
-    # Hand-built rows, made up for the test: documents of two years, then a change to one year only.
-    import datetime as dt
-    from decimal import Decimal
-
-    from erpflow.sources.tables import SCHEMAS
-
-    def row(key1, year, hour, flag=None, with_flag=True, erfmg=1):
-        base = ("100", key1, year, "0001", "0", "00", "000", "M1", "1000", "", "", year, dt.date(int(year), 1, 1),
-                "101", "S", Decimal(erfmg), "EA", Decimal("1.00"), "USD", "1000", "", "", "",
-                dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc))
-        return base + ((flag,) if with_flag else ())
-
-    folder = tempfile.mkdtemp(prefix="stream-years-", dir=warehouse_dir)
-    spark.createDataFrame([row("D1", "2024", 10, with_flag=False), row("D2", "2025", 10, with_flag=False)],
-                          SCHEMAS["matdoc"]).coalesce(1).write.parquet(os.path.join(folder, "matdoc.parquet"))
-    raw_dir = os.path.join(folder, "matdoc_raw.parquet")
-    spark.createDataFrame([row("D2", "2025", 11, "U", erfmg=5)], SCHEMAS["matdoc_raw"]).coalesce(1) \
-        .write.parquet(raw_dir)
-    wh = os.path.join(warehouse_dir, "stream-years")
-    before = {}
-    first = cdc_stream_matdoc(spark, folder, warehouse=wh)
-    assert sorted((r.key1, int(r.erfmg)) for r in first.collect()) == [("D1", 1), ("D2", 5)]
-    state_dirs = [d for d in os.walk(wh) if d[0].endswith("__bucket=2024")]
-    assert state_dirs, "state is partitioned by document year"
-    for path, _, files in state_dirs:
-        before[path] = {f: os.path.getmtime(os.path.join(path, f)) for f in files}
-    time.sleep(1.1)
-    spark.createDataFrame([row("D3", "2025", 12, "I", erfmg=7)], SCHEMAS["matdoc_raw"]).coalesce(1) \
-        .write.mode("append").parquet(raw_dir)
-    second = cdc_stream_matdoc(spark, folder, warehouse=wh)
-    assert sorted((r.key1, int(r.erfmg)) for r in second.collect()) == [("D1", 1), ("D2", 5), ("D3", 7)]
-    for path, files in before.items():
-        assert {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path)} == files
+def test_streams_give_the_batch_result_after_a_stop_at_any_write(spark, warehouse_dir, monkeypatch):
+    src = tables_dir("sf0.001")
+    wh = os.path.join(warehouse_dir, "stream-stops")
+    tables = Tables(spark, src)
+    merged = changes.cdc_merge_matdoc(spark, src, warehouse=os.path.join(warehouse_dir, "stream-stops-batch"))
+    for job, expected in ((cdc_stream_matdoc, merged), (changes_per_object_stream, audit.changes_per_object(tables.change_doc_items))):
+        for before_publishing in (True, False):
+            home = os.path.join(wh, f"{job.__name__}-{before_publishing}")
+
+            def stop(spark_, path, text, before=before_publishing):
+                if not before:
+                    warehouse.publish_text(spark_, path, text)
+                raise RuntimeError("stopped by the test")
+
+            monkeypatch.setattr(jobs, "publish_text", stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                job(spark, src, warehouse=home)
+            monkeypatch.undo()
+            assert_same_rows(spark_rows(job(spark, src, warehouse=home)), spark_rows(expected))
+
+
+def test_batch_log_keeps_the_last_rows_of_a_key(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 3)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = jobs.BatchLog(spark, os.path.join(warehouse_dir, "batch-log"), ["k"], schema)
+    assert log.current().count() == 0
+    for batch_id, rows in enumerate([[("a", 1, False), ("b", 1, False)], [("a", 2, False)], [("b", None, True)], [("c", 4, False)]]):
+        log.publish(batch_id, spark.createDataFrame(rows, "k string, v long, __gone boolean"))
+    assert log.has(3) and not log.has(4)
+    assert sorted((r.k, r.v, r["__gone"]) for r in log.current().collect()) == [("a", 2, False), ("b", None, True), ("c", 4, False)]
