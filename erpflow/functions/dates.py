@@ -7,15 +7,21 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Month abbreviations as reports write them, whatever the locale.
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+
 
 def to_date_value(value: str | dt.date | None) -> dt.date:
-    """Turn an ISO date string or date into a ``datetime.date`` (today when None)."""
+    """Turn a date or a text such as ``2025-04-13`` or ``13-Apr-25`` into a ``datetime.date`` (today when None)."""
     if value is None:
         return dt.date.today()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
+    parts = str(value).split("-")
+    if len(parts) == 3 and parts[1].title() in MONTHS:
+        return dt.date(2000 + int(parts[2]), MONTHS.index(parts[1].title()) + 1, int(parts[0]))
     return dt.date.fromisoformat(str(value))
 
 

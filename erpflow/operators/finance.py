@@ -404,3 +404,46 @@ def aging_buckets(invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
             F.sum("amount").alias("overdue_amount"),
         )
     )
+
+
+def overdue_movement(invoices: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Per company, how overdue receivables changed between two days.
+
+    ``opening_amount`` and ``closing_amount`` are what is overdue on ``start`` and ``end``;
+    ``newly_overdue_amount`` is overdue at the end only and ``settled_amount`` at the
+    start only, so opening + newly overdue - settled = closing. The ages are mean days past due,
+    NULL if nothing is overdue then. Exact repeats of a row count once.
+    """
+    days = {"opening": to_date_value(start), "closing": to_date_value(end)}
+
+    def overdue(day: dt.date) -> Column:
+        open_then = F.col("clearing_document").isNull() | (F.col("clearing_date") >= F.lit(day))
+        return F.coalesce(
+            (F.col("posting_date") <= F.lit(day)) & (F.col("net_due_date") < F.lit(day)) & open_then, F.lit(False)
+        )
+
+    rows = invoices.distinct().select(
+        "companycode",
+        "net_due_date",
+        F.coalesce("amount", F.lit(0)).alias("amount"),
+        *[overdue(day).alias(name) for name, day in days.items()],
+    )
+
+    def total(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("amount")).otherwise(0)).cast("decimal(28,2)").alias(name)
+
+    opening, closing = F.col("opening"), F.col("closing")
+    return (
+        rows.filter(opening | closing)
+        .groupBy("companycode")
+        .agg(
+            total(opening, "opening_amount"),
+            total(closing & ~opening, "newly_overdue_amount"),
+            total(opening & ~closing, "settled_amount"),
+            total(closing, "closing_amount"),
+            *[
+                F.avg(F.when(F.col(name), F.datediff(F.lit(day), "net_due_date"))).alias(f"{name}_age")
+                for name, day in days.items()
+            ],
+        )
+    )

@@ -132,10 +132,17 @@ def unpriced_movements(
     Per material, plant, fiscal year, period and reason: the number of
     movements and their net quantity. Reason 'no ledger row' means no ledger
     row has the movement's material, plant, year and period (valued 0);
-    'no price unit' means a matching ledger row has a positive price but a
+    'no price unit' means that every matching ledger row has a positive price but a
     zero or missing price unit (valued NULL). Same movement filter as
-    :func:`priced_movements`; one left join and one aggregation.
+    :func:`priced_movements`. The ledger is first reduced to one row per key, one that
+    gives a price if there is any, so each movement counts once.
     """
+    has_price = (F.col("movingaverageprice") > 0) | (F.col("standardcost_stprs") > 0)
+    usable = ~F.coalesce(has_price, F.lit(False)) | (F.coalesce("priceunit_peinh", F.lit(0)) != 0)
+    key = ["materialnumber_matnr", "valuationarea_bwkey", "fiscalyear", "__period"]
+    best = F.max(F.struct(usable.alias("usable"), "postingperiod", "movingaverageprice", "standardcost_stprs", "priceunit_peinh"))
+    ledger = ledger.withColumn("__period", F.col("postingperiod").try_cast("int"))
+    ledger = ledger.groupBy(*key).agg(best.alias("best")).select(*key[:3], "best.*")
     priced = priced_movements(matdoc, ledger, as_of, weeks, types, keep_ledger_flag=True)
     reason = F.when(F.col("__has_ledger").isNull(), F.lit("no ledger row")).when(
         F.col("unit_price").isNull(), F.lit("no price unit")
@@ -652,6 +659,25 @@ def reset_delivery_flag(items: DataFrame, overdue: DataFrame, limit: int = 100)
     return update_where_in(items, "ebeln", overdue.select("DocumentNumber"), {"elikz": ""}, limit=limit)
 
 
+def overdue_by_supplier(headers: DataFrame, items: DataFrame, schedule: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Overdue schedule lines per supplier and plant: ``lifnr, werks, overdue_lines, overdue_quantity``.
+
+    A line is overdue if it was due before ``as_of`` and its item is neither delivered in
+    full nor deleted; an item whose delivery flag is NULL is left out. Exact repeats of
+    a row count once. Orders without a header count under a NULL supplier.
+    """
+    due = schedule.distinct().filter(F.col("eindt") < F.lit(to_date_value(as_of))).select("ebeln", "ebelp", "menge")
+    live = items.distinct().filter((F.col("elikz") != "X") & (F.coalesce("loekz", F.lit("")) == ""))
+    suppliers = headers.groupBy("ebeln").agg(F.first("lifnr").alias("lifnr"))
+    return (
+        live.select("ebeln", "ebelp", "werks")
+        .join(due, ["ebeln", "ebelp"])
+        .join(suppliers, "ebeln", "left")
+        .groupBy("lifnr", "werks")
+        .agg(F.count("*").alias("overdue_lines"), F.sum("menge").cast("decimal(28,3)").alias("overdue_quantity"))
+    )
+
+
 def late_shipments(
     delivery_items: DataFrame,
     deliveries: DataFrame,

@@ -329,6 +329,28 @@ RELATIONSHIP_TYPES = [
 ]
 
 
+def flow_objects(transformations: DataFrame) -> DataFrame:
+    """The sources and targets of active transformations, once each: ``Object_ID, Object_Type, Object_Description``."""
+    act = active(transformations)
+    ends = act.select(F.col("sourcename").alias("Object_ID"), F.col("sourcetype").alias("Object_Type")).unionByName(
+        act.select(F.col("targetname").alias("Object_ID"), F.col("targettype").alias("Object_Type"))
+    )
+    named = ends.filter(F.col("Object_ID").isNotNull()).groupBy("Object_ID").agg(F.min("Object_Type").alias("Object_Type"))
+    return named.withColumn("Object_Description", F.concat_ws(" ", "Object_Type", "Object_ID"))
+
+
+def relationship_kinds(transformations: DataFrame) -> DataFrame:
+    """One kind of relationship per pair of object types that active transformations connect, with its count."""
+    kinds = active(transformations).groupBy("sourcetype", "targettype").agg(F.count("*").alias("Relationships"))
+    source, target = F.coalesce("sourcetype", F.lit("?")), F.coalesce("targettype", F.lit("?"))
+    return kinds.select(
+        F.concat_ws("-", source, target).alias("Relationship_ID"),
+        F.concat(F.lit("Transformation maps "), source, F.lit(" into "), target).alias("Relationship_Description"),
+        F.lit("data-flow").alias("Relation_Type"),
+        "Relationships",
+    )
+
+
 def object_graph(
     transformations: DataFrame, transfers: DataFrame, packages: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ def result_sql_names() -> list[str]:
 
 
 def context(spark: SparkSession, tables_dir: str, warehouse: str | None) -> tuple[Tables, Warehouse]:
+    """The tables of a folder, and the named warehouse or else one for this run alone."""
+    if warehouse is None:
+        warehouse = Warehouse(spark).path(f"runs/{uuid.uuid4().hex}")
     return Tables(spark, tables_dir), Warehouse(spark, warehouse)
 
 

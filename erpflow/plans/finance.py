@@ -85,3 +85,10 @@ def invoice_aging_trend_dense(
 def invoice_aging_buckets(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
     """Overdue receivables per company in 1-30, 31-60, 61-90 and 91+ day buckets on one day."""
     return fin.aging_buckets(Tables(spark, tables_dir).ar_invoices, as_of)
+
+
+def overdue_receivables_movement(
+    spark: SparkSession, tables_dir: str, start: dt.date | str = "13-Apr-25", end: dt.date | str = "03-May-25"
+) -> DataFrame:
+    """Newly overdue and settled receivables per company between two days, with the mean age before and after."""
+    return fin.overdue_movement(Tables(spark, tables_dir).ar_invoices, start, end)

@@ -1,8 +1,9 @@
 """Scheduled inventory jobs: read the extracts, build the reporting tables, return the result.
 
-Every job takes the Spark session and the folder holding the extract tables;
-result tables go to the warehouse (``warehouse`` argument, else a folder under
-the session's ``spark.sql.warehouse.dir``).
+Every job takes the Spark session and the folder holding the extract tables.
+Jobs that build tables write them to the warehouse named by ``warehouse``, or else to
+a new one for the run under the session's ``spark.sql.warehouse.dir``. Reports on a built
+table read it from the named warehouse, and compute its rows without writing if there is none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ WEEKLY_TABLE = "reporting/weekly_consumption"
 ABC_XYZ_TABLE = "reporting/abc_xyz"
 SAFETY_OBSOLETE_TABLE = "reporting/safety_obsolete_stock"
 OVERDUE_PO_TABLE = "reporting/overdue_purchase_orders"
+LATE_SHIPMENTS_TABLE = "reporting/late_shipments"
 PO_ITEMS_TABLE = "erp/po_items"
 
 WEEKLY_DOUBLE_COLUMNS = ["final_net_consumption_quantity", "final_consumption_value"]
@@ -81,12 +83,26 @@ def unpriced_movements(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     return inv.unpriced_movements(t.matdoc, t.material_ledger, as_of)
 
 
+def safety_obsolete_rows(tables: Tables, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """The rows of the safety and obsolete stock table, computed but not written."""
+    position = inv.stock_position(tables.stock_weekly)
+    obsolete = inv.obsolete_stock(tables.stock_monthly, as_of)
+    return inv.safety_obsolete_stock(position, obsolete)
+
+
 def build_safety_obsolete_stock(
     tables: Tables, warehouse: Warehouse, as_of: dt.date | str = REPORT_DAY
 ) -> DataFrame:
-    position = inv.stock_position(tables.stock_weekly)
-    obsolete = inv.obsolete_stock(tables.stock_monthly, as_of)
-    return warehouse.write(inv.safety_obsolete_stock(position, obsolete), SAFETY_OBSOLETE_TABLE)
+    return warehouse.write(safety_obsolete_rows(tables, as_of), SAFETY_OBSOLETE_TABLE)
+
+
+def read_safety_obsolete_stock(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str, warehouse: str | None
+) -> DataFrame:
+    """The stored table if the named warehouse has one, else its rows computed from the extracts."""
+    if warehouse is not None and (stored := Warehouse(spark, warehouse)).exists(SAFETY_OBSOLETE_TABLE):
+        return stored.read(SAFETY_OBSOLETE_TABLE)
+    return safety_obsolete_rows(Tables(spark, tables_dir), as_of)
 
 
 def safety_obsolete_stock_build(
@@ -101,24 +117,21 @@ def obsolete_materials(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY, warehouse: str | None = None
 ) -> DataFrame:
     """Distinct materials carrying an obsolete-stock marker in the safety and obsolete stock table."""
-    tables, wh = context(spark, tables_dir, warehouse)
-    return inv.obsolete_materials(build_safety_obsolete_stock(tables, wh, as_of))
+    return inv.obsolete_materials(read_safety_obsolete_stock(spark, tables_dir, as_of, warehouse))
 
 
 def critical_shortages(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY, warehouse: str | None = None
 ) -> DataFrame:
     """Latest critical-shortage row per material, including materials that recovered since."""
-    tables, wh = context(spark, tables_dir, warehouse)
-    return inv.critical_shortages(build_safety_obsolete_stock(tables, wh, as_of))
+    return inv.critical_shortages(read_safety_obsolete_stock(spark, tables_dir, as_of, warehouse))
 
 
 def critical_shortages_current(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY, warehouse: str | None = None
 ) -> DataFrame:
     """Materials short of safety stock in their latest week; recovered materials are left out."""
-    tables, wh = context(spark, tables_dir, warehouse)
-    return inv.critical_shortages_current(build_safety_obsolete_stock(tables, wh, as_of))
+    return inv.critical_shortages_current(read_safety_obsolete_stock(spark, tables_dir, as_of, warehouse))
 
 
 def blocked_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +190,12 @@ def overdue_po_build_strict(
     return build_overdue_purchase_orders(tables, wh, as_of, null_deletion_is_live=False)
 
 
+def overdue_po_by_supplier(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Overdue purchase order lines and their quantity per supplier and plant, for expediting."""
+    t = Tables(spark, tables_dir)
+    return inv.overdue_by_supplier(t.po_headers, t.po_items, t.po_schedule, as_of)
+
+
 def overdue_po_flag_reset(
     spark: SparkSession,
     tables_dir: str,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erpflow.plans.common import FOCUS_MATERIAL, context
+from erpflow.plans.inventory import LATE_SHIPMENTS_TABLE, OVERDUE_PO_TABLE, SAFETY_OBSOLETE_TABLE
 from erpflow.sources import upkeep
 from erpflow.sources.tables import Tables
 from erpflow.sources.warehouse import Warehouse
@@ -20,6 +22,14 @@ MATERIAL_TABLES = {
     "material_texts": "materialnumber_matnr",
 }
 
+# Built reporting tables with their material column, and the materials last purged from them.
+REPORTING_TABLES = {
+    LATE_SHIPMENTS_TABLE: "material_number",
+    SAFETY_OBSOLETE_TABLE: "MaterialNumber",
+    OVERDUE_PO_TABLE: "materialnumber",
+}
+PURGED_MATERIALS = ("000000000000000004", FOCUS_MATERIAL)
+
 # Column descriptions of the checked transformation table.
 TRANSFORMATION_DESCRIPTIONS = {
     "tranid": "Unique identifier of the transformation.",
@@ -54,6 +64,13 @@ def purge_material(
     return upkeep.purge_value(purged, _material_tables(tables), material)
 
 
+def purge_reporting_tables(warehouse: Warehouse, materials: Sequence[str]) -> DataFrame:
+    """Rewrite the built reporting tables without the materials' rows; report removed and remaining rows."""
+    built = {name: (warehouse.read(name), column) for name, column in REPORTING_TABLES.items()}
+    report = upkeep.purge_value(warehouse, built, materials)
+    return report.withColumn("table_name", F.element_at(F.split("table_name", "/"), -1))
+
+
 def append_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Copy monthly stock into a new table, then append every monthly stock row to it by position."""
     tables, wh = context(spark, tables_dir, warehouse)

@@ -85,6 +85,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("quantitymonthlycumulative", QTY),
         ("totalconsumptionquantity", QTY),
     ),
+    "po_headers": _schema(
+        ("ebeln", S),
+        ("lifnr", S),
+        ("bsart", S),
+        ("bukrs", S),
+        ("waers", S),
+        ("bedat", D),
+    ),
     "po_items": _schema(
         ("ebeln", S),
         ("ebelp", S),
