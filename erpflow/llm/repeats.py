@@ -26,18 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erpflow.llm.common import text_or_empty
+from erpflow.llm.common import cut, text_or_empty
 from erpflow.llm.suffixes import HashedBytes
 
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 64
 
 # Windows whose anchors a task looks for at once, the bytes of cut-outs that it sorts at once, and the
-# different cut-outs of one anchor above which its windows are compared by a shuffle instead.
+# places of one anchor above which its windows are compared by a shuffle instead.
 WINDOWS_AT_ONCE = 1 << 20
 SORTED_BYTES = 2 << 20
 SORTED_CONTEXTS = 20_000
 
+# The bytes of cut-outs in a batch, and the cut-outs that a task remembers having sent.
+CUT_BYTES = 8 << 20
+REMEMBERED_CONTEXTS = 200_000
+
 _POSITION = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -170,55 +174,79 @@ def repeated_spans(
 
     long, binary = T.LongType(), T.BinaryType()
     anchor_schema = schema(("at", long), ("first", long), ("last", long), ("anchor", long))
-    context_schema = schema(
-        ("first", long), ("anchor", long), ("occurrences", long), ("place", long), ("context_id", binary), ("context", binary)
-    )
-    span_schema = "context_id binary, start long, end long"
+    context_schema = schema(("first", long), ("anchor", long), ("place", long), ("context_id", binary), ("context", binary))
+    span_schema = schema(("start", long), ("end", long))
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc, version, content in batch[[*key, "content"]].itertuples(index=False, name=None):
-                for at, first, last, value in anchors(content, length, anchor_bytes):
-                    columns = {"id": doc, "version": version, "at": at, "first": first, "last": last, "anchor": value}
-                    found.append(pd.DataFrame(columns))
+            owners, found = [], []
+            for row, content in enumerate(batch["content"]):
+                for columns in anchors(content, length, anchor_bytes):
+                    owners.append(np.full(len(columns[0]), row))
+                    found.append(columns)
             if found:
-                yield pd.concat(found)
+                rows = batch[key].iloc[np.concatenate(owners)].reset_index(drop=True)
+                for name, parts in zip(("at", "first", "last", "anchor"), zip(*found, strict=True), strict=True):
+                    rows[name] = np.concatenate(parts)
+                yield rows
 
     def cut_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
+        sent: set[bytes] = set()
+        size = 0
         for batch in batches:
-            rows = []
             for doc, version, content, wanted in batch[[*key, "content", "anchors"]].itertuples(index=False, name=None):
                 for a in wanted:
                     context = content[a["first"] : a["last"] + length]
                     place = a["at"] - a["first"]
                     context_id = hashlib.blake2b(context, digest_size=16, salt=place.to_bytes(8, "little")).digest()
-                    rows.append((doc, version, a["first"], a["anchor"], a["n"], place, context_id, context))
-            yield pd.DataFrame(rows, columns=context_schema.names)
+                    # A task sends the bytes of equal cut-outs once.
+                    new = context_id not in sent
+                    if new:
+                        sent.add(context_id)
+                        size += len(context)
+                    rows.append((doc, version, a["first"], a["anchor"], place, context_id, context if new else None))
+                if size >= CUT_BYTES:
+                    yield pd.DataFrame(rows, columns=context_schema.names)
+                    rows, size = [], 0
+                    if len(sent) > REMEMBERED_CONTEXTS:
+                        sent.clear()
+        yield pd.DataFrame(rows, columns=context_schema.names)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """The repeated spans of documents, from all cut-outs of some anchors."""
+        code = pd.factorize(rows["context_id"])[0]
+        rows = rows.assign(code=code)
+        copies = np.bincount(code)
+        distinct = rows[rows["context"].notna()].drop_duplicates("code").sort_values(["anchor", "code"])
+        spans = [(c, 0, len(t)) for c, t in zip(distinct["code"], distinct["context"], strict=True) if copies[c] > 1]
+        several = distinct[distinct.duplicated("anchor", keep=False)]
+        if len(several):
+            codes, groups = several["code"].to_numpy(), pd.factorize(several["anchor"])[0]
+            by_code: dict[int, list[tuple[int, int]]] = {}
+            for i, start, end in set(_repeated_in(several["context"].tolist(), several["place"].to_numpy(), groups, length)):
+                if copies[codes[i]] == 1:
+                    by_code.setdefault(codes[i], []).append((start, end))
+            spans += [(c, start, end) for c, found in by_code.items() for start, end in merged_spans(found)]
+        joined = rows[[*key, "first", "code"]].merge(pd.DataFrame(spans, columns=["code", "start", "end"]), on="code")
+        joined["start"] += joined["first"]
+        joined["end"] += joined["first"]
+        return joined[span_schema.names]
 
     def sort_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
-
-        def compare(rows: pd.DataFrame) -> pd.DataFrame:
-            spans = [(i, 0, len(c)) for i, c, n in zip(rows["context_id"], rows["context"], rows["copies"], strict=True) if n > 1]
-            several = rows[rows.duplicated("anchor", keep=False)]
-            if len(several):
-                ids, groups = several["context_id"].tolist(), pd.factorize(several["anchor"])[0]
-                found = _repeated_in(several["context"].tolist(), several["place"].to_numpy(), groups, length)
-                spans += [(ids[i], start, end) for i, start, end in set(found)]
-            return pd.DataFrame(spans, columns=["context_id", "start", "end"])
-
         size = 0
         for batch in batches:
             held.append(batch)
-            size += batch["context"].map(len).sum()
+            size += batch["context"].str.len().sum()
             if size >= SORTED_BYTES:
                 rows = pd.concat(held, ignore_index=True)
                 # The last anchor may go on in the next batch.
                 whole = rows["anchor"] != rows["anchor"].iloc[-1]
-                yield compare(rows[whole])
+                if whole.any():
+                    yield compare(rows[whole])
                 held = [rows[~whole]]
-                size = held[0]["context"].map(len).sum()
+                size = held[0]["context"].str.len().sum()
         if held:
             yield compare(pd.concat(held, ignore_index=True))
 
@@ -230,34 +258,32 @@ def repeated_spans(
                 yield pd.DataFrame({"context_id": context_id, "start": starts, "window": windows, "copies": copies})
 
     found = texts.mapInPandas(find_anchors, anchor_schema)
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    wanted = (
-        found.join(repeated, "anchor").groupBy(key).agg(F.collect_set(F.struct("at", "first", "last", "anchor", "n")).alias("anchors"))
-    )
-    cuts = texts.join(wanted, key).select(*key, "content", "anchors").mapInPandas(cut_contexts, context_schema)
-    contexts = cuts.groupBy("anchor", "context_id").agg(
-        F.first("place").alias("place"),
-        F.first("context").alias("context"),
-        F.count("*").alias("copies"),
-        F.max("occurrences").alias("occurrences"),
-    )
-    few = contexts.filter(F.col("occurrences") <= sorted_contexts).repartition("anchor").sortWithinPartitions("anchor")
-    sorted_spans = few.select("anchor", "context_id", "place", "context", "copies").mapInPandas(sort_contexts, span_schema)
+    counts = cut(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"))
+
+    def contexts(anchors_of: DataFrame) -> DataFrame:
+        """The cut-outs around the given anchors."""
+        wanted = found.join(anchors_of.select("anchor"), "anchor").groupBy(key)
+        listed = wanted.agg(F.collect_set(F.struct("at", "first", "last", "anchor")).alias("anchors"))
+        return texts.join(listed, key).select(*key, "content", "anchors").mapInPandas(cut_contexts, context_schema)
+
+    few = contexts(counts.filter(F.col("n") <= sorted_contexts))
+    sorted_spans = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort_contexts, span_schema)
 
     # Anchors of very many places are not gathered: each of their windows meets its equals by a shuffle of its own.
-    many = contexts.filter(F.col("occurrences") > sorted_contexts).select("context_id", "context", "copies")
-    windows = many.mapInPandas(cut_windows, "context_id binary, start long, window binary, copies long")
-    common = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1")
-    counted_spans = windows.join(common, "window").select("context_id", "start", (F.col("start") + length).alias("end"))
-
-    by_context = sorted_spans.union(counted_spans).groupBy("context_id").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    by_document = (
-        cuts.select(*key, "first", "context_id")
-        .join(by_context, "context_id")
-        .select(*key, "first", F.explode("found").alias("span"))
-        .groupBy(key)
-        .agg(F.collect_set(F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("found"))
-    )
+    crowded = counts.filter(F.col("n") > sorted_contexts)
+    spans = sorted_spans
+    if not crowded.isEmpty():
+        many = contexts(crowded)
+        distinct = many.groupBy("context_id").agg(
+            F.first("context", ignorenulls=True).alias("context"), F.count("*").alias("copies")
+        )
+        windows = distinct.mapInPandas(cut_windows, "context_id binary, start long, window binary, copies long")
+        common = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1")
+        repeated = windows.join(common, "window").groupBy("context_id").agg(F.collect_set("start").alias("starts"))
+        placed = many.select(*key, "first", "context_id").join(repeated, "context_id")
+        starts = placed.select(*key, F.explode(F.transform("starts", lambda s: s + F.col("first"))).alias("start"))
+        spans = spans.union(starts.withColumn("end", F.col("start") + length))
+    by_document = spans.groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("found"))
 
     @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", long), T.StructField("end", long)])))
     def merge(column: pd.Series) -> pd.Series:
