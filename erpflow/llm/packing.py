@@ -13,7 +13,9 @@ pass over the table without a shuffle, and a lost task repeats only its own rows
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,38 +28,67 @@ from erpflow.llm.common import text_or_empty
 MAX_LENGTH = 4096
 ID_BYTES = 4
 
-# Encoded words that a task remembers, about 100 MB, and the ids after which it hands over a batch.
-REMEMBERED_WORDS = 400_000
+# Encoded words that a Python process remembers, about 200 MB, and the bytes of ids in a batch.
+REMEMBERED_WORDS = 1_000_000
 BATCH_BYTES = 16 << 20
 
+# Between an ASCII letter and the punctuation behind it, but for apostrophes, which can belong to the word.
+WORD_END = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
 
-class WordEncoder:
-    """Token ids of whole texts, by looking up each word between ASCII white space once.
+# Letters before this one have one composed form and one lower case.
+LATIN_END = "\u0250"
 
-    Right for tokenizers that never join characters across white space and drop
-    the white space itself. Texts repeat their words so often that this takes a
-    tenth of the time of encoding them whole.
-    """
+# A text that only a suitable tokenizer encodes the same by words as whole.
+SAMPLE = "It's a Test,  with \u00dcber-words (12)."
+
+
+class WordIds(dict[bytes, bytes]):
+    """The token ids of each word, as little-endian unsigned 32-bit numbers, encoded when first asked for."""
 
     def __init__(self, tokenizer_path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._known: dict[bytes, bytes] = {}
+        self._byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        whole = self._tokenizer.encode(SAMPLE, add_special_tokens=False).ids
+        if self.encode(SAMPLE) != b"".join(i.to_bytes(ID_BYTES, "little") for i in whole):
+            raise ValueError(f"{tokenizer_path} does not encode texts word by word")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        text = word.decode("utf-8")
+        latin = text.lower()
+        if latin.isalpha() and max(latin) < LATIN_END:
+            # Nothing to normalize or split: the tokenizer's model alone is five times as fast.
+            letters = self._byte_letters.pre_tokenize_str(latin)[0][0]
+            found = [token.id for token in self._tokenizer.model.tokenize(letters)]
+        else:
+            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found)
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = text.encode("utf-8").split()
-        new = list(set(words).difference(self._known))
-        if new:
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-                new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-            for word, tokens in zip(new, encoded, strict=True):
-                self._known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in tokens.ids)
-        return b"".join(map(self._known.__getitem__, words))
+        """The ids of a whole text, word by word.
+
+        Right for tokenizers that ignore white space and case and that never join characters
+        across white space, or a letter with the punctuation behind it. Texts repeat
+        their words so often that this takes a fraction of the time of encoding them whole.
+        """
+        content = text.encode("utf-8")
+        # A special token is known by its exact characters, so texts that may hold one are left as they are.
+        if b"<|" not in content:
+            content = WORD_END.sub(b" ", content.lower())
+        return b"".join(map(self.__getitem__, content.split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The words that this Python process knows, kept from one task to the next."""
+    return WordIds(tokenizer_path)
 
 
 def piece_lengths(n_tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -81,6 +112,7 @@ def pack_documents(
     ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers;
     ``start`` counts the document's ids before it and ``doc_tokens`` all of them,
     with the end id that closes each document. ``max_length`` is a power of two.
+    The tokenizer must encode texts word by word, as :class:`WordIds` says; another one is refused.
 
     A NULL or empty text gives one piece that holds the end id. Rows with a
     repeated or NULL id are packed one by one. Other columns are not read, so
@@ -100,7 +132,7 @@ def pack_documents(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out_schema = WordEncoder(tokenizer_path), to_arrow_schema(schema)
+        encoder, out_schema = word_ids(tokenizer_path), to_arrow_schema(schema)
         rows: list[tuple] = []
         held = 0
 
