@@ -6,19 +6,22 @@ WITH moves AS (
       AND bwart IN ('101', '201', '202', '221', '222', '261', '262', '551', '601')
       AND erfmg <> 0
 ),
+ledger AS (
+    SELECT materialnumber_matnr, valuationarea_bwkey, fiscalyear, TRY_CAST(postingperiod AS INTEGER) AS period,
+           bool_or(NOT coalesce(movingaverageprice > 0 OR standardcost_stprs > 0, false) OR coalesce(priceunit_peinh, 0) <> 0) AS priced
+    FROM material_ledger
+    GROUP BY ALL
+),
 joined AS (
-    SELECT m.*, l.materialnumber_matnr IS NOT NULL AS has_ledger,
-           CASE WHEN l.movingaverageprice > 0 THEN l.movingaverageprice / NULLIF(l.priceunit_peinh, 0)
-                WHEN l.standardcost_stprs > 0 THEN l.standardcost_stprs / NULLIF(l.priceunit_peinh, 0)
-                ELSE 0 END AS unit_price
+    SELECT m.*, l.priced
     FROM moves m
-    LEFT JOIN material_ledger l
+    LEFT JOIN ledger l
       ON l.materialnumber_matnr = m.matnr AND l.valuationarea_bwkey = m.werks
-     AND l.fiscalyear = m.mjahr AND TRY_CAST(l.postingperiod AS INTEGER) = month(m.budat)
+     AND l.fiscalyear = m.mjahr AND l.period = month(m.budat)
 ),
 flagged AS (
     SELECT matnr, werks, mjahr AS fiscalyear, CAST(month(budat) AS INTEGER) AS period, qty,
-           CASE WHEN NOT has_ledger THEN 'no ledger row' WHEN unit_price IS NULL THEN 'no price unit' END AS reason
+           CASE WHEN priced IS NULL THEN 'no ledger row' WHEN NOT priced THEN 'no price unit' END AS reason
     FROM joined
 )
 SELECT matnr, werks, fiscalyear, period, reason, count(*) AS movements, CAST(sum(qty) AS DECIMAL(28, 3)) AS net_quantity
