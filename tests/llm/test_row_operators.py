@@ -118,7 +118,7 @@ def plain_personal_data(text):
 def test_personal_data_equals_plain_patterns(spark):
     rng = random.Random(5)
     # Made-up addresses and numbers.
-    parts = ["1", "4", "0", "255", "256", " ", "-", ".", "+", "@", "a", "b.c", "%", "(", "é😀", "4111 1111 1111 1111", "10.0.0.1", "+1 (212) 555-0100", "x@y.example"]
+    parts = ["1", "4", "0", "255", "256", " ", "-", ".", "+", "@", "a", "b.c", "%", "(", "é😀", "4111 1111 1111 1111", "10.0.0.1", "+1 (212) 555-0100", "x@y.example"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(400)] + [None, "", "1" * 30_000, "a." * 20_000 + "@"]
     found = find_personal_data(frame(spark, texts), None).withColumn("clean", redact(F.col("text"), F.col("personal_spans")))
     for row in found.select("doc_id", "strict_spans", "clean").distinct().collect():
