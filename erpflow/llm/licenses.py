@@ -98,20 +98,22 @@ def _places(words: str, phrase: str) -> Column:
     return F.filter(F.transform(words, starts), lambda place: place.isNotNull())
 
 
-def _index(texts: DataFrame) -> DataFrame:
+def _index(texts: DataFrame, n_docs: int) -> DataFrame:
     """``word, notice, place, weight, total``: postings of the notices, weighted by rarity in the documents.
 
     ``total`` is the weight of the notice's :data:`RARE_WORDS` rarest words.
     """
-    spark = texts.sparkSession
-    postings = [(w, n, p) for n, notice in enumerate(NOTICES) for p, w in enumerate(notice.text.split())]
-    index = spark.createDataFrame(postings, "word string, notice int, place int")
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for w, _, _ in postings})])
+    notices = F.array(*[F.lit(notice.text) for notice in NOTICES])
+    index = (
+        texts.sparkSession.range(1)
+        .select(F.posexplode(notices).alias("notice", "text"))
+        .select("notice", F.posexplode(F.split("text", " ")).alias("place", "word"))
+    )
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for notice in NOTICES for w in notice.text.split()})])
     known = texts.select(F.explode(F.array_intersect("words", vocabulary)).alias("word")).groupBy("word")
-    n_docs = texts.agg(F.count("*").alias("n"))
     frequency = known.agg(F.count("*").alias("df"))
-    weight = F.log((F.col("n") + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 0.01
-    weighted = index.join(frequency, "word", "left").join(F.broadcast(n_docs)).select("word", "notice", "place", weight.alias("weight"))
+    weight = F.log((n_docs + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 0.01
+    weighted = index.join(frequency, "word", "left").select("word", "notice", "place", weight.alias("weight"))
     rarest = F.slice(F.sort_array(F.collect_list("weight"), asc=False), 1, RARE_WORDS)
     totals = weighted.groupBy("notice").agg(F.aggregate(rarest, F.lit(0.0), lambda a, w: a + w).alias("total"))
     return weighted.join(totals, "notice")
@@ -153,9 +155,9 @@ def find_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
         .dropDuplicates(["id", "version", "notice"])
     )
     hits = likely.select("id", "version", "notice", F.posexplode("words").alias("at", "word")).join(
-        F.broadcast(_index(texts)), ["notice", "word"]
+        F.broadcast(_index(texts, docs.count())), ["notice", "word"]
     )
-    ranked = hits.groupBy("id", "version").agg(F.array_distinct(F.collect_list(F.struct("weight", "word"))).alias("w"))
+    ranked = hits.groupBy("id", "version").agg(F.collect_set(F.struct("weight", "word")).alias("w"))
     rare = ranked.select(
         "id", "version", F.explode(F.slice(F.sort_array("w", asc=False), 1, RARE_WORDS)["word"]).alias("word")
     )
