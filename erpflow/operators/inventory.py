@@ -36,6 +36,9 @@ ABC_B_SHARE = "0.95"
 XYZ_X_COV = 0.5
 XYZ_Y_COV = 1.0
 
+# Consumption values: three decimals of the quantity, two of the price and up to six for the price unit.
+VALUE_TYPE = "decimal(34,11)"
+
 # Stock characteristics that feed the stock position.
 UNRESTRICTED = "Unrestricted"
 BLOCKED = "Blocked"
@@ -100,14 +103,12 @@ def priced_movements(
         F.lit(True).alias("__has_ledger"),
     )
     joined = moves.join(prices, ["matnr", "werks", "mjahr", "__period"], "left")
-    # A price per unit is a quotient with no exact decimal form, so price and
-    # value are doubles (rounding error ~1e-16 relative); quantities stay exact.
-    unit = F.nullif(F.col("__unit").cast("double"), F.lit(0.0))
-    unit_price = (
-        F.when(F.col("__map") > 0, F.try_divide(F.col("__map").cast("double"), unit))
-        .when(F.col("__std") > 0, F.try_divide(F.col("__std").cast("double"), unit))
-        .otherwise(F.lit(0.0))
-    )
+    # Quantity times price is exact, and so is its quotient for every price unit that is a power
+    # of ten, the usual case. Dividing first would round.
+    unit = F.nullif(F.col("__unit").cast("decimal(10,0)"), F.lit(0).cast("decimal(10,0)"))
+    price = F.when(F.col("__map") > 0, F.col("__map")).when(F.col("__std") > 0, F.col("__std"))
+    unit_price = F.when(price.isNull(), 0.0).otherwise(F.try_divide(price.cast("double"), unit.cast("double")))
+    value = F.try_divide((F.col("signed_qty") * price).cast("decimal(28,5)"), unit)
     extra = ["mjahr", "__has_ledger"] if keep_ledger_flag else []
     return joined.select(
         "matnr",
@@ -115,7 +116,7 @@ def priced_movements(
         "budat",
         "signed_qty",
         unit_price.alias("unit_price"),
-        (F.col("signed_qty").cast("double") * unit_price).alias("consumption_value"),
+        F.when(price.isNull(), 0).otherwise(value).cast(VALUE_TYPE).alias("consumption_value"),
         *extra,
     )
 
@@ -254,7 +255,9 @@ def _with_abc(metrics: DataFrame, a_share: str, b_share: str) -> DataFrame:
     a, b = F.lit(a_share).cast("decimal(4,2)"), F.lit(b_share).cast("decimal(4,2)")
 
     def within(share):
-        return F.when(total > 0, cum <= share * total).otherwise(cum >= share * total)
+        # One digit more would make Spark round the product.
+        limit = share * total.cast("decimal(33,11)")
+        return F.when(total > 0, cum <= limit).otherwise(cum >= limit)
 
     abc = (
         F.when((total == 0) | total.isNull(), F.lit("C"))

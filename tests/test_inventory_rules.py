@@ -122,6 +122,19 @@ def test_abc_classes_with_ties(spark, totals, expected):
     assert [got[f"M{i}"] for i in range(len(totals))] == expected
 
 
+def test_a_share_of_exactly_the_limit_stays_inside_it(spark):
+    """Values such as 0.1 have no exact binary form, so only decimal sums meet the limit exactly."""
+    # Movements of 0.1 each: quantity 1, price 10 for 100 pieces.
+    counts = {"A": 12, "B": 2, "C": 1}
+    days = [D(2025, 6, 1) + dt.timedelta(days=i) for i in range(12)]
+    md = matdoc_rows(spark, [(m, "1000", days[i], "201", "S", 1) for m, n in counts.items() for i in range(n)])
+    ledger = ledger_rows(spark, [(m, "1000", "2025", "006", 10, 0, 100) for m in counts])
+    priced = inv.priced_movements(md, ledger, D(2025, 6, 30))
+    weekly = inv.weekly_consumption(priced, texts(spark, []), D(2025, 6, 30))
+    got = {r.materialnumber: (r.total_consumption_value, r.abc_class) for r in inv.abc_xyz(weekly).collect()}
+    assert got == {"A": (1.2, "A"), "B": (0.2, "B"), "C": (0.1, "C")}
+
+
 def stock_weekly(spark, rows):
     """rows: (matnr, plant, week end, safety stock, characteristic, quantity, amount)."""
     return spark.createDataFrame(
