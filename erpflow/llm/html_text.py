@@ -7,6 +7,10 @@ Gaussian, so that a short paragraph between long ones counts with them, and are
 split into a dense and a sparse cluster. The content region is the innermost
 element that holds most of the dense text; all its lines are returned, short
 ones too, but for those inside menus, forms, adverts and the like.
+
+Class names tell furniture from content only where they can: layouts name the frame around an
+article after the sidebar beside it. A name therefore never removes the element that holds the
+page's article or most of its dense text.
 """
 
 from __future__ import annotations
@@ -54,9 +58,12 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices overlay pager"
     " pagination popup promo promoted promotion related respond search share sharing sidebar signup skip social"
-    " sponsor sponsored subscribe subscription toolbar widget widgets".split()
+    " sponsor sponsored subscribe subscription toolbar".split()
 )
 
+# Words that name furniture at the start of a name only, as page builders call every block some kind of widget.
+LEADING_FURNITURE_WORDS = frozenset({"widget", "widgets"})
+
 # Elements that are never furniture themselves, whatever their class says.
 FRAME_TAGS = frozenset({"html", "body", "main", "article"})
 
@@ -66,21 +73,30 @@ SMOOTHING_LINES = 1.5
 # Share of the dense text that the content region holds.
 REGION_SHARE = 0.8
 
+# An article counts as one of the page's own from this share of the longest one's dense text; shorter ones are teasers.
+# An element that holds more than this share of the text around it is no furniture.
+MOST = 0.5
+
 
-def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+def _is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element never shows or never holds an article's text, whatever is in it."""
     if tag in FRAME_TAGS:
         return False
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
         return True
     if "hidden" in attrs or attrs.get("aria-hidden") == "true":
         return True
-    if re.search(r"display\s*:\s*none", attrs.get("style") or "", re.IGNORECASE):
-        return True
+    return bool(re.search(r"display\s*:\s*none", attrs.get("style") or "", re.IGNORECASE))
+
+
+def _has_furniture_name(attrs: dict[str, str | None], in_article: bool) -> bool:
     names = " ".join(filter(None, (attrs.get("class"), attrs.get("id"), attrs.get("role"))))
     for name in names.split():
         words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
         words = [w.lower() for w in words]
-        if words and words[0] not in {"has", "with", "no"} and not FURNITURE_WORDS.isdisjoint(words):
+        if not words or words[0] in {"has", "with", "no"}:
+            continue
+        if words[0] in LEADING_FURNITURE_WORDS or not FURNITURE_WORDS.isdisjoint(words):
             return True
         if not in_article and words == ["header"]:
             return True
@@ -97,6 +113,17 @@ class Line:
     tags: int = 0
 
 
+@dataclass
+class _Element:
+    """An element that can hold content or has the name of furniture."""
+
+    tag: str
+    parent: int
+    named: bool
+    # The outermost article around it or itself, 0 without one.
+    article: int
+
+
 @dataclass
 class _Open:
     tag: str
@@ -110,7 +137,7 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents = [0]
+        self.elements = [_Element("", 0, False, 0)]
         self.lines: list[Line] = []
         self._stack = [_Open("", 0, False, False)]
         self._open_tags: dict[str, int] = {}
@@ -141,26 +168,27 @@ class _Lines(HTMLParser):
             while first is not None and len(self._stack) > first:
                 self._pop()
         top = self._stack[-1]
-        skipped = top.skipped or _is_furniture(tag, dict(attrs), top.in_article)
-        if tag in BLOCK_TAGS or skipped != top.skipped:
+        attributes = dict(attrs)
+        skipped = top.skipped or _is_left_out(tag, attributes, top.in_article)
+        named = not skipped and _has_furniture_name(attributes, top.in_article)
+        if tag in BLOCK_TAGS or named or skipped != top.skipped:
             region = top.region
-            if tag in BLOCK_TAGS and tag != "p":
-                region = len(self.parents)
-                self.parents.append(top.region)
+            if named or (tag in BLOCK_TAGS and tag != "p"):
+                region = len(self.elements)
+                around = self.elements[top.region]
+                article = around.article or (region if tag == "article" else 0)
+                self.elements.append(_Element(tag, top.region, named, article))
             self._stack.append(_Open(tag, region, skipped, top.in_article or tag in {"article", "main"}))
             self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
-            if tag in BLOCK_TAGS or skipped:
-                self._start_line()
+            self._start_line()
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
         if self._open_tags.get(tag):
-            was_skipped = self._stack[-1].skipped
             while self._stack[-1].tag != tag:
                 self._pop()
             self._pop()
-            if tag in BLOCK_TAGS or was_skipped:
-                self._start_line()
+            self._start_line()
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append(data)
@@ -192,6 +220,61 @@ def _dense_threshold(densities: list[float]) -> float:
     return cut
 
 
+def _sums(elements: list[_Element], own: list[int]) -> list[int]:
+    """For each element the sum of its own number and those of all elements in it."""
+    # Inner elements have higher numbers than those around them.
+    total = list(own)
+    for i in range(len(total) - 1, 0, -1):
+        total[elements[i].parent] += total[i]
+    return total
+
+
+def _dense_lengths(lines: list[tuple[Line, str]], skipped: list[bool]) -> list[int]:
+    """The length of each line's text if it is dense, else 0."""
+    # Logarithms keep one very long paragraph from making all others look sparse.
+    alone = [0.0 if s else math.log1p(len(text) / max(1, line.tags)) for (line, text), s in zip(lines, skipped, strict=True)]
+    smooth = _smooth(alone)
+    threshold = _dense_threshold([d for d, s in zip(smooth, skipped, strict=True) if not s])
+    return [len(text) if d >= threshold and not s else 0 for (_, text), d, s in zip(lines, smooth, skipped, strict=True)]
+
+
+def _held(elements: list[_Element], lines: list[tuple[Line, str]], lengths: list[int]) -> list[int]:
+    own = [0] * len(elements)
+    for (line, _), length in zip(lines, lengths, strict=True):
+        own[line.region] += length
+    return _sums(elements, own)
+
+
+def _furniture(elements: list[_Element], held: list[int]) -> list[bool]:
+    """Which elements are furniture by their name or that of an element around them, given the dense text in each."""
+    articles = [int(e.article == i > 0 and not e.named) for i, e in enumerate(elements)]
+    inside = _sums(elements, articles)
+    works = [i for i, e in enumerate(elements) if articles[i] or (e.tag == "main" and not inside[i])]
+    longest = max((held[i] for i in works), default=0)
+    own = [0] * len(elements)
+    for i in works:
+        own[i] = int(held[i] > 0 and held[i] >= MOST * longest)
+    leading = _sums(elements, own)
+
+    furniture = [False] * len(elements)
+    # The article, main or spared element that a name is judged within.
+    scope = [0] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        around = scope[i] = scope[element.parent]
+        furniture[i] = furniture[element.parent]
+        if furniture[i]:
+            continue
+        if element.named and element.tag not in FRAME_TAGS:
+            if leading[around] > own[around]:
+                furniture[i] = not leading[i]
+            else:
+                furniture[i] = held[i] <= MOST * held[around]
+            scope[i] = i
+        elif element.tag in {"article", "main"}:
+            scope[i] = i
+    return furniture
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, white space collapsed, joined by an empty line.
 
@@ -203,27 +286,28 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    elements = parser.elements
     lines = []
     for line in parser.lines:
         text = " ".join("".join(line.parts).split())
         if text:
             lines.append((line, text))
-    if all(line.skipped for line, _ in lines):
+    skipped = [line.skipped for line, _ in lines]
+    if all(skipped):
         return ""
-    densities = _smooth([0.0 if line.skipped else len(text) / max(1, line.tags) for line, text in lines])
-    threshold = _dense_threshold(densities)
-    held = [0] * len(parser.parents)
-    for (line, text), density in zip(lines, densities, strict=True):
-        if density >= threshold and not line.skipped:
-            held[line.region] += len(text)
-    for region in range(len(held) - 1, 0, -1):
-        held[parser.parents[region]] += held[region]
-    # Inner elements have higher numbers than those around them.
-    region = max(r for r, n in enumerate(held) if n >= REGION_SHARE * held[0])
-    inside = [r == region for r in range(len(held))]
-    for r in range(region + 1, len(held)):
-        inside[r] = inside[parser.parents[r]]
-    return "\n\n".join(text for line, text in lines if inside[line.region] and not line.skipped)
+    lengths = _dense_lengths(lines, skipped)
+    if any(e.named for e in elements):
+        furniture = _furniture(elements, _held(elements, lines, lengths))
+        skipped = [line.skipped or furniture[line.region] for line, _ in lines]
+        if all(skipped):
+            return ""
+        lengths = _dense_lengths(lines, skipped)
+    held = _held(elements, lines, lengths)
+    region = max(i for i, n in enumerate(held) if n >= REGION_SHARE * held[0])
+    inside = [i == region for i in range(len(elements))]
+    for i in range(region + 1, len(elements)):
+        inside[i] = inside[elements[i].parent]
+    return "\n\n".join(text for (line, text), s in zip(lines, skipped, strict=True) if inside[line.region] and not s)
 
 
 @F.pandas_udf(T.StringType())

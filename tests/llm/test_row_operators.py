@@ -163,6 +163,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()][1:3] == ["", ""]
 
 
+@pytest.mark.parametrize("name", ["page-with-sidebar", "right-sidebar", "content-sidebar-wrap", "elementor-widget-container"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_is_found_in_frames_named_after_furniture(name, tag):
+    long = ("A sentence with several words that fills the paragraph well enough. " * 4).strip()
+    page = f"""<body><div class="{name}"><{tag}><p>{long}<p>Short.<p>{long}<div class="share">Share</div></{tag}>
+      <div class="sidebar"><p>{long}</div></div><div id="comments"><article class="comment"><p>{long * 9}</article></div><p>x</body>"""
+    if tag == "div":
+        page = page.replace(long * 9, "Nice.")
+    assert main_text(page) == f"{long}\n\nShort.\n\n{long}"
+
+
 def test_tiles_cover_reordered_passages(spark):
     item = [f"w{i}" for i in range(30)]
     assert greedy_tiles(["x", *item[15:], "y", *item[:15]], item) == [(1, 15, 15), (17, 0, 15)]
