@@ -4,9 +4,10 @@ The standard library's parser reports tags and text as a stream of events.
 They are folded into lines, one for each block of the page. A line's density is
 its text length over the number of its tags. The densities are smoothed with a
 Gaussian, so that a short paragraph between long ones counts with them, and are
-split into a dense and a sparse cluster. The content region is the innermost
-element that holds most of the dense text; all its lines are returned, short
-ones too, but for those inside menus, forms, adverts and the like.
+split into a dense and a sparse cluster. The innermost element that holds most of
+the dense text leads to the content region: the main or article element around it,
+or else the smallest element that holds all dense text and the title. All lines of the region are
+returned, short ones too, but for those inside menus, forms, adverts and the like.
 
 Class names tell furniture from content only where they can: layouts name the frame around an
 article after the sidebar beside it. A name therefore never removes the element that holds the
@@ -70,7 +71,7 @@ FRAME_TAGS = frozenset({"html", "body", "main", "article"})
 # Lines on either side that a density is smoothed over, as a standard deviation.
 SMOOTHING_LINES = 1.5
 
-# Share of the dense text that the content region holds.
+# Share of the dense text that leads to the content region.
 REGION_SHARE = 0.8
 
 # An article counts as one of the page's own from this share of the longest one's dense text; shorter ones are teasers.
@@ -109,6 +110,7 @@ class Line:
 
     region: int
     skipped: bool
+    is_title: bool = False
     parts: list[str] = field(default_factory=list)
     tags: int = 0
 
@@ -120,8 +122,9 @@ class _Element:
     tag: str
     parent: int
     named: bool
-    # The outermost article around it or itself, 0 without one.
+    # The outermost article and the innermost main element around it or itself, 0 without one.
     article: int
+    main: int
 
 
 @dataclass
@@ -137,7 +140,7 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [_Element("", 0, False, 0)]
+        self.elements = [_Element("", 0, False, 0, 0)]
         self.lines: list[Line] = []
         self._stack = [_Open("", 0, False, False)]
         self._open_tags: dict[str, int] = {}
@@ -147,8 +150,9 @@ class _Lines(HTMLParser):
         top = self._stack[-1]
         if self.lines and not self.lines[-1].parts:
             self.lines[-1].region, self.lines[-1].skipped = top.region, top.skipped
+            self.lines[-1].is_title = top.tag == "h1"
         else:
-            self.lines.append(Line(top.region, top.skipped))
+            self.lines.append(Line(top.region, top.skipped, top.tag == "h1"))
 
     def _pop(self) -> None:
         self._open_tags[self._stack.pop().tag] -= 1
@@ -177,7 +181,8 @@ class _Lines(HTMLParser):
                 region = len(self.elements)
                 around = self.elements[top.region]
                 article = around.article or (region if tag == "article" else 0)
-                self.elements.append(_Element(tag, top.region, named, article))
+                main = region if tag == "main" else around.main
+                self.elements.append(_Element(tag, top.region, named, article, main))
             self._stack.append(_Open(tag, region, skipped, top.in_article or tag in {"article", "main"}))
             self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
             self._start_line()
@@ -229,13 +234,17 @@ def _sums(elements: list[_Element], own: list[int]) -> list[int]:
     return total
 
 
-def _dense_lengths(lines: list[tuple[Line, str]], skipped: list[bool]) -> list[int]:
-    """The length of each line's text if it is dense, else 0."""
+def _dense_lengths(lines: list[tuple[Line, str]], skipped: list[bool]) -> tuple[list[int], list[int]]:
+    """The length of each line's text if it is dense, else 0: once with its neighbours, once by itself."""
     # Logarithms keep one very long paragraph from making all others look sparse.
     alone = [0.0 if s else math.log1p(len(text) / max(1, line.tags)) for (line, text), s in zip(lines, skipped, strict=True)]
     smooth = _smooth(alone)
     threshold = _dense_threshold([d for d, s in zip(smooth, skipped, strict=True) if not s])
-    return [len(text) if d >= threshold and not s else 0 for (_, text), d, s in zip(lines, smooth, skipped, strict=True)]
+
+    def lengths(densities: list[float]) -> list[int]:
+        return [len(text) if d >= threshold and not s else 0 for (_, text), d, s in zip(lines, densities, skipped, strict=True)]
+
+    return lengths(smooth), lengths(alone)
 
 
 def _held(elements: list[_Element], lines: list[tuple[Line, str]], lengths: list[int]) -> list[int]:
@@ -279,7 +288,8 @@ def main_text(html: str | None) -> str:
     """The blocks of a page's main text, white space collapsed, joined by an empty line.
 
     A page that is NULL, empty or holds no text outside page furniture gives an
-    empty text. Broken markup is read as far as browsers would.
+    empty text. Broken markup is read as far as browsers would. Where the text stands in one
+    article of a main element, the main element's other articles are left out.
     """
     if not html:
         return ""
@@ -295,18 +305,23 @@ def main_text(html: str | None) -> str:
     skipped = [line.skipped for line, _ in lines]
     if all(skipped):
         return ""
-    lengths = _dense_lengths(lines, skipped)
+    lengths, alone = _dense_lengths(lines, skipped)
     if any(e.named for e in elements):
         furniture = _furniture(elements, _held(elements, lines, lengths))
         skipped = [line.skipped or furniture[line.region] for line, _ in lines]
         if all(skipped):
             return ""
-        lengths = _dense_lengths(lines, skipped)
+        lengths, alone = _dense_lengths(lines, skipped)
     held = _held(elements, lines, lengths)
-    region = max(i for i, n in enumerate(held) if n >= REGION_SHARE * held[0])
+    found = elements[max(i for i, n in enumerate(held) if n >= REGION_SHARE * held[0])]
+    region = found.main or found.article
+    if not region:
+        kept = [n or int(line.is_title and not s) for (line, _), n, s in zip(lines, alone, skipped, strict=True)]
+        held = _held(elements, lines, kept)
+        region = max(i for i, n in enumerate(held) if n == held[0]) if held[0] else 0
     inside = [i == region for i in range(len(elements))]
     for i in range(region + 1, len(elements)):
-        inside[i] = inside[elements[i].parent]
+        inside[i] = inside[elements[i].parent] and (not found.article or elements[i].article in {0, found.article})
     return "\n\n".join(text for (line, text), s in zip(lines, skipped, strict=True) if inside[line.region] and not s)
 
 

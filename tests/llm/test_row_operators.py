@@ -174,6 +174,17 @@ def test_main_text_is_found_in_frames_named_after_furniture(name, tag):
     assert main_text(page) == f"{long}\n\nShort.\n\n{long}"
 
 
+def test_main_text_is_the_whole_article():
+    long = ("A sentence with several words that fills the paragraph well enough. " * 4).strip()
+    parts = f"<header><h1>Title</h1></header><div class='entry-content'><p>{long}<p>Short.<blockquote><p>{long * 9}</blockquote><pre>x = 1</pre></div>"
+    whole = f"Title\n\n{long}\n\nShort.\n\n{long * 9}\n\nx = 1"
+    assert main_text(f"<p>Top<article>{parts}</article><p>End") == whole
+    assert main_text(f"<main><article>{parts}</article><article><p>Another one</article></main>") == whole
+    assert main_text(f"<main>{parts}</main><p>End") == whole
+    plain = f"<div><h1>Title</h1><div>By me</div><div>May</div><div>1 min</div><div><p>{long}<section><p>{long * 9}</section></div></div><p>End"
+    assert main_text(plain) == f"Title\n\nBy me\n\nMay\n\n1 min\n\n{long}\n\n{long * 9}"
+
+
 def test_tiles_cover_reordered_passages(spark):
     item = [f"w{i}" for i in range(30)]
     assert greedy_tiles(["x", *item[15:], "y", *item[:15]], item) == [(1, 15, 15), (17, 0, 15)]
