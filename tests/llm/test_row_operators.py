@@ -19,7 +19,7 @@ from erpflow.llm.decontaminate import find_leaks, greedy_tiles
 from erpflow.llm.html_text import extract_main_text, main_text
 from erpflow.llm.licenses import find_licenses
 from erpflow.llm.packing import pack_documents, piece_lengths
-from erpflow.llm.personal_data import find_personal_data, redact
+from erpflow.llm.personal_data import find_personal_data, redact, train_judge
 from erpflow.llm.quality import DEFAULT_POLICY, Policy, ablations, keep_passing, passes, quality_ledger
 
 ODD_TEXTS = [None, "", " \n ", "a", "a b c a b c a b c", "x # y\nx # y\n\n x", "é 日本 " * 30, "word " * 20_000]
@@ -130,6 +130,23 @@ def test_personal_data_equals_plain_patterns(spark):
     assert clean == "mail [EMAIL] now"
 
 
+def test_local_numbers_are_learned_from_international_ones(spark):
+    rng = random.Random(6)
+
+    # Made-up telephone numbers, order numbers and dates.
+    def digits(n):
+        return "".join(rng.choice("0123456789") for _ in range(n))
+
+    known = [f"Please call +1 ({digits(3)}) 555-{digits(4)} today, order {digits(rng.randint(2, 9))} of 2024-05-1{i % 10}" for i in range(300)]
+    local = ["Please call 212 555 0100 today", "Please call (212) 555-0100 today", "Please call 212-555-0100 today"]
+    other = ["Order 123456 today", "Sent on 2024-05-17 to all", "Sent on 17.05.2024 to all", "Rows 10 20 30 are empty"]
+    docs = frame(spark, known + local * 20 + other)
+    found = find_personal_data(docs, train_judge(docs)).select("text", redact(F.col("text"), F.col("personal_spans")).alias("clean"))
+    clean = {r.text: r.clean for r in found.collect()}
+    assert {clean[t] for t in local} == {"Please call [LOCAL_PHONE] today"}
+    assert [clean[t] for t in other] == other
+
+
 def test_packing_cuts_every_document_whole(spark):
     from tokenizers import Tokenizer
 
