@@ -1,7 +1,7 @@
 """Find licence notices in documents through a positional index of rare words.
 
-The index lists at which places each word stands in the notices below. A document
-looks up only its rarest licence words. Occurrences that keep the same distance as in
+The index lists at which places each word stands in the notices below. For each notice, a document
+looks up only the rarest of the notice's words that it holds, so a file may bundle any number of licences. Occurrences that keep the same distance as in
 a notice line up, and a notice is recognised if enough of its rare words do so and the
 document holds its mandatory phrase. How rare a word is, is counted over
 all documents. Besides, three plain phrases count wherever they stand.
@@ -74,7 +74,7 @@ NOTICES = (
     Notice("unlicense", "released into the public domain", "free and unencumbered software released into the public domain"),
 )
 
-# Licence words that a document looks up, and the share of a notice's rare words, by weight, that must line up.
+# Words that a document looks up for each notice, and the share of a notice's rare words, by weight, that must line up.
 RARE_WORDS = 12
 ALIGNED_SHARE = 0.6
 
@@ -144,7 +144,7 @@ def find_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
         F.array_distinct(F.transform("places", lambda p: p["label"])).alias("named"),
     )
 
-    # Documents with a mandatory phrase look up their rarest licence words.
+    # Documents with a notice's mandatory phrase look up the notice's rarest words.
     joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     held = F.array(*[F.when(F.contains("joined", F.lit(f" {n.mandatory} ")), F.lit(i)) for i, n in enumerate(NOTICES)])
     # The outer form keeps Spark from filtering by the phrases first, which would split every text once for each.
@@ -157,13 +157,13 @@ def find_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     hits = likely.select("id", "version", "notice", F.posexplode("words").alias("at", "word")).join(
         F.broadcast(_index(texts, docs.count())), ["notice", "word"]
     )
-    ranked = hits.groupBy("id", "version").agg(F.collect_set(F.struct("weight", "word")).alias("w"))
+    ranked = hits.groupBy("id", "version", "notice").agg(F.collect_set(F.struct("weight", "word")).alias("w"))
     rare = ranked.select(
-        "id", "version", F.explode(F.slice(F.sort_array("w", asc=False), 1, RARE_WORDS)["word"]).alias("word")
+        "id", "version", "notice", F.explode(F.slice(F.sort_array("w", asc=False), 1, RARE_WORDS)["word"]).alias("word")
     )
     labels = F.create_map(*[x for i, n in enumerate(NOTICES) for x in (F.lit(i), F.lit(n.label))])
     found = (
-        hits.join(rare, ["id", "version", "word"])
+        hits.join(rare, ["id", "version", "notice", "word"])
         .groupBy("id", "version", "notice", (F.col("at") - F.col("place")).alias("shift"))
         .agg((F.sum("weight") / F.first("total")).alias("share"))
         .filter(F.col("share") >= ALIGNED_SHARE)

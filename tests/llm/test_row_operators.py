@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from erpflow.llm.chat import DEFAULT_TEMPLATE, normalize_records, render_turns, summarize_conversations
 from erpflow.llm.decontaminate import find_leaks, greedy_tiles
 from erpflow.llm.html_text import extract_main_text, main_text
-from erpflow.llm.licenses import find_licenses
+from erpflow.llm.licenses import NOTICES, find_licenses
 from erpflow.llm.packing import pack_documents, piece_lengths
 from erpflow.llm.personal_data import find_personal_data, redact, train_judge
 from erpflow.llm.quality import DEFAULT_POLICY, Policy, ablations, keep_passing, passes, quality_ledger
@@ -99,6 +99,15 @@ def test_licences_are_named_and_placed(spark):
     assert find_licenses(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_bundled_licences_are_all_found(spark):
+    notices = {n.label: n.text for n in NOTICES if n.label in {"mit", "bsd", "isc", "gpl"} and len(n.text.split()) > 15}
+    bundles = [["mit", "bsd"], ["bsd", "isc", "mit"], ["bsd", "gpl", "isc", "mit"]]
+    texts = ["\n\n".join(notices[label] for label in labels) for labels in bundles]
+    usual = ["to use the software or copy and modify it for any person without a fee"] * 20
+    for row in find_licenses(frame(spark, texts + usual)).filter(F.col("doc_id") < len(texts)).collect():
+        assert (row.labels, row.score) == (",".join(sorted(bundles[row.doc_id])), 1.0)
+
+
 def plain_personal_data(text):
     def luhn(digits):
         return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
