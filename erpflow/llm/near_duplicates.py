@@ -163,7 +163,10 @@ def _verified_links(members: DataFrame, similarity: float, words: int) -> DataFr
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         low = (group["block"] == group["low"]).to_numpy()
-        one = bool(low.all())
+        one = group["low"].iloc[0] == group["high"].iloc[0]
+        if not one and (low.all() or not low.any()):
+            # One of the two blocks is empty; the other is compared with itself by a task of its own.
+            return pd.DataFrame({"a": group["id"][:0], "links": group["copies"][:0], "b": group["id"][:0]})
         order = np.argsort(~low, kind="stable")
         ids, copies = group["id"].to_numpy()[order], group["copies"].to_numpy()[order]
         sets = [ngram_hashes(t, words) for t in group["text"].to_numpy()[order]]

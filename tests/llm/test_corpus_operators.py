@@ -51,6 +51,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_count_once_however_blocks_fill(spark, monkeypatch):
+    monkeypatch.setattr("erpflow.llm.near_duplicates.BLOCK_GRAMS", 60)
+    texts = [" ".join([*(f"w{pair}x{i}" for i in range(60)), end]) for pair in range(24) for end in ("a", "b")]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_links, r.group_id) for r in found} == {(i, 1, i - i % 2) for i in range(48)}
+
+
 def test_repeated_spans_equal_brute_force(spark):
     rng = random.Random(4)
     source = "".join(rng.choice("ab é") for _ in range(500))
