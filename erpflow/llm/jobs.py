@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.llm.alignment import align_tokens
 from erpflow.llm.common import read_table
 from erpflow.llm.decontaminate import find_leaks
 from erpflow.llm.html_text import extract_main_text
@@ -23,6 +24,8 @@ from erpflow.llm.repeats import remaining_bytes, repeated_spans
 from erpflow.llm.toxicity import score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def default_tokenizer() -> str:
@@ -60,6 +63,15 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     )
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs, _ = align_tokens(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE)
+    )
+    return docs
+
+
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document."""
     return find_licenses(read_table(spark, tables_dir, "documents"))
