@@ -84,7 +84,7 @@ def _node_digests(word: str) -> list[bytes]:
 
 
 def _numbered_words(words: DataFrame) -> DataFrame:
-    """``id, word, heads, tails``: the numbers of the trie nodes that each word passes, root first.
+    """``id, word, heads, tails``: the numbers of the trie nodes that each word passes, from the root (0) on.
 
     Digests of beginnings only bring equal nodes together; a node is known by its number from then on.
     """
@@ -115,9 +115,12 @@ def _numbered_words(words: DataFrame) -> DataFrame:
 
     def path(back: bool):
         steps = F.array_sort(F.collect_list(F.when(F.col("back") == back, step)))
-        return F.concat(F.array(F.lit(0).cast("long")), F.transform(steps, lambda s: s["node"]))
+        return F.transform(steps, lambda s: s["node"])
 
-    return passed.join(nodes, ["back", "digest"]).groupBy("id").agg(path(False).alias("heads"), path(True).alias("tails"))
+    paths = passed.join(nodes, ["back", "digest"]).groupBy("id").agg(path(False).alias("heads"), path(True).alias("tails"))
+    root = F.array(F.lit(0).cast("long"))
+    below = {name: F.concat(root, F.coalesce(name, F.array().cast("array<long>"))) for name in ("heads", "tails")}
+    return words.select("id", "word").join(paths, "id", "left").withColumns(below)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -129,7 +132,6 @@ def near_words(words: DataFrame) -> DataFrame:
     # Without either of two equal neighbours a word is the same, so only the first of them stands for the deletion.
     pairs = (
         _numbered_words(words)
-        .join(words.select("id", "word"), "id")
         .select("id", "heads", "tails", "word", length.alias("length"), F.explode(F.sequence(F.lit(0), length)).alias("at"))
         .withColumns(
             {
