@@ -42,8 +42,8 @@ from erpflow.sources.warehouse import checkpoint_dir
 BLOCK_CHARS = 8 << 20
 BLOCK_DOCS = 1 << 19
 
-# Characters of segments that a process remembers from one block to the next.
-REMEMBERED_CHARS = 2 << 20
+# Segments that a process remembers from one block to the next. It keeps the first it meets, as they are the frequent ones.
+REMEMBERED_SEGMENTS = 250_000
 
 # White space and what follows it, up to the next blank or line break behind another character.
 # No token of either tokenizer crosses such a place, so segments can be encoded one by one.
@@ -73,12 +73,14 @@ class TokenizerPair:
         self._a = Tokenizer.from_file(byte_level_path)
         self._a.encode_special_tokens = True
         letters = byte_level_letters()
+        self._letters = {b: letter for letter, b in letters.items()}
         self.a_bytes = {
             i: bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
             for entry, i in self._a.get_vocab().items()
         }
         self._b = SentencePieceProcessor(model_file=piece_path)
         self._blank = self._b.piece_to_id("▁")
+        self._a_model = self._a.model
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))
@@ -88,10 +90,17 @@ class TokenizerPair:
         crossing = [b for b in self.b_bytes if re.search(rb"[^ \n][ \n]|[ \n]\n", b)]
         if crossing or tuple(sum((s[k] for s in by_segment), []) for k in (0, 1)) != expected:
             raise ValueError(f"{byte_level_path} and {piece_path} do not encode texts segment by segment")
+        self._a_sizes = {i: len(b) for i, b in self.a_bytes.items()}
+        self._b_sizes = [len(b) for b in self.b_bytes]
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """The ids of both tokenizers for a segment, which begins with a blank or a line break."""
-        a_ids = self._a.encode(text, add_special_tokens=False).ids
+        if text[1:].isalpha() and text[0] == " ":
+            # One word is not split any further: the tokenizer's model alone is much faster.
+            letters = text.encode("utf-8").decode("latin-1").translate(self._letters)
+            a_ids = [token.id for token in self._a_model.tokenize(letters)]
+        else:
+            a_ids = self._a.encode(text, add_special_tokens=False).ids
         # B puts a blank in front. It takes the place of the segment's own, or is a token by itself before a line break.
         if text == " ":
             return a_ids, [self._blank]
@@ -105,17 +114,19 @@ class TokenizerPair:
             return None
         if b"".join(map(self.b_bytes.__getitem__, b_ids)) != content:
             return None
+        a_sizes, b_sizes = self._a_sizes, self._b_sizes
         found, i, j = [], 0, 0
         while i < len(a_ids):
             first_a, first_b = i, j
-            a_end, b_end = len(self.a_bytes[a_ids[i]]), len(self.b_bytes[b_ids[j]])
+            # How many bytes A is ahead of B.
+            ahead = a_sizes[a_ids[i]] - b_sizes[b_ids[j]]
             i, j = i + 1, j + 1
-            while a_end != b_end:
-                if a_end < b_end:
-                    a_end += len(self.a_bytes[a_ids[i]])
+            while ahead:
+                if ahead < 0:
+                    ahead += a_sizes[a_ids[i]]
                     i += 1
                 else:
-                    b_end += len(self.b_bytes[b_ids[j]])
+                    ahead -= b_sizes[b_ids[j]]
                     j += 1
             found.append((a_ids[first_a:i], b_ids[first_b:j]))
         return found
@@ -127,43 +138,48 @@ class Segments(dict[str, int]):
     def __init__(self, tokenizers: TokenizerPair):
         super().__init__()
         self._tokenizers = tokenizers
-        self.reset()
-
-    def reset(self) -> None:
-        """Forget all segments."""
-        self.clear()
-        self.chars = 0
-        self.digests: list[bytes] = []
+        self.shown: list[bytes] = []
         self.counts = array("q")
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.pairs: dict[int, int] = {}
         self.link_pairs, self.link_times, self.link_ends = array("q"), array("q"), array("q", [0])
 
+    def forget(self, kept: int) -> None:
+        """Forget all segments but the first ``kept``."""
+        while len(self) > kept:
+            self.popitem()
+        del self.shown[kept:], self.counts[len(COUNTS) * kept :], self.link_ends[kept + 1 :]
+        del self.link_pairs[self.link_ends[-1] :], self.link_times[self.link_ends[-1] :]
+        n_pairs = max(self.link_pairs, default=-1) + 1
+        while len(self.pairs) > n_pairs:
+            self.pairs.popitem()
+
     def __missing__(self, segment: str) -> int:
         groups = self._tokenizers.groups(segment)
-        links: Counter[tuple[int, int]] = Counter()
+        links: dict[int, int] = {}
+        shown = []
+        n_a = n_b = n_links = 0
         for a_ids, b_ids in groups or ():
+            n_a += len(a_ids)
+            n_b += len(b_ids)
+            n_links += len(a_ids) * len(b_ids)
             if len(a_ids) == len(b_ids) == 1:
-                links[a_ids[0], b_ids[0]] += 1
+                pair = a_ids[0] << 32 | b_ids[0]
+                links[pair] = links.get(pair, 0) + 1
+                shown.append(f"{a_ids[0]}|{b_ids[0]}")
                 continue
             b_times = Counter(b_ids).items()
             for a, times in Counter(a_ids).items():
                 for b, more in b_times:
-                    links[a, b] += times * more
-        for pair, times in links.items():
+                    pair = a << 32 | b
+                    links[pair] = links.get(pair, 0) + times * more
+            shown.append(f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}")
+        for pair in links:
             self.link_pairs.append(self.pairs.setdefault(pair, len(self.pairs)))
-            self.link_times.append(times)
+        self.link_times.extend(links.values())
         self.link_ends.append(len(self.link_pairs))
-        if groups is None:
-            self.counts.extend((-1, 0, 0, 0))
-        else:
-            sizes = [(len(a), len(b)) for a, b in groups]
-            self.counts.extend(
-                (sum(a for a, _ in sizes), sum(b for _, b in sizes), len(sizes), sum(a * b for a, b in sizes))
-            )
-        shown = (f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups or ())
-        self.digests.append(";".join(shown).encode())
-        self.chars += len(segment)
-        self[segment] = number = len(self.digests) - 1
+        self.counts.extend((-1, 0, 0, 0) if groups is None else (n_a, n_b, len(groups), n_links))
+        self.shown.append(";".join(shown).encode())
+        self[segment] = number = len(self.shown) - 1
         return number
 
 
@@ -196,9 +212,9 @@ def _postings(segments: Segments, docs: list[np.ndarray]) -> Iterator[tuple[int,
     if not sizes.sum():
         return
     seen, times = np.unique(
-        np.repeat(np.arange(len(docs)), sizes) * len(segments.digests) + np.concatenate(docs), return_counts=True
+        np.repeat(np.arange(len(docs)), sizes) * len(segments.shown) + np.concatenate(docs), return_counts=True
     )
-    owners, numbers = np.divmod(seen, len(segments.digests))
+    owners, numbers = np.divmod(seen, len(segments.shown))
     ends = np.frombuffer(segments.link_ends, np.int64)
     runs = ends[numbers + 1] - ends[numbers]
     links = np.repeat(ends[numbers + 1] - runs.cumsum(), runs) + np.arange(runs.sum())
@@ -270,7 +286,7 @@ def _index(texts: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame
                 }
                 | {name: pa.array(totals[:, k]) for k, name in enumerate(COUNTS)},
             )
-            names = np.array(list(segments.pairs), np.int64).reshape(-1, 2)
+            names = np.fromiter(segments.pairs, np.int64, len(segments.pairs))
             for plane, (pairs, ends, places, bits, ones) in _postings(segments, docs):
                 k = len(pairs)
                 yield batch_of(
@@ -278,8 +294,8 @@ def _index(texts: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame
                     {
                         "posting": pa.array([True] * k),
                         "block": pa.array(np.full(k, block)),
-                        "a": pa.array(names[pairs, 0]),
-                        "b": pa.array(names[pairs, 1]),
+                        "a": pa.array(names[pairs] >> 32),
+                        "b": pa.array(names[pairs] & 0xFFFFFFFF),
                         "plane": pa.array(np.full(k, plane)),
                         "ones": pa.array(ones),
                         "places": _binaries(ends, places),
@@ -296,17 +312,17 @@ def _index(texts: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame
                     numbers = []
                 ids.append(doc_id)
                 docs.append(np.array(numbers, np.int64))
-                digest = hashlib.sha256(b";".join([segments.digests[k] for k in numbers]))
+                digest = hashlib.sha256(b";".join([segments.shown[k] for k in numbers]))
                 digests.append(digest.hexdigest() if numbers else "")
                 held += len(text)
                 if held >= BLOCK_CHARS or len(docs) >= BLOCK_DOCS:
                     yield from flush()
                     ids, docs, digests, held = [], [], [], 0
                     block += 1
-                    if segments.chars >= REMEMBERED_CHARS:
-                        segments.reset()
+                    segments.forget(REMEMBERED_SEGMENTS)
         if docs:
             yield from flush()
+            segments.forget(REMEMBERED_SEGMENTS)
 
     return texts.mapInArrow(index, schema)
 

@@ -80,7 +80,7 @@ def test_alignment_matches_whole_texts(spark, monkeypatch, block):
     """Also where every few texts are a block of their own and segments are forgotten in between."""
     if block:
         monkeypatch.setattr(alignment, "BLOCK_CHARS", block)
-        monkeypatch.setattr(alignment, "REMEMBERED_CHARS", 1)
+        monkeypatch.setattr(alignment, "REMEMBERED_SEGMENTS", 5)
     texts = TEXTS * 3
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_a string")
     found, pairs = align_tokens(docs, BYTE_LEVEL, PIECES)
