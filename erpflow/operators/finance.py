@@ -18,6 +18,7 @@ from erpflow.functions.taxonomy import (
     is_known_parent,
 )
 from erpflow.operators.sizing import bounded_broadcast
+from erpflow.sources.warehouse import checkpoint_dir
 
 # Anomaly thresholds, strongest first: (flag, |percent deviation| above, |z score| above).
 ANOMALY_LEVELS = [
@@ -447,3 +448,104 @@ def overdue_movement(invoices: DataFrame, start: dt.date | str, end: dt.date | s
             ],
         )
     )
+
+
+def anomaly_drivers(lines: DataFrame) -> DataFrame:
+    """The accounts behind each expense anomaly that needs action: the month's ``amount`` and the ``usual_amount``.
+
+    ``lines``: the lines of an expense report (:func:`report_lines`). Every account of the anomaly's quarter, type and
+    subtype has a row, also one without lines in the month itself. Over the accounts, ``amount`` adds up to
+    the flagged amount and ``usual_amount`` to the quarterly baseline: an account's sum over the quarter, divided by the months that
+    have an amount. A missing amount counts as 0; lines without a month belong to quarter 4.
+
+    The lines are read once, for sums by account and month. Months and quarters follow from these.
+    """
+    month = F.col("fiscalperiod").cast("bigint")
+    quarter_keys = [k for k in GROUP_KEYS if k != "FiscalMonth"]
+    accounts = lines.groupBy(
+        F.col("companycode").alias("CompanyCode"),
+        F.col("fiscalyear").alias("FiscalYear"),
+        month.alias("FiscalMonth"),
+        fiscal_quarter(month).alias("FiscalQuarter"),
+        expense_type("glparenttext").alias("ExpenseType"),
+        expense_subtype("glparenttext", "glnodetext").alias("ExpSubType"),
+        "glaccount",
+    ).agg(F.sum("amountintargetcurrency").alias("amount"))
+    checkpoint_dir(lines.sparkSession)
+    accounts = accounts.checkpoint(eager=True)
+
+    monthly = accounts.groupBy(*GROUP_KEYS).agg(F.sum("amount").alias("AmountInTargetCurrency"))
+    monthly = monthly.withColumn("Revenue", F.lit(0))
+    flagged = expense_anomalies(monthly).filter("NeedsAction = 'Yes'").select(
+        "CompanyCode", "FiscalYear", "FiscalMonth", fiscal_quarter(F.col("FiscalMonth")).alias("FiscalQuarter"), "ExpenseType", "ExpSubType"
+    )
+    months = monthly.groupBy(*quarter_keys).agg(F.count("AmountInTargetCurrency").alias("__months"))
+    # An account has a few months a quarter, so its amounts fit into one small map.
+    per_month = F.collect_list(F.when(F.col("FiscalMonth").isNotNull(), F.struct("FiscalMonth", F.coalesce("amount", F.lit(0)))))
+    quarterly = accounts.groupBy(*quarter_keys, "glaccount").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("__total"), F.map_from_entries(per_month).alias("__by_month")
+    )
+
+    def same_quarter(left: DataFrame, right: DataFrame) -> DataFrame:
+        named = right.select([F.col(c).alias(f"__r_{c}") if c in quarter_keys else F.col(c) for c in right.columns])
+        equal = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in quarter_keys]
+        return left.join(named, equal).drop(*[f"__r_{k}" for k in quarter_keys])
+
+    found = same_quarter(same_quarter(flagged, months), quarterly)
+    return found.select(
+        "CompanyCode",
+        "FiscalYear",
+        "FiscalMonth",
+        "ExpenseType",
+        "ExpSubType",
+        "glaccount",
+        F.coalesce(F.try_element_at("__by_month", "FiscalMonth"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+        (F.col("__total").cast("double") / F.col("__months")).alias("usual_amount"),
+    )
+
+
+def customer_overdue_history(invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per customer: days with overdue invoices, the highest overdue amount and its first day, and the amount on ``as_of``.
+
+    An invoice is overdue from the day after its due date, not before its posting, up to and including the day of its
+    clearing. One with a clearing document but no date never is. Repeated rows count once, a missing amount is 0, and a
+    missing customer is one of its own. Customers that were never overdue have no row.
+
+    An invoice adds its amount on the first of these days and takes it back after the last, so years
+    of history cost two events an invoice.
+    """
+    last_day = F.lit(to_date_value(as_of))
+    posted, due, cleared = F.col("posting_date"), F.col("net_due_date"), F.col("clearing_date")
+    first = F.when(posted.isNotNull() & due.isNotNull(), F.greatest(posted, F.date_add(due, 1)))
+    last = F.when(F.col("clearing_document").isNull(), last_day).when(cleared.isNotNull(), F.least(cleared, last_day))
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(28,2)")
+    event = F.array(
+        F.struct(F.col("__first").alias("day"), F.lit(1).alias("open"), amount.alias("owed")),
+        F.struct(F.date_add("__last", 1).alias("day"), F.lit(-1).alias("open"), (-amount).alias("owed")),
+    )
+    days = (
+        invoices.distinct()
+        .select("customer_kunnr", "amount", first.alias("__first"), last.alias("__last"))
+        .filter("__first <= __last")
+        .select("customer_kunnr", F.explode(event).alias("__e"))
+        .groupBy("customer_kunnr", F.col("__e.day").alias("day"))
+        .agg(F.sum("__e.open").alias("open"), F.sum("__e.owed").alias("owed"))
+        .filter(F.col("day") <= last_day)
+    )
+    by_day = Window.partitionBy("customer_kunnr").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("day").over(by_day), F.date_add(last_day, 1))
+    spans = days.select(
+        "customer_kunnr", "day", F.sum("open").over(so_far).alias("open"), F.sum("owed").over(so_far).alias("owed"), until.alias("until")
+    ).filter("open > 0")
+    peak = F.max(F.struct("owed", (-F.unix_date("day")).alias("day"))).alias("peak")
+    now = F.sum(F.when(F.col("until") > last_day, F.col("owed")))
+    return spans.groupBy("customer_kunnr").agg(
+        F.sum(F.datediff("until", "day")).alias("overdue_days"), peak, F.coalesce(now, F.lit(0)).alias("current_amount")
+    ).select(
+        "customer_kunnr",
+        "overdue_days",
+        F.col("peak.owed").cast("decimal(28,2)").alias("peak_amount"),
+        F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"),
+        F.col("current_amount").cast("decimal(28,2)").alias("current_amount"),
+    )

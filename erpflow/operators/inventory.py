@@ -163,6 +163,33 @@ def unpriced_movements(
     )
 
 
+def weekly_sums(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Net quantity and value per material and Sunday-start week with movements (and per ``by``)."""
+    return priced.groupBy(
+        *by, F.col("matnr").alias("materialnumber"), sunday_week_start(F.col("budat")).alias("consumption_week")
+    ).agg(F.sum("signed_qty").alias("qty"), F.sum("consumption_value").alias("value"))
+
+
+def _dense_weeks(active: DataFrame, keys: Sequence[str], first_week: Column, last_week: Column) -> DataFrame:
+    """One row per week of the calendar for each key of ``active`` (:func:`weekly_sums`), idle weeks 0."""
+    qty_type, value_type = active.schema["qty"].dataType, active.schema["value"].dataType
+    # At most one entry a week: bounded by the calendar, not the data.
+    per_key = active.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("consumption_week", F.struct("qty", "value")))).alias("__by_week")
+    )
+    calendar = F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))
+
+    def dense_week(week):
+        hit = F.try_element_at(F.col("__by_week"), week)
+        return F.struct(
+            week.alias("consumption_week"),
+            F.coalesce(hit["qty"], F.lit(0).cast(qty_type)).alias("final_net_consumption_quantity"),
+            F.coalesce(hit["value"], F.lit(0).cast(value_type)).alias("final_consumption_value"),
+        )
+
+    return per_key.select(*keys, F.explode(F.transform(calendar, dense_week)).alias("__w")).select(*keys, "__w.*")
+
+
 def weekly_consumption(
     priced: DataFrame,
     texts: DataFrame,
@@ -186,36 +213,8 @@ def weekly_consumption(
     first_week = sunday_week_start_value(weeks_back_start(as_of_d, weeks))
     last_week = sunday_week_start_value(as_of_d)
 
-    moves = priced.select(
-        F.col("matnr").alias("materialnumber"),
-        sunday_week_start(F.col("budat")).alias("consumption_week"),
-        F.col("signed_qty").alias("qty"),
-        F.col("consumption_value").alias("value"),
-    )
-    active = moves.groupBy("materialnumber", "consumption_week").agg(
-        F.sum("qty").alias("qty"), F.sum("value").alias("value")
-    )
-    qty_type = active.schema["qty"].dataType
-    value_type = active.schema["value"].dataType
-    # At most weeks + 1 entries per material: bounded by the calendar, not the data.
-    per_material = active.groupBy("materialnumber").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("consumption_week", F.struct("qty", "value")))
-        ).alias("__by_week")
-    )
-    calendar = F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
-
-    def dense_week(week):
-        hit = F.try_element_at(F.col("__by_week"), week)
-        return F.struct(
-            week.alias("consumption_week"),
-            F.coalesce(hit["qty"], F.lit(0).cast(qty_type)).alias("final_net_consumption_quantity"),
-            F.coalesce(hit["value"], F.lit(0).cast(value_type)).alias("final_consumption_value"),
-        )
-
-    weekly = per_material.select(
-        "materialnumber", F.explode(F.transform(calendar, dense_week)).alias("__w")
-    ).select("materialnumber", "__w.*")
+    active = weekly_sums(priced)
+    weekly = _dense_weeks(active, ["materialnumber"], F.lit(first_week), F.lit(last_week))
     names = texts.select(
         F.col("materialnumber_matnr").alias("materialnumber"),
         F.col("materialtext_maktx").alias("materialtext"),
@@ -223,7 +222,39 @@ def weekly_consumption(
     return weekly.join(names, "materialnumber", "left").select(*WEEKLY_COLUMNS)
 
 
-def material_metrics(weekly: DataFrame, absolute: bool = False) -> DataFrame:
+def weekly_consumption_windows(
+    matdoc: DataFrame, ledger: DataFrame, texts: DataFrame, days: Sequence[dt.date | str], weeks: int = 52
+) -> DataFrame:
+    """:func:`weekly_consumption` as of several days at once, with the day as ``as_of``.
+
+    The movements are read and priced once. Each goes to all the trailing windows that it falls in.
+    """
+    ends = sorted(to_date_value(day) for day in days)
+    starts = [weeks_back_start(end, weeks) for end in ends]
+    reach = weeks + -(-(ends[-1] - ends[0]).days // 7)
+    window = F.array(
+        *[
+            F.struct(
+                F.lit(end).alias("as_of"),
+                F.lit(start).alias("start"),
+                F.lit(sunday_week_start_value(start)).alias("first_week"),
+                F.lit(sunday_week_start_value(end)).alias("last_week"),
+            )
+            for start, end in zip(starts, ends, strict=True)
+        ]
+    )
+    priced = priced_movements(matdoc, ledger, ends[-1], reach)
+    entered = F.filter(window, lambda w: F.col("budat").between(w["start"], w["as_of"]))
+    active = weekly_sums(priced.withColumn("__window", F.explode(entered)).select("*", "__window.*"), ["as_of", "first_week", "last_week"])
+    keys = ["as_of", "first_week", "last_week", "materialnumber"]
+    weekly = _dense_weeks(active, keys, F.col("first_week"), F.col("last_week"))
+    names = texts.select(
+        F.col("materialnumber_matnr").alias("materialnumber"), F.col("materialtext_maktx").alias("materialtext")
+    )
+    return weekly.join(names, "materialnumber", "left").select("as_of", *WEEKLY_COLUMNS)
+
+
+def material_metrics(weekly: DataFrame, absolute: bool = False, by: str | None = None) -> DataFrame:
     """Per material: total value, exact quantity sum, week count, mean and sample stddev of weekly quantity.
 
     One aggregation shared by the ABC and XYZ classifications. With
@@ -233,7 +264,7 @@ def material_metrics(weekly: DataFrame, absolute: bool = False) -> DataFrame:
     q = F.col("final_net_consumption_quantity")
     if absolute:
         q = F.abs(q)
-    per_material = weekly.groupBy("materialnumber").agg(
+    per_material = weekly.groupBy(*([by] if by else []), "materialnumber").agg(
         F.sum("final_consumption_value").alias("total_value"),
         F.sum(q).alias("sum_qty"),
         F.count(q).alias("n_weeks"),
@@ -249,8 +280,8 @@ def material_metrics(weekly: DataFrame, absolute: bool = False) -> DataFrame:
     return per_material.checkpoint(eager=True)
 
 
-def _with_abc(metrics: DataFrame, a_share: str, b_share: str) -> DataFrame:
-    ranked = running_share_desc(metrics, "total_value", "cum_value", "grand_total")
+def _with_abc(metrics: DataFrame, a_share: str, b_share: str, by: str | None = None) -> DataFrame:
+    ranked = running_share_desc(metrics, "total_value", "cum_value", "grand_total", by=by)
     cum, total = F.col("cum_value"), F.col("grand_total")
     a, b = F.lit(a_share).cast("decimal(4,2)"), F.lit(b_share).cast("decimal(4,2)")
 
@@ -325,13 +356,15 @@ def abc_xyz(
     x_cov: float = XYZ_X_COV,
     y_cov: float = XYZ_Y_COV,
     absolute: bool = False,
+    by: str | None = None,
 ) -> DataFrame:
-    """One row per material: value class (ABC, :func:`abc_classify`) and
+    """One row per material (and value of ``by``, each classified by itself): value class (ABC, :func:`abc_classify`) and
     demand-steadiness class (XYZ, :func:`xyz_classify`), from one shared
     per-material aggregate."""
-    metrics = material_metrics(weekly, absolute)
-    both = _with_xyz(_with_abc(metrics, a_share, b_share), x_cov, y_cov)
+    metrics = material_metrics(weekly, absolute, by)
+    both = _with_xyz(_with_abc(metrics, a_share, b_share, by), x_cov, y_cov)
     return both.select(
+        *([by] if by else []),
         "materialnumber",
         F.col("total_value").cast("double").alias("total_consumption_value"),
         "abc_class",
@@ -342,6 +375,27 @@ def abc_xyz(
     )
 
 
+def class_changes(classes: DataFrame, days: Sequence[dt.date | str]) -> DataFrame:
+    """Materials whose ABC or XYZ class differs from the day before in ``days``: one row per material and such day.
+
+    ``classes``: :func:`abc_xyz` by ``as_of``. A material that is missing on a day has NULL classes there, which
+    differ from every class.
+    """
+    ordered = sorted(to_date_value(day) for day in days)
+    by_day = F.map_from_entries(F.collect_list(F.struct("as_of", F.struct("abc_class", "xyz_class"))))
+    steps = F.array(*[F.struct(F.lit(a).alias("before"), F.lit(b).alias("day")) for a, b in zip(ordered, ordered[1:])])
+    pairs = classes.groupBy("materialnumber").agg(by_day.alias("__classes")).withColumn("__step", F.explode(steps))
+    old, new = (F.try_element_at("__classes", F.col(f"__step.{end}")) for end in ("before", "day"))
+    return pairs.select(
+        "materialnumber",
+        F.col("__step.day").alias("quarter_end"),
+        old["abc_class"].alias("previous_abc_class"),
+        new["abc_class"].alias("abc_class"),
+        old["xyz_class"].alias("previous_xyz_class"),
+        new["xyz_class"].alias("xyz_class"),
+    ).filter("NOT (abc_class <=> previous_abc_class AND xyz_class <=> previous_xyz_class)")
+
+
 def abc_xyz_matrix(classes: DataFrame) -> DataFrame:
     """Number of materials and their consumption value per ABC/XYZ cell (the classification's summary)."""
     return classes.groupBy("abc_class", "xyz_class").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.functions.exprs import like_any, like_pattern
-from erpflow.operators.graph import edges_on_cycles, reachable_edges
+from erpflow.operators.graph import edges_on_cycles, reachable_edges, waves
 from erpflow.operators.ranking import first_per_key
 
 ACTIVE = "A"
@@ -135,6 +135,39 @@ def resolve_transformation(transformations: DataFrame, pattern: str) -> tuple[st
     return infosource, _single_value(tran, "tranid", "transformation")
 
 
+def matching_names(rows: DataFrame, column: str, patterns: DataFrame) -> DataFrame:
+    """The rows whose ``column`` fits a LIKE pattern of ``patterns`` (``pattern``), once for each pattern it fits.
+
+    Patterns have no escape character and may be many: they are looked up by
+    their fixed beginning, which a name must share, and only then compared whole.
+    Repeated patterns count once.
+    """
+    wanted = patterns.filter("pattern IS NOT NULL").select("pattern").distinct()
+    wanted = wanted.withColumn("__start", F.regexp_extract("pattern", "^[^_%]*", 0))
+    starts = F.transform(F.sequence(F.lit(0), F.length(column)), lambda n: F.col(column).substr(F.lit(1), n))
+    by_start = rows.filter(F.col(column).isNotNull()).withColumn("__start", F.explode(starts))
+    literal = F.replace(F.col("pattern"), F.lit("\\"), F.lit("\\\\"))
+    fits = F.call_function("like", F.col(column), literal)
+    return by_start.join(wanted, "__start").filter(fits).drop("__start")
+
+
+def source_map(transformations: DataFrame, patterns: DataFrame) -> DataFrame:
+    """For each source pattern all active rows it fits: ``pattern, sourcename, infosource, transformation``.
+
+    The infosource is what the source feeds, and the transformation lies between them. A pattern
+    that fits nothing has one row of NULLs.
+    """
+    found = matching_names(active(transformations), "sourcename", patterns)
+    found = found.select("pattern", "sourcename", F.col("targetname").alias("infosource"), F.col("tranid").alias("transformation"))
+    return patterns.filter("pattern IS NOT NULL").select("pattern").distinct().join(found, "pattern", "left")
+
+
+def migration_waves(transformations: DataFrame) -> DataFrame:
+    """``object_name, wave, group_size``: when each object of the active data flows can move, by :func:`graph.waves`."""
+    edges = active(transformations).select(F.col("sourcename").alias("src"), F.col("targetname").alias("dst"))
+    return waves(edges).withColumnRenamed("node", "object_name")
+
+
 def resolve_transformations(transformations: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """:func:`resolve_transformation` for many source patterns in one job.
 
@@ -144,16 +177,8 @@ def resolve_transformations(transformations: DataFrame, patterns: Sequence[str])
     as long as ``patterns`` at most) reach the driver. The infosource is used
     as a LIKE pattern on target names, with ``\\`` as LIKE's escape character.
     """
-    spark = transformations.sparkSession
-    act = active(transformations).select("tranid", "sourcename", "targetname")
-    matched = None
-    for p in patterns:
-        part = act.filter(like_pattern("sourcename", p)).withColumn("pattern", F.lit(p))
-        matched = part if matched is None else matched.unionByName(part)
-    asked = spark.createDataFrame([(p,) for p in patterns], "pattern string")
-    if matched is None:
-        return asked.select("pattern", F.lit(None).cast("string").alias("infosource"),
-                            F.lit(None).cast("string").alias("transformation"))
+    asked = transformations.sparkSession.createDataFrame([(p,) for p in patterns], "pattern string")
+    matched = matching_names(active(transformations).select("tranid", "sourcename", "targetname"), "sourcename", asked)
     info = matched.groupBy("pattern").agg(
         F.count(F.lit(1)).alias("__n_info"), F.min("targetname").alias("infosource")
     )

@@ -29,6 +29,7 @@ def running_share_desc(
     cumulative: str = "cumulative_value",
     total: str = "grand_total",
     buckets: int | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Add, for each row, the sum of ``value`` over all rows whose value is at least its own.
 
@@ -48,13 +49,15 @@ def running_share_desc(
     4. the per-value result joins back to the rows on the value.
 
     The bucket bounds only balance the work; they never change the result.
-    ``value`` must not be NULL.
+    ``value`` must not be NULL. With ``by``, a column of few values and no NULL, each of its
+    values has running sums and a total of its own.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024))
     v = F.col(value)
-    per_value = df.groupBy(v.alias("__v")).agg(F.sum(v).alias("__tie_total"))
+    group = F.lit(0) if by is None else F.col(by)
+    per_value = df.groupBy(group.alias("__by"), v.alias("__v")).agg(F.sum(v).alias("__tie_total"))
 
     bounds: list[float] = []
     if buckets > 1:
@@ -72,43 +75,48 @@ def running_share_desc(
         bucket = F.lit(0)
     per_value = per_value.withColumn("__bucket", bucket)
 
-    in_bucket = Window.partitionBy("__bucket").orderBy(F.col("__v").desc()).rangeBetween(
+    in_bucket = Window.partitionBy("__by", "__bucket").orderBy(F.col("__v").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     per_value = per_value.withColumn("__cum_in_bucket", F.sum("__tie_total").over(in_bucket))
 
-    # One row per bucket (at most ``buckets``): small enough to total on the
+    # One row per bucket (at most ``buckets``, for each value of ``by``): small enough to total on the
     # driver, where each bucket's offset is the sum of all higher buckets.
     total_type = per_value.schema["__tie_total"].dataType
-    rows = per_value.groupBy("__bucket").agg(F.sum("__tie_total").alias("__t")).collect()
+    by_type = per_value.schema["__by"].dataType
+    rows = per_value.groupBy("__by", "__bucket").agg(F.sum("__tie_total").alias("__t")).collect()
     with decimal.localcontext() as ctx:
         ctx.prec = 60
-        ordered = sorted(((r["__bucket"], r["__t"]) for r in rows), key=lambda bt: -bt[0])
         if isinstance(total_type, T.DecimalType):
             zero = decimal.Decimal(0)
         elif isinstance(total_type, T.IntegralType):
             zero = 0
         else:
             zero = 0.0
-        grand = sum((t for _, t in ordered if t is not None), zero)
-        offsets_rows, running = [], zero
-        for b, t in ordered:
-            offsets_rows.append((b, running, grand))
-            running = running + (t if t is not None else zero)
+        offsets_rows = []
+        for value_of_by in {r["__by"] for r in rows}:
+            totals = {r["__bucket"]: r["__t"] or zero for r in rows if r["__by"] == value_of_by}
+            grand, running = sum(totals.values(), zero), zero
+            for b in sorted(totals, reverse=True):
+                offsets_rows.append((value_of_by, b, running, grand))
+                running = running + totals[b]
     offsets = spark.createDataFrame(
         offsets_rows,
         T.StructType(
             [
+                T.StructField("__by", by_type),
                 T.StructField("__bucket", T.IntegerType()),
                 T.StructField("__offset", total_type),
                 T.StructField(total, total_type),
             ]
         ),
     )
-    offsets = bounded_broadcast(offsets, max_rows=len(bounds) + 1)
-    per_value = per_value.join(offsets, "__bucket").select(
+    offsets = bounded_broadcast(offsets, max_rows=max(1, len(offsets_rows)))
+    keys = [value] if by is None else [by, value]
+    per_value = per_value.join(offsets, ["__by", "__bucket"]).select(
+        *([] if by is None else [F.col("__by").alias(by)]),
         F.col("__v").alias(value),
         (F.col("__offset") + F.col("__cum_in_bucket")).alias(cumulative),
         F.col(total),
     )
-    return df.join(per_value, value)
+    return df.join(per_value, keys)

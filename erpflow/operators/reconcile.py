@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.exprs import distinct_values, nullify_sentinels
@@ -117,3 +117,34 @@ def table_diff(
     return g.subtract(e).withColumn("side", F.lit("got")).unionByName(
         e.subtract(g).withColumn("side", F.lit("expected"))
     )
+
+
+# Sketches of 2^14 registers estimate within about 2.5% in 99.7% of cases.
+SKETCH_BITS = 14
+
+
+def load_sketches(rows: DataFrame, keys: Sequence[str], ts: str = "recordstamp") -> DataFrame:
+    """``load_date, rows_loaded, sketch``: a load's number of rows and a summary of its distinct keys.
+
+    A load is what was stamped on one UTC day. NULL is a value in a key. The sketch has a fixed size however many keys there are.
+    """
+    parts = [part for k in keys for part in (F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))]
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+    return rows.groupBy(day.alias("load_date")).agg(
+        F.count("*").alias("rows_loaded"), F.hll_sketch_agg(F.xxhash64(*parts), SKETCH_BITS).alias("sketch")
+    )
+
+
+def key_growth(sketches: DataFrame) -> DataFrame:
+    """``load_date, rows_loaded, keys_loaded, keys_so_far`` from kept sketches, without the loads themselves.
+
+    Sketches of a day that was loaded in parts are joined. There is one row a day, so one task can add them up.
+    """
+    days = sketches.groupBy("load_date").agg(F.sum("rows_loaded").alias("rows_loaded"), F.hll_union_agg("sketch").alias("sketch"))
+    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "load_date",
+        "rows_loaded",
+        F.hll_sketch_estimate("sketch").cast("double").alias("keys_loaded"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("keys_so_far"),
+    )

@@ -92,3 +92,13 @@ def overdue_receivables_movement(
 ) -> DataFrame:
     """Newly overdue and settled receivables per company between two days, with the mean age before and after."""
     return fin.overdue_movement(Tables(spark, tables_dir).ar_invoices, start, end)
+
+
+def expense_anomaly_drivers(spark: SparkSession, tables_dir: str, years: Sequence[str] = REPORT_YEARS) -> DataFrame:
+    """The G/L accounts behind each expense anomaly that needs action, with their usual amounts."""
+    return fin.anomaly_drivers(fin.report_lines(Tables(spark, tables_dir).pnl_lines, years))
+
+
+def customer_overdue_history(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """Credit review: overdue days, highest overdue amount and amount now for each customer."""
+    return fin.customer_overdue_history(Tables(spark, tables_dir).ar_invoices, as_of)

@@ -9,10 +9,12 @@ table read it from the named warehouse, and compute its rows without writing if
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erpflow.operators import inventory as inv
+from erpflow.operators import supply
 from erpflow.plans.common import REPORT_DAY, as_doubles, context
 from erpflow.sources.tables import Tables
 from erpflow.sources.warehouse import Warehouse
@@ -24,6 +26,9 @@ OVERDUE_PO_TABLE = "reporting/overdue_purchase_orders"
 LATE_SHIPMENTS_TABLE = "reporting/late_shipments"
 PO_ITEMS_TABLE = "erp/po_items"
 
+# The quarter ends of the class review: the last day of each of the last five quarters.
+REVIEW_DAYS = ("2024-06-30", "2024-09-30", "2024-12-31", "2025-03-31", "2025-06-30")
+
 WEEKLY_DOUBLE_COLUMNS = ["final_net_consumption_quantity", "final_consumption_value"]
 
 
@@ -77,6 +82,19 @@ def abc_xyz_matrix(
     return inv.abc_xyz_matrix(abc_xyz_build(spark, tables_dir, as_of, warehouse))
 
 
+def abc_xyz_changes(spark: SparkSession, tables_dir: str, days: Sequence[dt.date | str] = REVIEW_DAYS) -> DataFrame:
+    """Quarterly review: materials whose ABC or XYZ class changed from one quarter end to the next."""
+    t = Tables(spark, tables_dir)
+    weekly = inv.weekly_consumption_windows(t.matdoc, t.material_ledger, t.material_texts, days)
+    return inv.class_changes(inv.abc_xyz(weekly, by="as_of"), days)
+
+
+def shortage_supply_cover(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
+    """What each short material lacks, what is on order, and the day on which the orders cover it."""
+    t = Tables(spark, tables_dir)
+    return supply.supply_cover(supply.stock_shortages(t.stock_weekly), supply.open_receipts(t.po_items, t.po_schedule, as_of))
+
+
 def unpriced_movements(spark: SparkSession, tables_dir: str, as_of: dt.date | str = REPORT_DAY) -> DataFrame:
     """Consumption movements of the trailing 52 weeks that the valuation cannot price, by reason."""
     t = Tables(spark, tables_dir)

@@ -98,3 +98,8 @@ def object_graph(
         _fill(wh, types, "relationship_types", RELATIONSHIP_TYPE_COLUMNS, ["Relationship_ID"]),
         _fill(wh, ends, "relationships", RELATIONSHIP_COLUMNS, list(RELATIONSHIP_COLUMNS)),
     )
+
+
+def migration_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which warehouse objects can migrate, each after everything that feeds it."""
+    return lin.migration_waves(Tables(spark, tables_dir).bw_transformations)
