@@ -167,7 +167,28 @@ def weekly_sums(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Net quantity and value per material and Sunday-start week with movements (and per ``by``)."""
     return priced.groupBy(
         *by, F.col("matnr").alias("materialnumber"), sunday_week_start(F.col("budat")).alias("consumption_week")
-    ).agg(F.sum("signed_qty").alias("qty"), F.sum("consumption_value").alias("value"))
+    ).agg(
+        F.sum("signed_qty").alias("qty"), F.sum("consumption_value").alias("value"), F.count("*").alias("movements")
+    )
+
+
+def updated_sums(sums: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Weekly sums (:func:`weekly_sums`) after movements were removed and added, with what they were before.
+
+    Per material and week: ``qty, value, movements`` and ``old_qty, old_value``. Only the sums and the changed movements are
+    read. A week whose last movement went has ``movements`` 0.
+    """
+    names = ["qty", "value", "movements"]
+
+    def part(df: DataFrame, sign: int, before: bool) -> DataFrame:
+        signed = [(F.col(c) * sign).cast(sums.schema[c].dataType).alias(c) for c in names]
+        old = [(F.col(c) if before else F.lit(None)).cast(sums.schema[c].dataType).alias(f"old_{c}") for c in names[:2]]
+        return df.select("materialnumber", "consumption_week", *signed, *old)
+
+    parts = part(sums, 1, True).union(part(weekly_sums(removed), -1, False)).union(part(weekly_sums(added), 1, False))
+    return parts.groupBy("materialnumber", "consumption_week").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(parts.schema[c].dataType).alias(c) for c in [*names, "old_qty", "old_value"]]
+    )
 
 
 def _dense_weeks(active: DataFrame, keys: Sequence[str], first_week: Column, last_week: Column) -> DataFrame:
@@ -209,12 +230,16 @@ def weekly_consumption(
     and its 53-week calendar is expanded from that map with zeros for idle
     weeks. Quantity sums stay exact decimals.
     """
+    return weekly_table(weekly_sums(priced), texts, as_of, weeks)
+
+
+def weekly_table(sums: DataFrame, texts: DataFrame, as_of: dt.date | str, weeks: int = 52) -> DataFrame:
+    """The rows of :func:`weekly_consumption` from the sums of the weeks with movements (:func:`weekly_sums`)."""
     as_of_d = to_date_value(as_of)
     first_week = sunday_week_start_value(weeks_back_start(as_of_d, weeks))
     last_week = sunday_week_start_value(as_of_d)
 
-    active = weekly_sums(priced)
-    weekly = _dense_weeks(active, ["materialnumber"], F.lit(first_week), F.lit(last_week))
+    weekly = _dense_weeks(sums, ["materialnumber"], F.lit(first_week), F.lit(last_week))
     names = texts.select(
         F.col("materialnumber_matnr").alias("materialnumber"),
         F.col("materialtext_maktx").alias("materialtext"),
@@ -787,3 +812,31 @@ def late_shipments(
         "planned_delivery_date",
         F.datediff("actual_goods_issue_date", "planned_delivery_date").alias("days_late"),
     )
+
+
+def kpi_board(stock: DataFrame, overdue: DataFrame, late: DataFrame) -> DataFrame:
+    """One row per material with a finding in the stock, overdue purchase order or late shipment table.
+
+    ``obsolete``, ``last_shortage`` (latest week below safety stock), ``overdue_lines, overdue_quantity``,
+    ``late_items, max_days_late``; 0, false or NULL where a table has nothing. Rows without a material are left out.
+    Each table is summed up per material before they meet.
+    """
+    short = F.col("CriticalShortageIndicator") == SHORTAGE
+    parts = [
+        stock.groupBy(F.col("MaterialNumber").alias("materialnumber")).agg(
+            F.max(F.col("ObsoleteStock").isNotNull()).alias("obsolete"), F.max(F.when(short, F.col("currentdate"))).alias("last_shortage")
+        ).filter("obsolete OR last_shortage IS NOT NULL"),
+        overdue.groupBy("materialnumber").agg(F.count("*").alias("overdue_lines"), F.sum("Quantity").alias("overdue_quantity")),
+        late.groupBy(F.col("material_number").alias("materialnumber")).agg(
+            F.count("*").alias("late_items"), F.max("days_late").alias("max_days_late")
+        ),
+    ]
+    met = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).filter("materialnumber IS NOT NULL")
+    return met.groupBy("materialnumber").agg(
+        F.coalesce(F.max("obsolete"), F.lit(False)).alias("obsolete"),
+        F.max("last_shortage").alias("last_shortage"),
+        F.coalesce(F.sum("overdue_lines"), F.lit(0)).alias("overdue_lines"),
+        F.coalesce(F.sum("overdue_quantity"), F.lit(0)).cast("decimal(28,3)").alias("overdue_quantity"),
+        F.coalesce(F.sum("late_items"), F.lit(0)).alias("late_items"),
+        F.coalesce(F.max("max_days_late"), F.lit(0)).cast("int").alias("max_days_late"),
+    )

@@ -128,10 +128,9 @@ def load_sketches(rows: DataFrame, keys: Sequence[str], ts: str = "recordstamp")
 
     A load is what was stamped on one UTC day. NULL is a value in a key. The sketch has a fixed size however many keys there are.
     """
-    parts = [part for k in keys for part in (F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))]
     day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
     return rows.groupBy(day.alias("load_date")).agg(
-        F.count("*").alias("rows_loaded"), F.hll_sketch_agg(F.xxhash64(*parts), SKETCH_BITS).alias("sketch")
+        F.count("*").alias("rows_loaded"), F.hll_sketch_agg(_key_hash(keys), SKETCH_BITS).alias("sketch")
     )
 
 
@@ -148,3 +147,62 @@ def key_growth(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").cast("double").alias("keys_loaded"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("keys_so_far"),
     )
+
+
+# Key ranges that two tables are compared by at first.
+DIGEST_RANGES = 65_536
+
+
+def _ranges(df: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """``__range, rows, digest``: number and order-independent checksum of the rows in each range of key hashes."""
+    row_hash = _key_hash(df.columns).cast("decimal(20,0)")
+    return df.groupBy(F.pmod(_key_hash(keys), F.lit(ranges)).alias("__range")).agg(
+        F.count("*").alias("rows"), F.sum(row_hash).alias("digest")
+    )
+
+
+def key_findings(got: DataFrame, expected: DataFrame, keys: Sequence[str], ranges: int = DIGEST_RANGES) -> DataFrame:
+    """``keys, finding, differing_columns`` for every key on which two tables of the same columns disagree.
+
+    ``expected`` has one row per key. The finding is the first that applies: 'missing' from ``got``, 'unexpected' there,
+    'repeated' there, or 'different' in the columns named, in order. NULL equals NULL, also in keys.
+
+    Both tables are first summed up by ranges of their keys' hashes. Only rows of ranges whose sums
+    differ are shuffled and compared, so tables that mostly agree cost little more than reading them.
+    """
+    compared = [c for c in got.columns if c not in keys]
+    theirs = _ranges(expected.select(got.columns), keys, ranges).select(
+        "__range", F.col("rows").alias("__rows"), F.col("digest").alias("__digest")
+    )
+    same = F.col("rows").eqNullSafe(F.col("__rows")) & F.col("digest").eqNullSafe(F.col("__digest"))
+    # At most ``ranges`` numbers, whatever the tables hold.
+    suspect = F.broadcast(_ranges(got, keys, ranges).join(theirs, "__range", "full").filter(~same).select("__range"))
+
+    def rows_of(df: DataFrame, side: str) -> DataFrame:
+        ranged = df.withColumn("__range", F.pmod(_key_hash(keys), F.lit(ranges))).join(suspect, "__range", "left_semi")
+        values = F.struct(*compared)
+        return ranged.select(*keys, *[(values if s == side else F.lit(None)).alias(s) for s in ("__got", "__expected")])
+
+    # Equal rows of a key are counted and kept once, so a key that is repeated very often stays small.
+    distinct = rows_of(got, "__got").union(rows_of(expected, "__expected")).groupBy(*keys, "__got", "__expected").agg(
+        F.count("*").alias("__n")
+    )
+    by_key = distinct.groupBy(*keys).agg(
+        F.sum(F.when(F.col("__got").isNotNull(), F.col("__n"))).alias("__n_got"),
+        F.collect_list("__got").alias("__rows"),
+        F.first("__expected", ignorenulls=True).alias("__want"),
+    )
+
+    def differs(column: str):
+        return F.exists("__rows", lambda row: ~row[column].eqNullSafe(F.col("__want")[column]))
+
+    both = F.col("__n_got").isNotNull() & F.col("__want").isNotNull()
+    names = F.array_compact(F.array(*[F.when(both & differs(c), F.lit(c)) for c in compared]))
+    finding = (
+        F.when(F.col("__n_got").isNull(), "missing")
+        .when(F.col("__want").isNull(), "unexpected")
+        .when(F.col("__n_got") > 1, "repeated")
+        .when(F.size("differing_columns") > 0, "different")
+    )
+    found = by_key.withColumn("differing_columns", names).withColumn("finding", finding)
+    return found.filter("finding IS NOT NULL").select(*keys, "finding", "differing_columns")

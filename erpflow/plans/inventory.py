@@ -236,3 +236,12 @@ def late_shipments(
     """Delivery items shipped after the sales order's planned delivery date."""
     return inv.late_shipments(delivery_items, deliveries, order_items, orders)
 
+
+
+def inventory_kpi_board(warehouse: Warehouse) -> DataFrame:
+    """Every material with a finding in the built reporting tables: obsolete, short, overdue from suppliers or shipped late.
+
+    Reads the stock, purchase order and late shipment tables of the warehouse and changes none of them.
+    """
+    tables = (warehouse.read(name) for name in (SAFETY_OBSOLETE_TABLE, OVERDUE_PO_TABLE, LATE_SHIPMENTS_TABLE))
+    return inv.kpi_board(*tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from erpflow.plans.common import FOCUS_MATERIAL, context
 from erpflow.plans.inventory import LATE_SHIPMENTS_TABLE, OVERDUE_PO_TABLE, SAFETY_OBSOLETE_TABLE
 from erpflow.sources import upkeep
-from erpflow.sources.tables import Tables
+from erpflow.sources.tables import MATDOC_KEYS, Tables
 from erpflow.sources.warehouse import Warehouse
 
 # Reporting tables holding material rows, with the name of their material column.
@@ -46,6 +47,20 @@ TRANSFORMATION_REQUIRED = ["tranid", "objvers", "sourcename", "targetname"]
 MIGRATION_PROPERTIES = {"format-version": "2"}
 
 
+# The tables of a full migration with the columns that identify a row.
+MIGRATED_TABLES = {
+    "matdoc": MATDOC_KEYS,
+    "material_ledger": ["materialnumber_matnr", "valuationarea_bwkey", "fiscalyear", "postingperiod"],
+    "material_texts": ["materialnumber_matnr"],
+    "po_headers": ["ebeln"],
+    "po_items": ["ebeln", "ebelp"],
+    "po_schedule": ["ebeln", "ebelp", "etenr"],
+    "ar_invoices": ["invoice_id"],
+    "bw_transformations": ["tranid", "objvers"],
+}
+MIGRATION_COUNTS = ["rows_read", "repeats_dropped", "rows_quarantined", "rows_migrated"]
+
+
 def _material_tables(tables: Tables) -> dict:
     return {name: (tables.table(name), col) for name, col in MATERIAL_TABLES.items()}
 
@@ -117,3 +132,26 @@ def migrate_table(
         table_format,
         properties,
     )
+
+
+def migrate_erp_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: str | None = None,
+    namespace: str = "erp_unique",
+    table_format: str = "parquet",
+    properties: Mapping[str, str] = MIGRATION_PROPERTIES,
+) -> DataFrame:
+    """Migrate the ERP tables into a namespace where every key stands once, and account for every row.
+
+    Rows of a key that contradict each other are set aside in a quarantine table.
+    """
+    tables, wh = context(spark, tables_dir, warehouse)
+    location = wh.path(f"{namespace}/{uuid.uuid4().hex}")
+    report = []
+    for name, keys in MIGRATED_TABLES.items():
+        counts = upkeep.migrate_unique(
+            spark, tables.table(name), keys, namespace, name, location, table_format=table_format, properties=properties
+        )
+        report.append((name, *[counts[c] for c in MIGRATION_COUNTS]))
+    return spark.createDataFrame(report, ", ".join(["table_name string", *[f"{c} bigint" for c in MIGRATION_COUNTS]]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,3 +148,36 @@ def migrate_table(
     spark.sql(f"CREATE TABLE {name} ({cols}) USING {table_format} LOCATION '{location}'{tblprops}")
     source.write.insertInto(name, overwrite=True)
     return spark.table(name)
+
+
+def split_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a table with ``copies``, how often each stands there, and ``conflict``: its key has other rows too.
+
+    NULL equals NULL. Repeated rows are counted before rows of one key meet.
+    """
+    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return distinct.withColumn("conflict", F.count("*").over(Window.partitionBy(*keys)) > 1)
+
+
+def migrate_unique(
+    spark: SparkSession, source: DataFrame, keys: Sequence[str], namespace: str, table: str, location: str, **options
+) -> dict[str, int]:
+    """Copy a table into ``namespace.table`` so that every key stands once; see :func:`migrate_table` for ``options``.
+
+    Repeated rows are copied once. Where a key has several different rows, all of them go to ``<table>_quarantine`` instead.
+    Returns the number of rows read, dropped, set aside and copied. Raises ``RuntimeError`` if the written tables
+    don't hold what was read.
+    """
+    split = f"{location}/{table}_split"
+    split_by_key(source, keys).write.parquet(split)
+    rows = spark.read.parquet(split)
+    found = {r["conflict"]: r for r in rows.groupBy("conflict").agg(F.sum("copies").alias("read"), F.count("*").alias("kept")).collect()}
+    counts = {"rows_read": sum(r["read"] for r in found.values())}
+    for conflict, name in ((True, f"{table}_quarantine"), (False, table)):
+        part = rows.filter(F.col("conflict") == conflict).select(source.columns)
+        written = migrate_table(spark, part, namespace, name, f"{location}/{name}", **options)
+        counts["rows_quarantined" if conflict else "rows_migrated"] = n = written.count()
+        if n != (found[conflict]["kept"] if conflict in found else 0):
+            raise RuntimeError(f"{namespace}.{name} holds {n} rows, not those that were read")
+    counts["repeats_dropped"] = counts["rows_read"] - counts["rows_quarantined"] - counts["rows_migrated"]
+    return counts
