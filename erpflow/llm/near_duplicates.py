@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -62,11 +61,6 @@ def band_shape(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -
     return best
 
 
-@lru_cache(maxsize=500_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def ngram_hashes(text: str, words: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word n-grams, lower-cased.
 
@@ -75,7 +69,7 @@ def ngram_hashes(text: str, words: int = WORDS) -> np.ndarray:
     tokens = text.lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hash, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     n = min(words, len(tokens))
     grams = np.zeros(len(tokens) - n + 1, np.uint64)
     for k in range(n):
