@@ -2,13 +2,15 @@
 
 Each round is one join of the current frontier with the edges plus an anti
 join against what is already known. The loop stops when a round adds nothing,
-so cycles end by themselves. Every round's result is checkpointed to the
+so cycles end by themselves. Every round's result is written to the
 session's reliable checkpoint folder: the plan stays short however deep the
 walk goes, and a lost executor recomputes one round, not the whole walk.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,14 @@ from erpflow.sources.warehouse import checkpoint_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The same rows, written to the checkpoint folder and read back.
+
+    A checkpointed DataFrame would keep what the optimizer knows about its columns, and over many rounds that knowledge grows
+    until planning takes longer than the work.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/graph-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reachable_edges(edges: DataFrame, seeds: DataFrame) -> DataFrame:

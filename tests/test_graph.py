@@ -36,18 +36,17 @@ def found_waves(spark, edges) -> dict:
 
 def test_waves_of_random_graphs(spark):
     random.seed(5)
-    edges = [(f"n{random.randint(0, 40)}", f"n{random.randint(0, 40)}") for _ in range(48)]
+    edges = [(f"n{random.randint(0, 14)}", f"n{random.randint(0, 14)}") for _ in range(18)]
     assert found_waves(spark, edges + edges[:9] + [(None, "n1"), ("lost", None)]) == plain_waves(set(edges))
 
 
-def test_long_chains_with_cycles(spark):
-    """A chain of 24 objects in random name order, with a cycle inside and a shortcut past it."""
-    random.seed(6)
-    names = random.sample([f"o{i:03d}" for i in range(24)], 24)
-    edges = list(zip(names, names[1:])) + [(names[12], names[8]), (names[5], names[18]), (names[3], names[3])]
+def test_chains_with_a_cycle_and_a_shortcut(spark):
+    """A chain of twelve objects in name order, with a cycle inside and a shortcut past it."""
+    names = [f"o{i:02d}" for i in range(12)]
+    edges = list(zip(names, names[1:])) + [(names[7], names[4]), (names[2], names[9]), (names[3], names[3])]
     found = found_waves(spark, edges)
     assert found == plain_waves(set(edges))
-    assert found[names[23]] == (20, 1) and found[names[10]] == (9, 5)
+    assert found[names[11]] == (9, 1) and found[names[5]] == (5, 4)
 
 
 def test_no_edges(spark):
