@@ -68,6 +68,9 @@ LEADING_FURNITURE_WORDS = frozenset({"widget", "widgets"})
 # Elements that are never furniture themselves, whatever their class says.
 FRAME_TAGS = frozenset({"html", "body", "main", "article"})
 
+# Elements within or above an article's running text. Their names say what they link to or speak of, not that they are furniture.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 a abbr b cite code em i kbd mark q s small span strong sub sup time u var".split())
+
 # Lines on either side that a density is smoothed over, as a standard deviation.
 SMOOTHING_LINES = 1.5
 
@@ -174,7 +177,8 @@ class _Lines(HTMLParser):
         top = self._stack[-1]
         attributes = dict(attrs)
         skipped = top.skipped or _is_left_out(tag, attributes, top.in_article)
-        named = not skipped and _has_furniture_name(attributes, top.in_article)
+        in_text = tag in TEXT_TAGS and top.in_article
+        named = not skipped and not in_text and _has_furniture_name(attributes, top.in_article)
         if tag in BLOCK_TAGS or named or skipped != top.skipped:
             region = top.region
             if named or (tag in BLOCK_TAGS and tag != "p"):

@@ -36,7 +36,9 @@ def default_tokenizer() -> str:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failure bits and the verdict of the default policy for every document."""
     ledger = quality_ledger(read_table(spark, tables_dir, "documents"))
-    return ledger.withColumns({"base_failed": ~passes(BASE_POLICY), "kept": passes(DEFAULT_POLICY)})
+    judged = ledger.withColumns({"base_failed": ~passes(BASE_POLICY), "kept": passes(DEFAULT_POLICY)})
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

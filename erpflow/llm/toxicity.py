@@ -147,7 +147,7 @@ def score_toxicity(
     known = known.filter((fold != 0) & F.col("label").isin(0, 1)).dropDuplicates(["id"])
     # A hash of the id chooses the training rows, so their number is bounded and they can be broadcast.
     share = min(1.0, max_training_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) < int(share * (1 << 52)))
     examples = cut(texts.join(F.broadcast(chosen), "id").withColumn("calibrates", F.col("fold") == 1))
     stems = learn_stems(examples.filter("NOT calibrates"))
     rows = cut(examples.withColumns(toxicity_features(F.col("text"), stems)).drop("text"))

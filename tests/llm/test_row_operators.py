@@ -219,3 +219,12 @@ def test_tiles_cover_reordered_passages(spark):
     leaks = find_leaks(frame(spark, docs).dropDuplicates(), benchmark)
     assert sorted((r.doc_id, r.item_id, r.covered_words) for r in leaks.collect()) == [(0, 7, 30), (4, 7, 30)]
     assert find_leaks(frame(spark, docs), benchmark.limit(0)).count() == find_leaks(frame(spark, docs).limit(0), benchmark).count() == 0
+
+
+def test_headings_and_links_of_an_article_stay_whatever_their_names():
+    text = "Some words stand here for the text. " * 8
+    page = (
+        f"<main><article><h1>Title</h1><p>{text}</p><h2 id='related-work'>Related work</h2>"
+        f"<p>See the <a class='search-link'>index of terms</a> for more.</p><p>{text}</p></article></main>"
+    )
+    assert main_text(page).split("\n\n")[2:4] == ["Related work", "See the index of terms for more."]
