@@ -12,7 +12,10 @@ MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 
 def to_date_value(value: str | dt.date | None) -> dt.date:
-    """Turn a date or a text such as ``2025-04-13`` or ``13-Apr-25`` into a ``datetime.date`` (today when None)."""
+    """Turn a date or a text such as ``2025-04-13`` or ``13-Apr-25`` into a ``datetime.date`` (today when None).
+
+    Years of two digits lie between 1970 and 2069.
+    """
     if value is None:
         return dt.date.today()
     if isinstance(value, dt.datetime):
@@ -21,7 +24,10 @@ def to_date_value(value: str | dt.date | None) -> dt.date:
         return value
     parts = str(value).split("-")
     if len(parts) == 3 and parts[1].title() in MONTHS:
-        return dt.date(2000 + int(parts[2]), MONTHS.index(parts[1].title()) + 1, int(parts[0]))
+        year = int(parts[2])
+        if len(parts[2]) <= 2:
+            year += 1900 if year >= 70 else 2000
+        return dt.date(year, MONTHS.index(parts[1].title()) + 1, int(parts[0]))
     return dt.date.fromisoformat(str(value))
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from erpflow.functions.dates import months_before, sunday_week_start, sunday_week_start_value, weeks_back_start
+from erpflow.functions.dates import months_before, sunday_week_start, sunday_week_start_value, to_date_value, weeks_back_start
 from erpflow.functions.exprs import like_any, like_pattern, nullify_sentinels
 
 
@@ -45,3 +45,8 @@ def test_sentinels_become_null_by_type(spark):
         [("", 0, dt.date(1970, 1, 1), " ", 1.5)], "s string, n int, d date, blank string, x double")
     row = nullify_sentinels(df, exclude=["x"]).first()
     assert (row.s, row.n, row.d, row.blank, row.x) == (None, None, None, " ", 1.5)
+
+
+def test_years_of_report_dates():
+    read = [to_date_value(text).year for text in ("13-Apr-25", "13-Apr-69", "13-Apr-70", "13-Apr-95", "13-apr-2025", "2025-04-13")]
+    assert read == [2025, 2069, 1970, 1995, 2025, 2025]
