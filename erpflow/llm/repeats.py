@@ -234,6 +234,13 @@ def repeated_spans(
         joined["end"] += joined["first"]
         return joined[span_schema.names]
 
+    def compare_in_portions(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Compare whole anchors, ``SORTED_BYTES`` of cut-outs at a time or one anchor that has more."""
+        before = rows["context"].str.len().fillna(0).cumsum()
+        portion = before.groupby(rows["anchor"]).transform("min") // SORTED_BYTES
+        for _, part in rows.groupby(portion):
+            yield compare(part)
+
     def sort_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         size = 0
@@ -245,11 +252,11 @@ def repeated_spans(
                 # The last anchor may go on in the next batch.
                 whole = rows["anchor"] != rows["anchor"].iloc[-1]
                 if whole.any():
-                    yield compare(rows[whole])
+                    yield from compare_in_portions(rows[whole])
                 held = [rows[~whole]]
                 size = held[0]["context"].str.len().sum()
         if held:
-            yield compare(pd.concat(held, ignore_index=True))
+            yield from compare_in_portions(pd.concat(held, ignore_index=True))
 
     def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
