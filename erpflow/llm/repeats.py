@@ -34,10 +34,10 @@ ANCHOR_BYTES = 64
 
 # Windows whose anchors a task looks for at once, the bytes of cut-outs that it sorts at once, and the
 # places of one anchor above which its windows are compared by a shuffle instead. A cut-out has less than two passages'
-# bytes, so those of one anchor are 4 MB at most, and sorting them takes about 50 times as much.
+# bytes, so those of one anchor are 16 MB at most, and sorting them takes about 50 times as much.
 WINDOWS_AT_ONCE = 1 << 20
 SORTED_BYTES = 2 << 20
-SORTED_CONTEXTS = 5_000
+SORTED_CONTEXTS = 20_000
 
 # The bytes of cut-outs in a batch, and the cut-outs that a task remembers having sent.
 CUT_BYTES = 8 << 20
