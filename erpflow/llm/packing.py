@@ -28,9 +28,9 @@ from erpflow.llm.common import text_or_empty
 MAX_LENGTH = 4096
 ID_BYTES = 4
 
-# Encoded words that a Python process remembers, about 200 MB, and the bytes of ids in a batch.
-REMEMBERED_WORDS = 1_000_000
-BATCH_BYTES = 16 << 20
+# Encoded words that a Python process remembers, about 50 MB, and the bytes of ids in a batch.
+REMEMBERED_WORDS = 250_000
+BATCH_BYTES = 4 << 20
 
 # Between an ASCII letter and the punctuation behind it, but for apostrophes, which can belong to the word.
 WORD_END = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")

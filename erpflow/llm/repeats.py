@@ -34,11 +34,14 @@ ANCHOR_BYTES = 64
 
 # Windows whose anchors a task looks for at once, the bytes of cut-outs that it sorts at once, and the
 # places of one anchor above which its windows are compared by a shuffle instead. A cut-out has less than two passages'
-# bytes, so those of one anchor are 16 MB at most, and sorting them takes about 50 times as much.
-WINDOWS_AT_ONCE = 1 << 20
+# bytes, so those of one anchor are 16 MB at most, and sorting them takes about 20 times as much.
+WINDOWS_AT_ONCE = 1 << 18
 SORTED_BYTES = 2 << 20
 SORTED_CONTEXTS = 20_000
 
+# The members of nested ranges that are compared at once.
+MEMBERS_AT_ONCE = 1 << 17
+
 # The bytes of cut-outs in a batch, and the cut-outs that a task remembers having sent.
 CUT_BYTES = 8 << 20
 REMEMBERED_CONTEXTS = 200_000
@@ -73,25 +76,24 @@ def anchors(data: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[np.nd
         yield at[first] + base, first + base, last + base, hashes[at[first]].view(np.int64)
 
 
-def _repeated_in(contexts: list[bytes], places: np.ndarray, groups: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """``context, start, end`` of strings that two contexts of a group have around their anchors.
+def _repeated_in(contexts: list[bytes], places: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and from its anchor on each context shares with others of its group; zeros if none.
 
-    ``places`` are the anchors' places in the contexts and ``groups`` ascending numbers.
+    Only strings of ``length`` bytes or more count. All of a context's strings hold its anchor, so together they are one
+    span. ``places`` are the anchors' places in the contexts and ``groups`` ascending numbers.
     """
+    lead, reach = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
     sizes = np.array([len(c) for c in contexts])
     data = np.frombuffer(b"".join(contexts), np.uint8)
-    ends = sizes.cumsum()
-    begins = ends - sizes
-    at = begins + places
-    forward, backward = HashedBytes(data), HashedBytes(data[::-1].copy())
-    # Read backwards, a context's left side runs from the mirrored anchor to the mirrored begin.
-    left, left_end = len(data) - at, len(data) - begins
+    at = sizes.cumsum() - sizes + places
+    behind = sizes - places
+    hashed = HashedBytes(data)
 
     rank = np.empty(len(at), np.int64)
-    rank[forward.sort(at, ends, groups)] = np.arange(len(at))
-    order = backward.sort(left, left_end, groups)
+    rank[hashed.sort(at, behind, groups)] = np.arange(len(at))
+    order = hashed.sort(at, places, groups, backwards=True)
     a, b = order[:-1], order[1:]
-    shared = backward.common(left[a], left[b], np.minimum(places[a], places[b]))
+    shared = hashed.common(at[a], at[b], np.minimum(places[a], places[b]), backwards=True)
     shared[groups[a] != groups[b]] = -1
 
     # Ranges of the backward order whose members share so many bytes before the anchor, and no wider range does.
@@ -105,10 +107,10 @@ def _repeated_in(contexts: list[bytes], places: np.ndarray, groups: np.ndarray,
         if depth >= 0 and (not pending or pending[-1][1] < depth):
             pending.append((start, depth))
     if not ranges:
-        return
+        return lead, reach
     starts, stops, depths = np.array(ranges).T
     # Ranges in portions, as members of nested ranges stand in each of them.
-    portions = np.flatnonzero(np.diff((stops - starts).cumsum() // 1_000_000, prepend=-1))
+    portions = np.flatnonzero(np.diff((stops - starts).cumsum() // MEMBERS_AT_ONCE, prepend=-1))
     for low, high in zip(portions, np.append(portions[1:], len(starts)), strict=True):
         counts = stops[low:high] - starts[low:high]
         range_of = np.repeat(np.arange(low, high), counts)
@@ -116,18 +118,29 @@ def _repeated_in(contexts: list[bytes], places: np.ndarray, groups: np.ndarray,
         by_right = np.lexsort((rank[member], range_of))
         member, range_of = member[by_right], range_of[by_right]
         a, b = member[:-1], member[1:]
-        after = forward.common(at[a], at[b], np.minimum(ends[a] - at[a], ends[b] - at[b]))
+        after = hashed.common(at[a], at[b], np.minimum(behind[a], behind[b]))
         before = depths[range_of[:-1]]
-        for k in np.flatnonzero((range_of[:-1] == range_of[1:]) & (before + after >= length)):
-            one, two, back, on = int(a[k]), int(b[k]), int(before[k]), int(after[k])
-            p, q = int(places[one]), int(places[two])
-            if contexts[one][p - back : p + on] != contexts[two][q - back : q + on]:
+        long_enough = (range_of[:-1] == range_of[1:]) & (before + after >= length)
+
+        def grows(k: np.ndarray | int) -> np.ndarray:
+            """Whether a match adds to the span of either of its contexts."""
+            one, two = a[k], b[k]
+            return (before[k] > np.minimum(lead[one], lead[two])) | (after[k] > np.minimum(reach[one], reach[two]))
+
+        found = np.flatnonzero(long_enough)
+        for k in found[grows(found)]:
+            if not grows(k):
+                continue
+            pair, back, on = [a[k], b[k]], int(before[k]), int(after[k])
+            (one, p), (two, q) = ((contexts[c], int(places[c])) for c in pair)
+            if one[p - back : p + on] != two[q - back : q + on]:
                 # The hashes collided: what counts is the bytes.
-                on = len(commonprefix([contexts[one][p:], contexts[two][q:]]))
-                back = len(commonprefix([contexts[one][:p][::-1], contexts[two][:q][::-1]]))
+                on = len(commonprefix([one[p:], two[q:]]))
+                back = len(commonprefix([one[:p][::-1], two[:q][::-1]]))
             if back + on >= length:
-                yield one, p - back, p + on
-                yield two, q - back, q + on
+                lead[pair] = np.maximum(lead[pair], back)
+                reach[pair] = np.maximum(reach[pair], on)
+    return lead, reach
 
 
 def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -223,12 +236,10 @@ def repeated_spans(
         spans = [(c, 0, len(t)) for c, t in zip(distinct["code"], distinct["context"], strict=True) if copies[c] > 1]
         several = distinct[distinct.duplicated("anchor", keep=False)]
         if len(several):
-            codes, groups = several["code"].to_numpy(), pd.factorize(several["anchor"])[0]
-            by_code: dict[int, list[tuple[int, int]]] = {}
-            for i, start, end in set(_repeated_in(several["context"].tolist(), several["place"].to_numpy(), groups, length)):
-                if copies[codes[i]] == 1:
-                    by_code.setdefault(codes[i], []).append((start, end))
-            spans += [(c, start, end) for c, found in by_code.items() for start, end in merged_spans(found)]
+            codes, places, groups = several["code"].to_numpy(), several["place"].to_numpy(), pd.factorize(several["anchor"])[0]
+            lead, reach = _repeated_in(several["context"].tolist(), places, groups, length)
+            shared = (reach + lead > 0) & (copies[codes] == 1)
+            spans += zip(codes[shared], (places - lead)[shared], (places + reach)[shared], strict=True)
         joined = rows[[*key, "first", "code"]].merge(pd.DataFrame(spans, columns=["code", "start", "end"]), on="code")
         joined["start"] += joined["first"]
         joined["end"] += joined["first"]
