@@ -21,6 +21,9 @@ from erpflow.operators.sizing import broadcast_if_small
 SEED_WORDS = 5
 COVERAGE = 0.5
 
+# Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
 _BASE = 1_000_003
 _MODULUS = (1 << 61) - 1
 
@@ -121,8 +124,9 @@ def greedy_tiles(doc: list[str], item: list[str], shortest: int = SEED_WORDS) ->
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    """Lower-case runs of letters and digits; in scripts without spaces, every character is a word."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
 def _seeds(words: str, length: int) -> Column:
@@ -146,7 +150,7 @@ def find_leaks(
 
     A pair is returned if common runs of at least ``seed_words`` words cover the
     share ``coverage`` of the item. ``tiles`` places them in words of letters and
-    digits, lower-cased.
+    digits, lower-cased. Each character of a script without spaces, such as Chinese, counts as a word.
 
     NULL and empty texts match nothing, and neither do items of fewer than
     ``seed_words`` words, which ordinary text holds by chance. Items with the same id and

@@ -43,7 +43,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class, number of links and group of near-duplicates for every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    found = near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links", "group_id")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,10 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from erpflow.llm.common import cut, text_or_empty
 from erpflow.llm.components import connected_groups
@@ -88,41 +90,44 @@ def _minhash(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.
     return least
 
 
-def _signatures(docs: DataFrame, id_column: str, words: int, bands: int, rows: int) -> DataFrame:
-    """``id, set_id, n_grams, bands`` for every document; ``set_id`` is NULL without n-grams."""
+def _signatures(texts: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
+    """``id, text_hash, set_id, n_grams, bands`` for every row of ``id, text_hash, text``; ``set_id`` is NULL without n-grams."""
     schema = T.StructType(
         [
-            T.StructField("id", docs.schema[id_column].dataType),
+            T.StructField("id", texts.schema["id"].dataType),
+            T.StructField("text_hash", T.LongType()),
             T.StructField("set_id", T.BinaryType()),
             T.StructField("n_grams", T.LongType()),
             T.StructField("bands", T.ArrayType(T.LongType())),
         ]
     )
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out_schema = to_arrow_schema(schema)
         random = np.random.default_rng(7)
         factors = random.integers(0, 2**31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
         offsets = random.integers(0, 2**32, bands * rows, np.uint32)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                grams = ngram_hashes(text, words)
+            set_ids, sizes, signed = [], [], []
+            for text in batch.column(2):
+                grams = ngram_hashes(text.as_py(), words)
+                sizes.append(len(grams))
                 if not len(grams):
-                    out.append((doc_id, None, 0, None))
+                    set_ids.append(None)
+                    signed.append(None)
                     continue
                 minima = _minhash(grams, factors, offsets).astype(np.uint64).reshape(bands, rows)
                 band = np.zeros(bands, np.uint64)
                 for r in range(rows):
                     band = (band ^ minima[:, r]) * _MIX
                     band ^= band >> np.uint64(31)
-                set_id = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
-                out.append((doc_id, set_id, len(grams), band.view(np.int64)))
-            yield pd.DataFrame(out, columns=schema.names)
+                set_ids.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
+                signed.append(band.view(np.int64))
+            made = [pa.array(c, out_schema.field(i).type) for i, c in enumerate((set_ids, sizes, signed), 2)]
+            columns = [batch.column(0).cast(out_schema.field(0).type), batch.column(1), *made]
+            yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
 
-    texts = docs.filter(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), text_or_empty("text").alias("text")
-    )
-    return texts.mapInPandas(sign, schema)
+    return texts.select("id", "text_hash", "text").mapInArrow(sign, schema)
 
 
 def _compare(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> Iterator[np.ndarray]:
@@ -147,22 +152,19 @@ def _compare(left: list[np.ndarray], right: list[np.ndarray] | None, similarity:
 def _verified_links(members: DataFrame, similarity: float, words: int) -> DataFrame:
     """``a, links, b``: documents that a class is similar to, by task, and a class it hangs together with.
 
-    ``members``: ``id, copies, n_grams, group_id, text``. The similar classes of a task that
-    hang together all name the smallest of them as ``b``.
+    ``members``: ``set_id, copies, n_grams, group_id, text``. The similar classes of a task that
+    hang together all name the same of them as ``b``.
     """
-    id_type = members.schema["id"].dataType
-    schema = T.StructType(
-        [T.StructField("a", id_type), T.StructField("links", T.LongType()), T.StructField("b", id_type)]
-    )
+    schema = "a binary, links long, b binary"
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         low = (group["block"] == group["low"]).to_numpy()
         one = group["low"].iloc[0] == group["high"].iloc[0]
         if not one and (low.all() or not low.any()):
             # One of the two blocks is empty; the other is compared with itself by a task of its own.
-            return pd.DataFrame({"a": group["id"][:0], "links": group["copies"][:0], "b": group["id"][:0]})
+            return pd.DataFrame({"a": group["set_id"][:0], "links": group["copies"][:0], "b": group["set_id"][:0]})
         order = np.argsort(~low, kind="stable")
-        ids, copies = group["id"].to_numpy()[order], group["copies"].to_numpy()[order]
+        ids, copies = group["set_id"].to_numpy()[order], group["copies"].to_numpy()[order]
         sets = [ngram_hashes(t, words) for t in group["text"].to_numpy()[order]]
         n_low = int(low.sum())
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -178,8 +180,7 @@ def _verified_links(members: DataFrame, similarity: float, words: int) -> DataFr
             if len(joined) > 1:
                 root[np.isin(root, joined)] = joined[0]
         linked = links > 0
-        smallest = pd.Series(ids).groupby(root).transform("min").to_numpy()
-        return pd.DataFrame({"a": ids[linked], "links": links[linked], "b": smallest[linked]})
+        return pd.DataFrame({"a": ids[linked], "links": links[linked], "b": ids[root[linked]]})
 
     # A collection has as many blocks as its n-grams or classes need; a class goes to all pairs that hold its block.
     blocks = F.greatest(
@@ -188,11 +189,11 @@ def _verified_links(members: DataFrame, similarity: float, words: int) -> DataFr
     sizes = members.groupBy("group_id").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("classes"))
     placed = (
         members.join(sizes.filter("classes > 1"), "group_id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    columns = ["group_id", "low", "high", "block", "id", "copies", "text"]
+    columns = ["group_id", "low", "high", "block", "set_id", "copies", "text"]
     return placed.select(columns).groupBy("group_id", "low", "high").applyInPandas(compare, schema)
 
 
@@ -205,45 +206,60 @@ def near_duplicates(
     similarity: float = SIMILARITY,
     recall: float = RECALL,
 ) -> DataFrame:
-    """One row per document: ``id, class_id, n_links, group_id``.
+    """One row per document: ``id, class_id, n_links, group_id, text_hash, stands_for_group``.
 
     ``class_id`` is the smallest id with the same set of word n-grams, ``n_links``
     the number of other documents whose sets are at least ``similarity`` alike,
     copies included, and ``group_id`` the smallest id that is linked with the
     document directly or through others. A document without links has its own id in both.
+    ``stands_for_group`` is true for one text of each group, that of the smallest id.
 
     NULL texts are empty. Texts without words are not alike. Rows that repeat an id with the
-    same text are copies of each other; rows without an id are left out. An empty table gives no rows.
+    same text are copies of each other. Different texts under one id are documents of their own, which ``text_hash``
+    (the 64-bit xxHash of the text) tells apart. Rows without an id are left out. An empty table gives no rows.
+    Only the id and the text are read, so other columns cannot clash.
     """
     bands, rows = band_shape(similarity, recall)
-    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    signed = cut(_signatures(texts, "id", words, bands, rows))
+    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).filter("id IS NOT NULL")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    signed = cut(_signatures(texts, words, bands, rows))
 
     classes = cut(
         signed.filter("set_id IS NOT NULL")
         .groupBy("set_id")
         .agg(
-            F.min("id").alias("id"),
+            F.min(F.struct("id", "text_hash")).alias("first"),
             F.count("*").alias("copies"),
             F.first("n_grams").alias("n_grams"),
             F.first("bands").alias("bands"),
         )
     )
-    keys = classes.select("id", F.posexplode("bands").alias("band", "hash"))
-    shared = keys.groupBy("band", "hash").agg(F.min("id").alias("b"), F.max("id").alias("__last")).filter("b != __last")
-    met = keys.join(shared.drop("__last"), ["band", "hash"]).select(F.col("id").alias("a"), "b").distinct()
-    candidates = cut(connected_groups(met).join(classes.drop("set_id", "bands"), F.col("node") == F.col("id")))
-    members = candidates.select("id", "copies", "n_grams", "group_id").join(texts.dropDuplicates(["id"]), "id")
+    keys = classes.select("set_id", F.posexplode("bands").alias("band", "hash"))
+    shared = keys.groupBy("band", "hash").agg(F.min("set_id").alias("b"), F.max("set_id").alias("__last")).filter("b != __last")
+    met = keys.join(shared.drop("__last"), ["band", "hash"]).select(F.col("set_id").alias("a"), "b").distinct()
+    candidates = connected_groups(met).withColumnRenamed("node", "set_id").join(classes.drop("bands"), "set_id")
+    # One text for each class.
+    members = (
+        cut(candidates.select("set_id", "copies", "n_grams", "group_id", "first.id", "first.text_hash"))
+        .join(texts, ["id", "text_hash"])
+        .dropDuplicates(["id", "text_hash"])
+    )
 
     verified = cut(_verified_links(members, similarity, words))
-    links = verified.groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
-    groups = connected_groups(verified.select("a", "b")).withColumnRenamed("node", "class_id")
-
-    found = classes.select("set_id", F.col("id").alias("class_id"), "copies").join(links, "class_id", "left")
-    found = found.join(groups, "class_id", "left")
-    return signed.select("id", "set_id").join(found, "set_id", "left").select(
+    links = verified.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
+    groups = connected_groups(verified.select("a", "b")).withColumnRenamed("node", "set_id")
+    leaders = groups.join(classes.select("set_id", "first"), "set_id").groupBy("group_id").agg(F.min("first").alias("leader"))
+
+    found = classes.select("set_id", "first", "copies").join(links, "set_id", "left")
+    found = found.join(groups.join(leaders, "group_id").select("set_id", "leader"), "set_id", "left")
+    leader = F.coalesce("leader", "first")
+    return signed.select("id", "text_hash", "set_id").join(found, "set_id", "left").select(
         F.col("id").alias(id_column),
-        F.coalesce("class_id", "id").alias("class_id"),
+        F.coalesce("first.id", "id").alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce("group_id", "class_id", "id").alias("group_id"),
+        F.coalesce(leader["id"], "id").alias("group_id"),
+        "text_hash",
+        F.coalesce((leader["id"] == F.col("id")) & (leader["text_hash"] == F.col("text_hash")), F.lit(True)).alias(
+            "stands_for_group"
+        ),
     )

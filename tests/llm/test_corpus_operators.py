@@ -51,6 +51,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = [(1, one, "x"), (2, one + " end", "x"), (2, other, "x"), (2, other, "x"), (3, None, "x"), (None, other, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, set_id string")
+    found = {(r.doc_id, r.group_id, r.n_links, r.stands_for_group) for r in near_duplicates(docs).collect()}
+    assert found == {(1, 1, 1, True), (2, 1, 1, False), (2, 2, 1, True), (3, 3, 0, True)}
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4], rows[5]} and kept.count() == 4
+
+
 def test_links_count_once_however_blocks_fill(spark, monkeypatch):
     monkeypatch.setattr("erpflow.llm.near_duplicates.BLOCK_GRAMS", 60)
     texts = [" ".join([*(f"w{pair}x{i}" for i in range(60)), end]) for pair in range(24) for end in ("a", "b")]

@@ -221,6 +221,14 @@ def test_tiles_cover_reordered_passages(spark):
     assert find_leaks(frame(spark, docs), benchmark.limit(0)).count() == find_leaks(frame(spark, docs).limit(0), benchmark).count() == 0
 
 
+def test_items_without_spaces_are_found_by_their_characters(spark):
+    # Made-up Chinese sentences: one item, a text that holds it, and one that shares four characters.
+    item = "月亮为什么总是同一面朝向地球"
+    docs = spark.createDataFrame([(1, f"今天的问题：{item}？请回答。"), (2, "为什么总下雨")], "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.covered_words, r.coverage) for r in leaks] == [(1, 7, len(item), 1.0)]
+
+
 def test_headings_and_links_of_an_article_stay_whatever_their_names():
     text = "Some words stand here for the text. " * 8
     page = (
