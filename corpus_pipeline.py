@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import read_table
+from erpflow.llm.common import read_table, text_or_empty
 from erpflow.llm.decontaminate import find_leaks
 from erpflow.llm.jobs import default_tokenizer
 from erpflow.llm.near_duplicates import near_duplicates
@@ -29,9 +29,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    copies = near_duplicates(docs).filter("doc_id != group_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Another text under the same id is judged by itself. Repeated rows and rows without an id stay once for each text.
+    """
+    copies = near_duplicates(docs).filter("NOT stands_for_group").select("doc_id", F.col("text_hash").alias("__text_hash"))
+    hashed = docs.withColumn("__text_hash", F.xxhash64(text_or_empty("text")))
+    kept = hashed.join(copies.distinct(), ["doc_id", "__text_hash"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "__text_hash"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
