@@ -234,10 +234,11 @@ def near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
-    keys = classes.select("set_id", F.posexplode("bands").alias("band", "hash"))
-    shared = keys.groupBy("band", "hash").agg(F.min("set_id").alias("b"), F.max("set_id").alias("__last")).filter("b != __last")
-    met = keys.join(shared.drop("__last"), ["band", "hash"]).select(F.col("set_id").alias("a"), "b").distinct()
-    candidates = connected_groups(met).withColumnRenamed("node", "set_id").join(classes.drop("bands"), "set_id")
+    # The class of the smallest id is often the same in many bands, so few links remain.
+    keys = classes.select(F.struct("first.id", "set_id").alias("class"), F.posexplode("bands").alias("band", "hash"))
+    shared = keys.groupBy("band", "hash").agg(F.min("class").alias("b"), F.max("class").alias("__last")).filter("b != __last")
+    met = keys.join(shared.drop("__last"), ["band", "hash"]).select(F.col("class.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    candidates = connected_groups(met.distinct()).withColumnRenamed("node", "set_id").join(classes.drop("bands"), "set_id")
     # One text for each class.
     members = (
         cut(candidates.select("set_id", "copies", "n_grams", "group_id", "first.id", "first.text_hash"))
