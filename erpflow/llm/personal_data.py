@@ -86,8 +86,7 @@ PROPOSED_KINDS = (
 CONTEXT_CHARS = 30
 CONTEXT_WORDS = "call|card|contact|e-?mail|fax|mail|mobile|phone|reach|tel|telefon|text me|visa|whatsapp|write"
 
-# Documents that training reads at most, and the share of accepted proposals that must be right.
-MAX_TRAINING_DOCS = 20_000
+# The share of accepted proposals that must be right.
 PRECISION = 0.98
 
 
@@ -189,30 +188,28 @@ class Judge:
     threshold: float
 
 
-def train_judge(docs: DataFrame, *, text_column: str = "text", max_docs: int = MAX_TRAINING_DOCS) -> Judge | None:
+def train_judge(docs: DataFrame, *, text_column: str = "text") -> Judge | None:
     """Boosted trees that tell valid matches of the strict formats from invalid ones by format and context.
 
-    About ``max_docs`` documents are read, chosen by a hash of their text. Without
-    examples of both sorts, or if no threshold reaches the precision, there is no judge
-    and no proposal is accepted.
+    All documents are read. Examples that look the same to the trees are one row with their number as its
+    weight, so training stays small however many there are. Without examples of both sorts, or if
+    no threshold reaches the precision, there is no judge and no proposal is accepted.
     """
     text = F.col("__text")
     texts = docs.select(text_or_empty(text_column).alias("__text"))
-    share = min(1.0, max_docs / max(1, docs.count()))
-    chosen = texts.filter(F.pmod(F.xxhash64("__text"), F.lit(1 << 52)) < int(share * (1 << 52))).filter(text.rlike("[0-9@]"))
-
-    examples = chosen.select("__text", F.explode(_examples(text)).alias("e")).select(
+    examples = texts.filter(text.rlike("[0-9@]")).select("__text", F.explode(_examples(text)).alias("e")).select(
         F.array(*_features(text, F.col("e.span"))).alias("f"),
         F.col("e.label").alias("label"),
         (F.pmod(F.xxhash64("__text", "e.span.start"), F.lit(4)) == 0).alias("calibrates"),
     )
-    examples = cut(examples)
+    alike = examples.groupBy("f", "label", "calibrates").agg(F.count("*").cast("double").alias("weight"))
+    examples = cut(alike.sortWithinPartitions("f", "label", "calibrates"))
     if examples.filter("NOT calibrates").select("label").distinct().count() < 2:
         return None
     n = len(_features(text, F.col("e.span")))
-    columns = examples.select("label", "calibrates", "f", *[F.col("f")[i].alias(f"f{i}") for i in range(n)])
+    columns = examples.select("label", "weight", "calibrates", "f", *[F.col("f")[i].alias(f"f{i}") for i in range(n)])
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(n)], outputCol="features").transform(columns)
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(
+    model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=7).fit(
         vectors.filter("NOT calibrates")
     )
     roots = [(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
@@ -224,7 +221,7 @@ def train_judge(docs: DataFrame, *, text_column: str = "text", max_docs: int = M
     steps = (
         examples.filter("calibrates")
         .groupBy(F.floor(score(F.col("f")) * 100).alias("step"))
-        .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
         .orderBy(F.desc("step"))
         .collect()
     )

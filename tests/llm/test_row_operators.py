@@ -156,6 +156,16 @@ def test_local_numbers_are_learned_from_international_ones(spark):
     assert [clean[t] for t in other] == other
 
 
+def test_few_examples_among_very_many_documents_are_learned(spark):
+    # Made-up telephone numbers.
+    known = [f"Please call +1 ({200 + i}) 555-{1000 + 7 * i} today, order {10 ** (i % 8)} of 2024-05-1{i % 10}" for i in range(300)]
+    local = "Please call 212 555 0100 today"
+    others = spark.range(2_000_000).select(F.col("id").alias("doc_id"), F.lit("nothing to find").alias("text"))
+    judge = train_judge(frame(spark, known).select("doc_id", "text").union(others))
+    found = find_personal_data(frame(spark, [local]), judge).select(redact(F.col("text"), F.col("personal_spans")))
+    assert found.first()[0] == "Please call [LOCAL_PHONE] today"
+
+
 def test_packing_cuts_every_document_whole(spark):
     from tokenizers import Tokenizer
 
