@@ -27,6 +27,15 @@ def test_movement_filters_and_columns_reach_the_scan(spark):
     assert "dmbtr" not in read_schema and "recordstamp" not in read_schema
 
 
+def test_long_price_ledger_in_a_small_file_is_not_broadcast(spark, tmp_path):
+    t = Tables(spark, tables_dir("sf0.01"))
+    one = t.material_ledger.limit(1).drop("materialnumber_matnr")
+    path = str(tmp_path / "ledger")
+    spark.range(250_000).selectExpr("CAST(id AS string) AS materialnumber_matnr").crossJoin(one).write.parquet(path)
+    plan = plan_of(inv.priced_movements(t.matdoc, spark.read.parquet(path), "2025-06-30"))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_weekly_grid_reads_movements_once(spark):
     t = Tables(spark, tables_dir("sf0.01"))
     weekly = inv.weekly_consumption(inv.priced_movements(t.matdoc, t.material_ledger, "2025-06-30"), t.material_texts, "2025-06-30")
