@@ -188,7 +188,7 @@ def _verified_links(members: DataFrame, similarity: float, words: int) -> DataFr
     )
     sizes = members.groupBy("group_id").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("classes"))
     placed = (
-        members.join(sizes.filter("classes > 1"), "group_id")
+        members.join(sizes.filter("classes > 1").hint("merge"), "group_id")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -234,27 +234,31 @@ def near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
+    # Classes can be as many as texts, so their joins are told to merge: none gathers a side on Spark's driver.
     # The class of the smallest id is often the same in many bands, so few links remain.
     keys = classes.select(F.struct("first.id", "set_id").alias("class"), F.posexplode("bands").alias("band", "hash"))
     shared = keys.groupBy("band", "hash").agg(F.min("class").alias("b"), F.max("class").alias("__last")).filter("b != __last")
-    met = keys.join(shared.drop("__last"), ["band", "hash"]).select(F.col("class.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    candidates = connected_groups(met.distinct()).withColumnRenamed("node", "set_id").join(classes.drop("bands"), "set_id")
+    met = keys.join(shared.drop("__last").hint("merge"), ["band", "hash"])
+    collections = connected_groups(met.select(F.col("class.set_id").alias("a"), F.col("b.set_id").alias("b")))
+    candidates = collections.withColumnRenamed("node", "set_id").join(classes.drop("bands").hint("merge"), "set_id")
     # One text for each class.
     members = (
         cut(candidates.select("set_id", "copies", "n_grams", "group_id", "first.id", "first.text_hash"))
-        .join(texts, ["id", "text_hash"])
+        .join(texts.hint("merge"), ["id", "text_hash"])
         .dropDuplicates(["id", "text_hash"])
     )
 
     verified = cut(_verified_links(members, similarity, words))
     links = verified.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     groups = connected_groups(verified.select("a", "b")).withColumnRenamed("node", "set_id")
-    leaders = groups.join(classes.select("set_id", "first"), "set_id").groupBy("group_id").agg(F.min("first").alias("leader"))
+    firsts = groups.join(classes.select("set_id", "first").hint("merge"), "set_id")
+    leaders = firsts.groupBy("group_id").agg(F.min("first").alias("leader"))
+    led = groups.join(leaders.hint("merge"), "group_id").select("set_id", "leader")
 
-    found = classes.select("set_id", "first", "copies").join(links, "set_id", "left")
-    found = found.join(groups.join(leaders, "group_id").select("set_id", "leader"), "set_id", "left")
+    found = classes.select("set_id", "first", "copies").join(links.hint("merge"), "set_id", "left")
+    found = found.join(led.hint("merge"), "set_id", "left")
     leader = F.coalesce("leader", "first")
-    return signed.select("id", "text_hash", "set_id").join(found, "set_id", "left").select(
+    return signed.select("id", "text_hash", "set_id").join(found.hint("merge"), "set_id", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("first.id", "id").alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0)).alias("n_links"),

@@ -27,6 +27,18 @@ def test_groups_follow_long_chains(spark):
     assert groups == dict.fromkeys(range(41), 0) | {100: 100, 101: 100}
 
 
+def test_a_round_of_groups_takes_few_shuffles(spark):
+    # Spark's driver keeps records and a thread for every shuffle.
+    context = spark.sparkContext
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    context.setJobGroup("groups", "groups of a chain")
+    connected_groups(links)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    # Six or seven rounds: three shuffles, a checkpoint and the look for changes each.
+    assert 0 < len(tracker.getJobIdsForGroup("groups")) <= 45
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     base = [[rng.choice("abcdefgh") + str(rng.randint(0, 99)) for _ in range(60)] for _ in range(6)]
