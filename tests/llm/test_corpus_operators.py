@@ -10,7 +10,7 @@ import corpus_pipeline
 from erpflow.llm.common import read_table
 from erpflow.llm.components import connected_groups
 from erpflow.llm.near_duplicates import band_shape, near_duplicates
-from erpflow.llm.repeats import repeated_spans
+from erpflow.llm.repeats import remaining_bytes, repeated_spans
 from erpflow.llm.toxicity import score_toxicity
 from tests.conftest import tables_dir
 
@@ -98,6 +98,14 @@ def test_repeated_spans_equal_brute_force(spark):
             assert {b for s in row.spans for b in range(s.start, s.end)} == expected
 
 
+def test_remaining_bytes_are_cut_without_python_batches_of_texts(spark):
+    rows = [("aébc".encode(), [(0, 2), (4, 5)]), (b"abc", []), (b"", []), (b"abc", [(0, 3)]), (b"abcdef", [(1, 2), (3, 5)])]
+    docs = spark.createDataFrame(rows, "content binary, spans array<struct<start: long, end: long>>")
+    kept = docs.select(remaining_bytes("content", "spans").alias("kept"))
+    assert [bytes(r.kept) for r in kept.collect()] == ["aébc".encode()[2:4], b"abc", b"", b"", b"acf"]
+    assert "Python" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_is_learned_for_documents_held_out(spark):
     folder = tables_dir("sf0.1")
     labels = read_table(spark, folder, "labels")
