@@ -137,15 +137,22 @@ def load_sketches(rows: DataFrame, keys: Sequence[str], ts: str = "recordstamp")
 def key_growth(sketches: DataFrame) -> DataFrame:
     """``load_date, rows_loaded, keys_loaded, keys_so_far`` from kept sketches, without the loads themselves.
 
-    Sketches of a day that was loaded in parts are joined. There is one row a day, so one task can add them up.
+    Sketches of a day that was loaded in parts are joined. Days add up within their year, and whole years before it are
+    added to them. A load without a day comes before all others.
     """
     days = sketches.groupBy("load_date").agg(F.sum("rows_loaded").alias("rows_loaded"), F.hll_union_agg("sketch").alias("sketch"))
-    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(
+    days = days.withColumn("__year", F.year("load_date"))
+    so_far = Window.partitionBy("__year").orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    years = days.groupBy("__year").agg(F.hll_union_agg("sketch").alias("sketch"))
+    later = years.withColumn("__later", F.explode(days.agg(F.collect_set("__year")).scalar()))
+    earlier = later.filter("__year IS NULL OR __year < __later").groupBy(F.col("__later").alias("__year"))
+    earlier = earlier.agg(F.hll_union_agg("sketch").alias("__earlier"))
+    added = days.withColumn("__so_far", F.hll_union_agg("sketch").over(so_far)).join(earlier, "__year", "left")
+    return added.select(
         "load_date",
         "rows_loaded",
         F.hll_sketch_estimate("sketch").cast("double").alias("keys_loaded"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("keys_so_far"),
+        F.hll_sketch_estimate(F.coalesce(F.hll_union("__earlier", "__so_far"), "__so_far")).cast("double").alias("keys_so_far"),
     )
 
 

@@ -161,6 +161,20 @@ def test_key_growth_from_parts(spark):
     assert found[-1].keys_so_far == pytest.approx(rows.select("k", "p").distinct().count(), rel=0.05)
 
 
+def test_key_growth_goes_on_over_years(spark):
+    stamps = [None, "2022-12-31 10:00:00", "2024-01-01 00:00:00", "2024-12-31 23:59:59", "2025-01-01 00:00:00"]
+    rows = spark.createDataFrame([(f"{n}-{i}", s) for n, s in enumerate(stamps) for i in range(10)] + [("0-0", stamps[-1])], "k string, s string")
+    growth = key_growth(load_sketches(rows.withColumn("recordstamp", F.col("s").cast("timestamp")), ["k"]))
+    found = [(str(r.load_date), r.rows_loaded, r.keys_loaded, r.keys_so_far) for r in growth.orderBy("load_date").collect()]
+    assert found == [
+        ("None", 10, 10, 10),
+        ("2022-12-31", 10, 10, 20),
+        ("2024-01-01", 10, 10, 30),
+        ("2024-12-31", 10, 10, 40),
+        ("2025-01-01", 11, 11, 50),
+    ]
+
+
 def test_restated_consumption_ends_in_a_full_build(spark, warehouse_dir):
     folder, warehouse = tables_dir("odd"), f"{warehouse_dir}/restated"
     report = changes.consumption_restatement(spark, folder, warehouse=warehouse).collect()
